@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -35,49 +35,50 @@ PART = "_part"
 OFFSET = "_offset"
 
 
-def _run_starts(frame: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+def _column_values(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    """A key column as a numpy array, NULL as ``None`` (object dtype when needed)."""
+    col = batch.column(batch.schema.get_field_index(name))
+    if col.null_count:
+        return np.array(col.to_pylist(), dtype=object)
+    return col.to_numpy(zero_copy_only=False)
+
+
+def _run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """True where a row's group differs from the previous row's (row 0: True)."""
-    starts = np.zeros(len(frame), dtype=bool)
+    n = batch.num_rows
+    starts = np.zeros(n, dtype=bool)
+    if n == 0:
+        return starts
     for k in keys:
-        col = frame[k]
-        prev = col.shift(1)
-        same = (col == prev) | (col.isna() & prev.isna())
-        starts |= ~same.to_numpy(dtype=bool)
-    if len(frame):
-        starts[0] = True
+        values = _column_values(batch, k)
+        starts[1:] |= values[1:] != values[:-1]
+    starts[0] = True
     return starts
 
 
-def _key_at(frame: pd.DataFrame, keys: Sequence[str], row: int) -> tuple:
-    return tuple(frame[k].iloc[row] for k in keys)
-
+def _key_at(batch: pa.RecordBatch, keys: Sequence[str], row: int) -> tuple:
+    return tuple(batch.column(batch.schema.get_field_index(k))[row].as_py() for k in keys)
 
-def _same_key(a: tuple | None, b: tuple | None) -> bool:
-    if a is None or b is None:
-        return False
-    return all((x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
 
-
-def _summaries(keys: Sequence[str]):
+def _summaries(keys: Sequence[str], schema: pa.Schema):
     """Per partition: its first group and run length, its last group and run length."""
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = None
         first_key, first_n, first_open = None, 0, True
         cur_key, cur_n = None, 0
-        for frame in batches:
-            if len(frame) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            part = int(frame[PART].iloc[0])
-            starts = _run_starts(frame, keys)
-            bounds = np.flatnonzero(starts)
-            sizes = np.diff(np.append(bounds, len(frame)))
-            head_key = _key_at(frame, keys, 0)
-            tail_key = _key_at(frame, keys, len(frame) - 1)
+            part = batch.column(batch.schema.get_field_index(PART))[0].as_py()
+            bounds = np.flatnonzero(_run_starts(batch, keys))
+            sizes = np.diff(np.append(bounds, batch.num_rows))
+            head_key = _key_at(batch, keys, 0)
+            tail_key = _key_at(batch, keys, batch.num_rows - 1)
             if cur_key is None:
                 first_key, first_n, first_open = head_key, int(sizes[0]), len(sizes) == 1
                 cur_key, cur_n = tail_key, int(sizes[-1])
-            elif _same_key(head_key, cur_key):
+            elif head_key == cur_key:
                 if first_open:
                     first_n += int(sizes[0])
                 if len(sizes) == 1:
@@ -89,10 +90,10 @@ def _summaries(keys: Sequence[str]):
                 first_open = False
                 cur_key, cur_n = tail_key, int(sizes[-1])
         if part is not None:
-            row = {PART: part, "_first_n": first_n, "_last_n": cur_n}
-            row.update({f"_f_{k}": v for k, v in zip(keys, first_key)})
-            row.update({f"_l_{k}": v for k, v in zip(keys, cur_key)})
-            yield pd.DataFrame([row])
+            row = {PART: [part], "_first_n": [first_n], "_last_n": [cur_n]}
+            row.update({f"_f_{k}": [v] for k, v in zip(keys, first_key)})
+            row.update({f"_l_{k}": [v] for k, v in zip(keys, cur_key)})
+            yield pa.RecordBatch.from_pydict(row, schema=schema)
 
     return summarize
 
@@ -101,30 +102,35 @@ def _numbering(keys: Sequence[str], pos_col: str, out_cols: Sequence[str]):
     """Number rows inside each group run; the partition's first run starts at
     its offset from earlier partitions."""
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key, carry = None, 0
-        for frame in batches:
-            if len(frame) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
             if cur_key is None:
                 # the partition's first run continues from earlier partitions
-                offset = frame[OFFSET].iloc[0]
-                carry = int(offset) if pd.notna(offset) else 0
-                cur_key = _key_at(frame, keys, 0)
-            starts = _run_starts(frame, keys)
-            starts[0] = not _same_key(_key_at(frame, keys, 0), cur_key)
-            idx = np.arange(len(frame))
+                offset = batch.column(batch.schema.get_field_index(OFFSET))[0].as_py()
+                carry = int(offset or 0)
+                cur_key = _key_at(batch, keys, 0)
+            starts = _run_starts(batch, keys)
+            starts[0] = _key_at(batch, keys, 0) != cur_key
+            idx = np.arange(batch.num_rows)
             run_begin = np.maximum.accumulate(np.where(starts, idx, 0))
-            first_start = int(np.argmax(starts)) if starts.any() else len(frame)
-            pos = np.where(idx < first_start, carry + idx, idx - run_begin)
-            out = frame.assign(**{pos_col: pos.astype("int64")})
+            first_start = int(np.argmax(starts)) if starts.any() else batch.num_rows
+            pos = np.where(idx < first_start, carry + idx, idx - run_begin).astype(np.int64)
             carry = int(pos[-1]) + 1
-            cur_key = _key_at(frame, keys, len(frame) - 1)
-            yield out[list(out_cols)]
+            cur_key = _key_at(batch, keys, batch.num_rows - 1)
+            columns = [batch.column(batch.schema.get_field_index(c)) for c in out_cols[:-1]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(pos)], names=list(out_cols))
 
     return number
 
 
+def _arrow_type(dtype):
+    from pyspark.sql.pandas.types import to_arrow_type
+    return to_arrow_type(dtype)
+
+
 def positions_in_groups(df: DataFrame, group_cols: Sequence[str],
                         order_cols: Sequence[str], pos_col: str = "pos",
                         num_partitions: int | None = None) -> DataFrame:
@@ -147,7 +153,13 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str],
          StructField("_first_n", LongType()), StructField("_last_n", LongType())]
         + [StructField(f"_f_{f.name}", f.dataType) for f in key_fields]
         + [StructField(f"_l_{f.name}", f.dataType) for f in key_fields])
-    summary = ordered.select(PART, *keys).mapInPandas(_summaries(keys), summary_schema)
+    arrow_schema = pa.schema(
+        [pa.field(PART, pa.int32()), pa.field("_first_n", pa.int64()),
+         pa.field("_last_n", pa.int64())]
+        + [pa.field(f"_f_{f.name}", _arrow_type(f.dataType)) for f in key_fields]
+        + [pa.field(f"_l_{f.name}", _arrow_type(f.dataType)) for f in key_fields])
+    summary = ordered.select(PART, *keys).mapInArrow(_summaries(keys, arrow_schema),
+                                                      summary_schema)
 
     # Running count of each trailing group over the partitions; a partition
     # whose first group is the previous partition's last group starts there.
@@ -169,4 +181,4 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str],
     out_schema = StructType([*df.schema.fields, StructField(pos_col, LongType(), False)])
     with_offset = ordered.join(F.broadcast(offsets), on=PART, how="left")
     return (with_offset.select(*df.columns, OFFSET)
-            .mapInPandas(_numbering(keys, pos_col, out_cols), out_schema))
+            .mapInArrow(_numbering(keys, pos_col, out_cols), out_schema))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,7 +30,7 @@ _SUMMARY_SCHEMA = StructType([
 
 def _fold(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.Series:
     """Merge exact batch counts into a Misra-Gries summary of ``capacity`` counters."""
-    merged = summary.add(counts, fill_value=0)
+    merged = summary.add(counts, fill_value=0).astype("int64")
     if len(merged) > capacity:
         cut = merged.nlargest(capacity + 1).iloc[-1]
         merged = merged - cut
@@ -37,27 +39,34 @@ def _fold(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.Series:
 
 
 def _summarize(group_col: str, key_col: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[str, pd.Series] = {}
-        totals: dict[str, int] = {}
-        for frame in batches:
-            for grp, rows in frame.groupby(group_col, dropna=False, sort=False):
-                grp = None if pd.isna(grp) else str(grp)
-                totals[grp] = totals.get(grp, 0) + len(rows)
-                counts = rows[key_col].dropna().astype("int64").value_counts()
+    schema = pa.schema([("grp", pa.string()), ("key", pa.int64()),
+                        ("est", pa.int64()), ("total", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries: dict[str | None, pd.Series] = {}
+        totals: dict[str | None, int] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            groups = batch.column(batch.schema.get_field_index(group_col))
+            keys = batch.column(batch.schema.get_field_index(key_col))
+            for grp in pc.unique(groups).to_pylist():
+                mask = pc.is_null(groups) if grp is None else pc.equal(groups, grp)
+                in_group = pc.filter(keys, mask)
+                totals[grp] = totals.get(grp, 0) + len(in_group)
+                counted = pc.value_counts(pc.drop_null(in_group))
+                counts = pd.Series(counted.field("counts").to_numpy().astype("int64"),
+                                   index=counted.field("values").to_numpy().astype("int64"))
                 current = summaries.get(grp, pd.Series(dtype="int64"))
                 summaries[grp] = _fold(current, counts, capacity)
-        out = []
         for grp, total in totals.items():
             s = summaries.get(grp, pd.Series(dtype="int64"))
-            out.append(pd.DataFrame({"grp": grp, "key": s.index.astype("int64"),
-                                     "est": s.to_numpy().astype("int64"), "total": 0}))
-            out.append(pd.DataFrame({"grp": [grp], "key": [None], "est": [0],
-                                     "total": [total]}))
-        if out:
-            frame = pd.concat(out, ignore_index=True)
-            frame["key"] = frame["key"].astype("Int64")
-            yield frame
+            n = len(s)
+            yield pa.RecordBatch.from_pydict({
+                "grp": [grp] * (n + 1),
+                "key": [int(k) for k in s.index] + [None],
+                "est": [int(v) for v in s.to_numpy()] + [0],
+                "total": [0] * n + [total]}, schema=schema)
 
     return run
 
@@ -76,7 +85,7 @@ def heavy_hitters(records: DataFrame, group_col: str, key_col: str,
     slack = 1.0 / (capacity + 1)
     parts = records.select(F.col(group_col).cast("string").alias(group_col),
                            F.col(key_col).cast("long").alias(key_col))
-    summaries = parts.mapInPandas(_summarize(group_col, key_col, capacity), _SUMMARY_SCHEMA)
+    summaries = parts.mapInArrow(_summarize(group_col, key_col, capacity), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("grp", "key").agg(F.sum("est").alias("est"),
                                                  F.sum("total").alias("total"))
     totals = merged.where(F.col("key").isNull()).select("grp", F.col("total").alias("n"))
