@@ -102,6 +102,17 @@ def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:
                     .alias("error")))
 
 
+def heartbeat_handler(table: str = "heartbeat") -> Handler:
+    """A handler that does nothing, for a heartbeat topic.
+
+    Streams move event time only with the records they read, and Spark
+    filters unsubscribed topics before the watermark.  Subscribing a
+    heartbeat topic (records every few seconds, on an otherwise quiet topic)
+    lets windows close on time when the change topics are quiet.
+    """
+    return Handler("heartbeat", (table,), lambda batch, ctx: None)
+
+
 USER_INCOME = Handler("user_income", ("t_user",), user_income_process)
 ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process)
 STRICT_ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process,
@@ -144,7 +155,7 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
                 if job.on_error == "fail":
                     raise RuntimeError(f"{handler.name} refused a batch of {table}")
                 if rejects_path is not None:
-                    append_rejects(bad, rejects_path, "handler")
+                    append_rejects(bad, rejects_path, "handler", batch_id=ctx.batch_id)
                 part = part.join(refused.select(*keys), on=keys, how="left_anti")
                 state = "partly_rejected"
         if part.isEmpty():
@@ -159,7 +170,7 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
             if rejects_path is not None:
                 reason = f"{handler.name}: {type(error).__name__}: {error}"
                 append_rejects(part.withColumn("error", F.lit(reason[:2000])),
-                               rejects_path, "handler")
+                               rejects_path, "handler", batch_id=ctx.batch_id)
             ctx.extra.setdefault("errors", []).append(traceback.format_exc())
         outcome[table] = state
     return outcome

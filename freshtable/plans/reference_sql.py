@@ -328,3 +328,8 @@ TARGET_KEY_CLASHES = """
 SELECT name, phone, list(id ORDER BY id) AS ids, max(id) AS kept_id
 FROM ods_user WHERE name IS NOT NULL AND phone IS NOT NULL
 GROUP BY name, phone HAVING count(*) >= 2"""
+
+PARALLEL_JOBS_SYNC = f"""
+SELECT CASE topic WHEN '{PREFIX}.t_user' THEN 'user_income' ELSE 'order_mirror' END AS job,
+       substr(topic, {len(PREFIX) + 2}) AS table_name, count(*) AS records
+FROM change_messages WHERE topic IN ('{PREFIX}.t_user', '{PREFIX}.t_order') GROUP BY ALL"""

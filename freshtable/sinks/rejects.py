@@ -1,7 +1,8 @@
 """The rejects table: records a job could not process, kept for replay.
 
-Rows are appended, never rewritten, so a retried batch may append its rejects
-twice; readers that replay rejects deduplicate on the record position.
+Rows are appended, never rewritten.  Writers that may be retried (a
+streaming micro-batch) pass their batch id: each batch then owns one folder,
+which a rerun overwrites, so rejects are stored once.
 """
 
 from __future__ import annotations
@@ -10,21 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_rejects(rows: DataFrame, path: str, stage: str) -> None:
+def append_rejects(rows: DataFrame, path: str, stage: str,
+                   batch_id: int | None = None) -> None:
     """Append ``rows`` to the rejects table at ``path``.
 
     ``stage`` names where they were rejected (``parse`` for unreadable
     messages, ``handler`` for batches whose handler failed).  Rows are
-    partitioned by stage so replay reads only its own.
+    partitioned by stage so replay reads only its own.  With ``batch_id``
+    the rows replace that batch's earlier rejects of the stage.
     """
-    (rows.withColumn("stage", F.lit(stage))
-     .withColumn("rejected_at", F.current_timestamp())
-     .write.mode("append").partitionBy("stage").parquet(path))
+    stamped = rows.withColumn("rejected_at", F.current_timestamp())
+    if batch_id is None:
+        stamped.write.mode("append").parquet(f"{path}/stage={stage}/batch=once")
+    else:
+        stamped.write.mode("overwrite").parquet(f"{path}/stage={stage}/batch={batch_id}")
 
 
 def read_rejects(spark: SparkSession, path: str, stage: str | None = None) -> DataFrame:
     """Rejected rows, optionally of one stage only (partition pruned)."""
-    df = spark.read.parquet(path)
+    df = spark.read.option("basePath", path).parquet(path)
     if stage is not None:
         df = df.where(F.col("stage") == stage)
-    return df
+    return df.drop("batch")
