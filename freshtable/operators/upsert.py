@@ -62,27 +62,35 @@ def upsert_rows(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Dat
 def upsert_versioned(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert where each row carries the version of the batch that wrote it.
 
-    ``VERSION`` orders batches; a fresh row replaces a target row with an
-    equal, fully non-NULL key unless the target row was written by a later
-    batch.  A fresh row with a NULL version (a one-off refresh) always wins
-    and a target row with a NULL version (seeded data) always loses.  This
-    makes the result independent of the order batches are applied in, and a
-    re-applied old batch cannot undo a newer one.  ``fresh`` must hold one
-    row per key; rows with a NULL key part are appended.
+    ``VERSION`` orders batches.  A fresh row replaces every target row with an
+    equal, fully non-NULL key unless one of them was written by a later batch,
+    in which case the target rows stay and the fresh row is dropped.  A fresh
+    row with a NULL version (a one-off refresh) always wins and a target row
+    with a NULL version (seeded data) always loses.  The result does not
+    depend on the order batches are applied in, and re-applying an old batch
+    cannot undo a newer one.  Target rows no fresh row matches are kept as
+    they are, repeats included.  ``fresh`` must hold one row per full key;
+    fresh rows with a NULL key part are appended.
     """
     cols = target.columns
     present = all_present(keys)
     top = F.struct(F.lit("9999-12-31 00:00:00").cast("timestamp").alias("window_start"),
                    F.lit(2 ** 31 - 1).alias("batch_no"))
-    fresh_rank = F.struct(F.coalesce(F.col(VERSION), top).alias("v"), F.lit(1).alias("p"))
-    old_rank = F.struct(F.col(VERSION).alias("v"), F.lit(0).alias("p"))
-    candidates = (target.where(present).select(*cols, old_rank.alias("_rank"))
-                  .unionByName(fresh.where(present).select(*cols, fresh_rank.alias("_rank"))))
-    others = [c for c in cols if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("_rank")).alias("_best")
-    merged = (candidates.groupBy(*keys).agg(best)
-              .select(*keys, *[F.col("_best")[c].alias(c) for c in others]))
-    return (merged.select(*cols)
+    fresh_keyed = fresh.where(present).withColumn(
+        "_fresh_v", F.coalesce(F.col(VERSION), top))
+    incoming = fresh_keyed.select(*keys, "_fresh_v")
+    old_keyed = target.where(present)
+    # old rows stay when nothing fresh matches or they are newer than the fresh row
+    old_kept = (old_keyed.join(incoming, on=list(keys), how="left")
+                .where(F.col("_fresh_v").isNull() | (F.col(VERSION) > F.col("_fresh_v")))
+                .select(*cols))
+    # a fresh row wins unless a matching old row is newer
+    newest_old = (old_keyed.join(incoming.select(*keys), on=list(keys), how="left_semi")
+                  .groupBy(*keys).agg(F.max(VERSION).alias("_old_v")))
+    fresh_kept = (fresh_keyed.join(newest_old, on=list(keys), how="left")
+                  .where(F.col("_old_v").isNull() | (F.col("_fresh_v") >= F.col("_old_v")))
+                  .select(*cols))
+    return (fresh_kept.unionByName(old_kept)
             .unionByName(fresh.where(~present).select(*cols))
             .unionByName(target.where(~present).select(*cols)))
 
@@ -93,25 +101,34 @@ def upsert_outcomes(target: DataFrame, fresh: DataFrame, keys: Sequence[str],
 
     A fresh row is ``updated`` when a target row has an equal, fully non-NULL
     key, else ``inserted``; a target row no fresh row matches is
-    ``untouched``.  ``changed_address`` counts updated rows whose ``value``
-    column differs (two NULLs being equal).  All three outcomes are returned,
-    zero counts included.
+    ``untouched``.  ``changed_address`` counts updated rows for which some
+    matching target row's ``value`` differs (two NULLs being equal).  All
+    three outcomes are returned, zero counts included.  The target is first
+    reduced to one row per key (its row count and value range), so repeated
+    target rows neither inflate the fresh counts nor skew the join.
     """
     present = all_present(keys)
-    old = (target.where(present)
-           .select(*keys, F.col(value).alias("_old"), F.lit(True).alias("_t")))
+    old = (target.where(present).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(F.col(value).isNull(), 1)).alias("_nulls"),
+        F.count(value).alias("_values"),
+        F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+        .withColumn("_t", F.lit(True)))
     new = fresh.select(*keys, F.col(value).alias("_new"), F.lit(True).alias("_f"))
-    cond = [new[k] == old[k] for k in keys]
-    both = new.join(old, on=cond, how="full_outer").select(
-        "_f", "_t", (~F.col("_new").eqNullSafe(F.col("_old"))).alias("_diff"))
+    both = new.join(old, on=list(keys), how="full_outer")
+    differs = (F.when(F.col("_new").isNull(), F.col("_values") > 0)
+               .otherwise((F.col("_nulls") > 0) | (F.col("_lo") != F.col("_new"))
+                          | (F.col("_hi") != F.col("_new"))))
+    both = both.select("_f", "_t", "_rows", differs.alias("_diff"))
     # Target rows with a NULL key part never match: untouched, off the join.
     loose = target.where(~present).select(
         F.lit(None).cast("boolean").alias("_f"), F.lit(True).alias("_t"),
-        F.lit(None).cast("boolean").alias("_diff"))
+        F.lit(1).cast("long").alias("_rows"), F.lit(None).cast("boolean").alias("_diff"))
     row = both.unionByName(loose).agg(
         F.count(F.when(F.col("_f") & F.col("_t").isNull(), 1)).alias("inserted"),
         F.count(F.when(F.col("_f") & F.col("_t"), 1)).alias("updated"),
-        F.count(F.when(F.col("_t") & F.col("_f").isNull(), 1)).alias("untouched"),
+        F.coalesce(F.sum(F.when(F.col("_t") & F.col("_f").isNull(), F.col("_rows"))),
+                   F.lit(0)).alias("untouched"),
         F.count(F.when(F.col("_f") & F.col("_t") & F.col("_diff"), 1)).alias("changed"),
     )
     return row.select(F.explode(F.array(
@@ -119,6 +136,6 @@ def upsert_outcomes(target: DataFrame, fresh: DataFrame, keys: Sequence[str],
                  F.lit(None).cast("bigint").alias("changed_address")),
         F.struct(F.lit("updated").alias("outcome"), F.col("updated").alias("rows"),
                  F.col("changed").cast("bigint").alias("changed_address")),
-        F.struct(F.lit("untouched").alias("outcome"), F.col("untouched").alias("rows"),
-                 F.lit(None).cast("bigint").alias("changed_address")),
+        F.struct(F.lit("untouched").alias("outcome"), F.col("untouched").cast("bigint")
+                 .alias("rows"), F.lit(None).cast("bigint").alias("changed_address")),
     )).alias("o")).select("o.*")

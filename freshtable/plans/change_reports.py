@@ -206,13 +206,21 @@ def hot_changed_keys_approx(spark: SparkSession, tables_dir: str,
     return heavy_hitters(records, "table_name", "id", min_share)
 
 
-def approx_distinct_changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct changed keys per handled table and hour (1% RSD)."""
+def approx_distinct_changed_keys(spark: SparkSession, tables_dir: str,
+                                 lg_k: int = 14) -> DataFrame:
+    """Estimated distinct changed keys per handled table and hour.
+
+    A DataSketches HLL sketch per group (``2**lg_k`` buckets, about 0.8%
+    relative error at ``lg_k=14``, near exact for small counts) is built in
+    each task and merged after the shuffle, so memory per group is bounded
+    whatever the number of keys.
+    """
     records = readable_records(spark, tables_dir)
     return (records.groupBy("table_name", hour_of(F.col("arrival_ts")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct("id", rsd=0.01).cast("double").alias("distinct_ids"))
-            .select("table_name", "hour", "records", "distinct_ids"))
+                 F.hll_sketch_agg("id", lg_k).alias("_sketch"))
+            .select("table_name", "hour", "records",
+                    F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_ids")))
 
 
 def sync_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

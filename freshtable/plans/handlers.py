@@ -150,13 +150,15 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
         if handler.check is not None:
             refused = handler.check(part)
             keys = [c for c in refused.columns if c != "error"]
-            bad = part.join(refused, on=keys, how="inner")
+            marks = refused.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "error")
+            same = [part[k].eqNullSafe(marks[f"_r_{k}"]) for k in keys]
+            bad = part.join(marks, on=same, how="inner").select(*part.columns, "error")
             if not bad.isEmpty():
                 if job.on_error == "fail":
                     raise RuntimeError(f"{handler.name} refused a batch of {table}")
                 if rejects_path is not None:
                     append_rejects(bad, rejects_path, "handler", batch_id=ctx.batch_id)
-                part = part.join(refused.select(*keys), on=keys, how="left_anti")
+                part = part.join(marks, on=same, how="left_anti")
                 state = "partly_rejected"
         if part.isEmpty():
             outcome[table] = state

@@ -28,7 +28,7 @@ def run_reference(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
