@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION = "_version"
@@ -95,6 +95,36 @@ def upsert_versioned(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -
             .unionByName(target.where(~present).select(*cols)))
 
 
+def keep_latest(rows: DataFrame, keys: Sequence[str], version: str = VERSION,
+                partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Decide a versioned upsert over the union of old and fresh rows.
+
+    ``rows`` holds old rows (``_fresh`` false) and fresh rows (``_fresh``
+    true, one per full key).  Per full key, a fresh row stays unless an old
+    row with that key is newer (a NULL fresh version is newest, a NULL old
+    version oldest); old rows stay when no fresh row matches or when they are
+    newer than it, repeats included.  Rows with a NULL key part always stay
+    and form groups of their own, so they never pile up in one window.  One
+    window over ``partition_cols + keys``: when ``rows`` is already
+    hash-partitioned by ``partition_cols`` there is no further shuffle.
+    """
+    present = all_present(keys)
+    top = F.struct(F.lit("9999-12-31 00:00:00").cast("timestamp").alias("window_start"),
+                   F.lit(2 ** 31 - 1).alias("batch_no"))
+    loose_id = F.when(~present, F.xxhash64(*[F.col(c) for c in rows.columns])).otherwise(F.lit(0))
+    by_key = Window.partitionBy(*partition_cols, *keys, "_loose")
+    fresh_v = F.coalesce(F.col(version), top)
+    staged = rows.withColumn("_loose", loose_id)
+    staged = (staged
+              .withColumn("_fresh_v", F.max(F.when(F.col("_fresh"), fresh_v)).over(by_key))
+              .withColumn("_old_v", F.max(F.when(~F.col("_fresh"), F.col(version))).over(by_key)))
+    keep = (F.when(~present, F.lit(True))
+            .when(F.col("_fresh"), F.col("_old_v").isNull() | (fresh_v >= F.col("_old_v")))
+            .otherwise(F.col("_fresh_v").isNull()
+                       | F.coalesce(F.col(version) > F.col("_fresh_v"), F.lit(False))))
+    return staged.where(keep).drop("_loose", "_fresh_v", "_old_v")
+
+
 def upsert_outcomes(target: DataFrame, fresh: DataFrame, keys: Sequence[str],
                     value: str) -> DataFrame:
     """Counts of inserted, updated and untouched rows for one upsert.

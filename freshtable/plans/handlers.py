@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.operators.lookup import lookup_changed
-from freshtable.operators.upsert import (VERSION, all_present,
-                                         keep_winner_per_key, upsert_versioned)
+from freshtable.operators.upsert import VERSION, all_present, keep_winner_per_key
 from freshtable.plans.definitions import Handler, JobDefinition
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
@@ -73,9 +72,7 @@ def user_income_process(batch: DataFrame, ctx: HandlerContext) -> None:
     """Refresh the user table from a batch of ``t_user`` changes."""
     ids = batch.where(F.col("id").isNotNull())
     users = lookup_changed(ctx.read_source("ods_user"), ids.select("id").distinct())
-    fresh = fresh_user_rows(batch, users)
-    ctx.targets["ads_user_income"].upsert(
-        fresh, lambda old, new: upsert_versioned(old, new, USER_KEY))
+    ctx.targets["ads_user_income"].upsert_latest(fresh_user_rows(batch, users))
 
 
 def order_mirror_rows(batch: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,9 +84,8 @@ def order_mirror_rows(batch: DataFrame, orders: DataFrame) -> DataFrame:
 
 def order_mirror_process(batch: DataFrame, ctx: HandlerContext) -> None:
     """Refresh the order mirror from a batch of ``t_order`` changes."""
-    fresh = order_mirror_rows(batch, ctx.read_source("ods_order"))
-    ctx.targets["order_mirror"].upsert(
-        fresh, lambda old, new: upsert_versioned(old, new, ["id"]))
+    ctx.targets["order_mirror"].upsert_latest(
+        order_mirror_rows(batch, ctx.read_source("ods_order")))
 
 
 def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:

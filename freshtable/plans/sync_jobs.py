@@ -20,7 +20,7 @@ from freshtable.operators import records as rec
 from freshtable.operators.batching import assign_batches
 from freshtable.operators.lookup import changed_keys, lookup_changed, project_entity
 from freshtable.operators.upsert import (VERSION, all_present, keep_winner_per_key,
-                                         upsert_outcomes, upsert_versioned)
+                                         upsert_outcomes)
 from freshtable.plans.definitions import Database, Handler, JobDefinition
 from freshtable.plans.estate import (ORDER_TABLE, PREFIX, USER_GROUP,
                                      USER_TABLE, handled_records, messages)
@@ -172,7 +172,7 @@ def target_upsert_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = user_target(spark, run_dir, read_table(spark, tables_dir, "ads_user_income"))
     fresh = (_all_users_one_per_key(spark, tables_dir)
              .withColumn(VERSION, F.lit(None).cast(VERSION_TYPE)))
-    target.upsert(fresh, lambda old, new: upsert_versioned(old, new, USER_KEY))
+    target.upsert_latest(fresh)
     return _user_rows(target)
 
 
@@ -309,8 +309,7 @@ def custom_batch_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      F.coalesce(F.sum("amount"), F.lit(0))
                                      .cast("decimal(24,2)").alias("amount"))
                   .withColumn(VERSION, F.lit(None).cast(VERSION_TYPE)))
-        ctx.targets["user_order_totals"].upsert(
-            totals, lambda old, new: upsert_versioned(old, new, ["id"]))
+        ctx.targets["user_order_totals"].upsert_latest(totals)
 
     job = JobDefinition(name="user_orders", topic_prefix=PREFIX,
                         handlers=(Handler("user_order_totals", (USER_TABLE,), order_totals),))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,28 +24,61 @@ class KeyedTable:
     """A bucketed Parquet table keyed on ``keys``.
 
     ``buckets`` bounds how much one upsert rewrites: a batch touching ``t``
-    keys rewrites at most ``t`` of the ``buckets`` partitions.  Size it so a
-    bucket is a few hundred MB at the table's full size.
+    keys rewrites at most ``t`` of the ``buckets`` partitions.  Unless given,
+    it is sized when the table is created so a bucket holds about
+    ``bucket_bytes``; a small table is one bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 buckets: int = 64):
+                 buckets: int | None = None, bucket_bytes: int = 128 << 20,
+                 max_buckets: int = 8192):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.buckets = buckets
+        self.bucket_bytes = bucket_bytes
+        self.max_buckets = max_buckets
         self.schema = None
+        self._given = buckets
+        self.buckets = buckets or self._saved_buckets() or 1
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _saved_buckets(self) -> int | None:
+        """The bucket count the table was created with (kept beside its data)."""
+        hpath, fs = self._fs(self.path + "/_buckets")
+        if not fs.exists(hpath):
+            return None
+        stream = fs.open(hpath)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            return int(reader.readLine().strip())
+        finally:
+            stream.close()
+
+    def _save_buckets(self) -> None:
+        hpath, fs = self._fs(self.path + "/_buckets")
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(str(self.buckets).encode()))
+        finally:
+            out.close()
+
+    def size_buckets(self, rows: DataFrame) -> int:
+        """Buckets for ``rows``: about ``bucket_bytes`` each, from the plan's size estimate."""
+        size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return max(1, min(self.max_buckets, -(-size // self.bucket_bytes)))
 
     def bucket_of(self) -> Column:
         """Bucket number of a row from its key (NULL parts hash as absent)."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS"))
+        hpath, fs = self._fs(self.path + "/_SUCCESS")
+        return fs.exists(hpath)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (rows.withColumn(BUCKET, self.bucket_of())
@@ -54,8 +88,14 @@ class KeyedTable:
          .partitionBy(BUCKET)
          .parquet(self.path))
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the whole table, replacing any earlier version in one job."""
+    def create(self, rows: DataFrame, expected_rows: DataFrame | None = None) -> None:
+        """Write the whole table, replacing any earlier version in one job.
+
+        The bucket count is sized from ``expected_rows`` (default: ``rows``)
+        unless it was given, and saved beside the data for later runs.
+        """
+        self.buckets = self.size_buckets(expected_rows if expected_rows is not None else rows) \
+            if self._given is None else self._given
         self.schema = rows.withColumn(BUCKET, self.bucket_of()).schema
         (rows.withColumn(BUCKET, self.bucket_of())
          .hint("rebalance", BUCKET)
@@ -63,6 +103,7 @@ class KeyedTable:
          .option("partitionOverwriteMode", "static")
          .partitionBy(BUCKET)
          .parquet(self.path))
+        self._save_buckets()
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read
@@ -91,6 +132,33 @@ class KeyedTable:
         merged = merge(old, fresh)
         self._write(merged, "overwrite")
 
+    def upsert_latest(self, fresh: DataFrame, version: str = "_version") -> None:
+        """Versioned upsert of ``fresh`` in one shuffle.
+
+        Old rows of the touched buckets and the fresh rows are unioned and
+        hash-partitioned by bucket; a window over each key then decides which
+        rows stay (see :func:`freshtable.operators.upsert.keep_latest`).  The
+        rows leave that shuffle already grouped by bucket, so each task
+        writes whole buckets and no second exchange is needed.
+        """
+        from freshtable.operators.upsert import keep_latest
+
+        # the fresh rows feed both the bucket pruning and the merge: compute once
+        tagged = fresh.withColumn(BUCKET, self.bucket_of()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = F.broadcast(tagged.select(BUCKET).distinct())
+            old = self._scan().join(touched, on=BUCKET, how="left_semi")
+            cols = [c for c in old.columns]
+            both = (old.select(*cols, F.lit(False).alias("_fresh"))
+                    .unionByName(tagged.select(*cols, F.lit(True).alias("_fresh"))))
+            placed = both.repartition(self.buckets, BUCKET)
+            merged = keep_latest(placed, self.keys, version, partition_cols=[BUCKET])
+            (merged.select(*cols).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.path))
+        finally:
+            tagged.unpersist()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading the table."""
         self._write(rows, "append")
