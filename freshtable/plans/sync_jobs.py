@@ -47,12 +47,17 @@ def user_target(spark: SparkSession, run_dir: str, initial: DataFrame) -> KeyedT
     return table
 
 
-def order_mirror_target(spark: SparkSession, run_dir: str) -> KeyedTable:
-    """An empty order mirror keyed on ``id``."""
+def order_mirror_target(spark: SparkSession, run_dir: str,
+                        source: DataFrame | None = None) -> KeyedTable:
+    """An empty order mirror keyed on ``id``.
+
+    The mirror never outgrows the source orders, so its bucket count is
+    sized from ``source`` when given.
+    """
     table = KeyedTable(spark, f"{run_dir}/order_mirror", ["id"])
     schema = StructType([f for f in SOURCE_ORDER.fields])
     empty = spark.createDataFrame([], schema).withColumn(VERSION, F.lit(None).cast(VERSION_TYPE))
-    table.create(empty)
+    table.create(empty, expected_rows=source)
     return table
 
 
@@ -206,7 +211,7 @@ def user_income_sync_from_offsets(spark: SparkSession, tables_dir: str) -> DataF
 def order_mirror_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a mirror of the source orders fresh from ``t_order`` changes."""
     run_dir = new_run_dir(spark, "order_mirror_sync")
-    mirror = order_mirror_target(spark, run_dir)
+    mirror = order_mirror_target(spark, run_dir, read_table(spark, tables_dir, "ods_order"))
     job = JobDefinition(name="order_handle", topic_prefix=PREFIX,
                         handlers=(ORDER_MIRROR,)).validate()
     records = handled_records(spark, tables_dir, [ORDER_TABLE])
@@ -225,7 +230,8 @@ def multi_table_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "multi_table_sync")
     targets = {"ads_user_income": user_target(spark, run_dir,
                                               read_table(spark, tables_dir, "ads_user_income")),
-               "order_mirror": order_mirror_target(spark, run_dir)}
+               "order_mirror": order_mirror_target(spark, run_dir,
+                                                   read_table(spark, tables_dir, "ods_order"))}
     records = rec.change_records(messages(spark, tables_dir), PREFIX)
     tagged = refresh(spark, tables_dir, _two_table_job(ORDER_MIRROR), records, run_dir, targets)
     return tagged.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("records"))
@@ -241,7 +247,8 @@ def _failing_batches_run(spark: SparkSession, tables_dir: str):
     run_dir = new_run_dir(spark, "handler_failure_quarantine")
     targets = {"ads_user_income": user_target(spark, run_dir,
                                               read_table(spark, tables_dir, "ads_user_income")),
-               "order_mirror": order_mirror_target(spark, run_dir)}
+               "order_mirror": order_mirror_target(spark, run_dir,
+                                                   read_table(spark, tables_dir, "ods_order"))}
     rejects_path = f"{run_dir}/rejects"
     records = rec.change_records(messages(spark, tables_dir), PREFIX)
     parsed = parse_and_quarantine(records, rejects_path)
@@ -298,7 +305,8 @@ def custom_batch_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "custom_batch_handler")
     target = KeyedTable(spark, f"{run_dir}/user_order_totals", ["id"])
     empty = spark.createDataFrame([], "id bigint, orders bigint, amount decimal(24,2)")
-    target.create(empty.withColumn(VERSION, F.lit(None).cast(VERSION_TYPE)))
+    target.create(empty.withColumn(VERSION, F.lit(None).cast(VERSION_TYPE)),
+                  expected_rows=read_table(spark, tables_dir, "ods_user").select("id"))
 
     def order_totals(batch: DataFrame, ctx: HandlerContext) -> None:
         ids = batch.where(F.col("id").isNotNull()).select("id").distinct()

@@ -67,9 +67,15 @@ class KeyedTable:
         finally:
             out.close()
 
-    def size_buckets(self, rows: DataFrame) -> int:
-        """Buckets for ``rows``: about ``bucket_bytes`` each, from the plan's size estimate."""
+    def size_buckets(self, rows: DataFrame, unknown: int = 8) -> int:
+        """Buckets for ``rows``: about ``bucket_bytes`` each, from the plan's size estimate.
+
+        Spark reports an unknown size as (nearly) ``Long.MaxValue``; such an
+        estimate gives ``unknown`` buckets rather than the maximum.
+        """
         size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if size >= 1 << 62:
+            return unknown
         return max(1, min(self.max_buckets, -(-size // self.bucket_bytes)))
 
     def bucket_of(self) -> Column:

@@ -1,18 +1,21 @@
 """Count-or-time batches cut on a stream, with counts kept across micro-batches.
 
-State is kept per ``(table, arrival window)``: how many full batches the
-window has emitted and the records of its open batch (fewer than
-``max_count``, so state is bounded).  A batch is emitted as soon as it holds
-``max_count`` records; the rest of a window is emitted when event time (the
-watermark on ``arrival_ts``) passes the window's end.  Keying by window keeps
-the work spread over many tasks even when one table carries most changes.
+State is grouped by ``(table, span)`` where a span is a coarse slice of
+arrival time (an hour by default) holding many windows.  For every open
+window the state keeps how many full batches it has emitted and the records
+of its open batch (fewer than ``max_count``), so state is bounded.  A batch is
+emitted as soon as it holds ``max_count`` records; the rest of a window is
+emitted once event time (the watermark on ``arrival_ts``) passes the window's
+end.  Grouping by span keeps the work spread over many tasks even when one
+table carries most changes, while one Python call cuts all windows of a span
+with vectorised code.
 
 The watermark only moves with the records the job subscribes to.  A quiet
 stream closes its last windows when later records arrive; subscribe a
 heartbeat topic with a no-op handler (``heartbeat_handler``) to close them
-on time.  Records arriving behind the
-watermark by more than ``late_tolerance`` would be dropped by Spark, so the
-tolerance must cover how far out of arrival order the source can deliver.
+on time.  Records arriving behind the watermark by more than the tolerance
+would be dropped by Spark, so the tolerance must cover how far out of
+arrival order the source can deliver.
 
 Corrupt records pass straight through (``fired_by = 'corrupt'``) so the sink
 can quarantine them in the same micro-batch.
@@ -34,8 +37,9 @@ from freshtable.session import ship_package
 OUTPUT_SCHEMA = ("table_name string, window_start timestamp, batch_no int, pos long, "
                  "kpartition int, koffset long, arrival_ts timestamp, id long, "
                  "fired_by string, reason string, value string")
-STATE_SCHEMA = ("next_batch long, kp array<int>, ko array<long>, ts array<long>, "
-                "idv array<long>, has_id array<boolean>")
+# Open windows (start, batches emitted) and the records of their open batches.
+STATE_SCHEMA = ("win array<long>, done array<long>, rec_win array<long>, kp array<int>, "
+                "ko array<long>, ts array<long>, idv array<long>, has_id array<boolean>")
 _COLUMNS = ["table_name", "window_start", "batch_no", "pos", "kpartition", "koffset",
             "arrival_ts", "id", "fired_by", "reason", "value"]
 
@@ -44,117 +48,149 @@ def _utc(micros) -> pd.Series:
     return pd.Series(pd.to_datetime(np.asarray(micros, dtype=np.int64), unit="us", utc=True))
 
 
-def _emit(table, start_us, rows: pd.DataFrame, batch_no, first_pos, fired_by) -> pd.DataFrame:
+def _emit(table: str, rows: pd.DataFrame, batch_no: np.ndarray, pos: np.ndarray,
+          fired_by: str) -> pd.DataFrame:
     n = len(rows)
-    ids = pd.array(np.where(rows["has_id"].to_numpy(bool), rows["idv"].to_numpy(np.int64), 0),
-                   dtype="Int64")
-    ids[~rows["has_id"].to_numpy(bool)] = pd.NA
+    has_id = rows["has_id"].to_numpy(bool)
+    ids = pd.array(rows["idv"].to_numpy(np.int64), dtype="Int64")
+    ids[~has_id] = pd.NA
     return pd.DataFrame({
         "table_name": [table] * n,
-        "window_start": _utc(np.full(n, start_us, dtype=np.int64)),
-        "batch_no": np.asarray(batch_no, dtype=np.int32) if np.ndim(batch_no) else
-        np.full(n, batch_no, dtype=np.int32),
-        "pos": np.arange(first_pos, first_pos + n, dtype=np.int64),
+        "window_start": _utc(rows["w"].to_numpy(np.int64)),
+        "batch_no": np.asarray(batch_no, dtype=np.int32),
+        "pos": np.asarray(pos, dtype=np.int64),
         "kpartition": rows["kpartition"].to_numpy(np.int32),
         "koffset": rows["koffset"].to_numpy(np.int64),
         "arrival_ts": _utc(rows["ts"].to_numpy(np.int64)),
         "id": ids,
-        "fired_by": fired_by if isinstance(fired_by, (list, np.ndarray)) else [fired_by] * n,
+        "fired_by": [fired_by] * n,
         "reason": [None] * n,
         "value": [None] * n,
     })[_COLUMNS]
 
 
+def _corrupt(frame: pd.DataFrame, window_us: int) -> pd.DataFrame:
+    n = len(frame)
+    ts = frame["arrival_us"].to_numpy(np.int64)
+    return pd.DataFrame({
+        "table_name": frame["table_name"].to_numpy(),
+        "window_start": _utc(ts - ts % window_us),
+        "batch_no": pd.array([None] * n, dtype="Int32"),
+        "pos": pd.array([None] * n, dtype="Int64"),
+        "kpartition": frame["kpartition"].to_numpy(np.int32),
+        "koffset": frame["koffset"].to_numpy(np.int64),
+        "arrival_ts": _utc(ts),
+        "id": pd.array([None] * n, dtype="Int64"),
+        "fired_by": ["corrupt"] * n,
+        "reason": frame["reason"].to_numpy(),
+        "value": frame["value"].to_numpy(),
+    })[_COLUMNS]
+
+
 def _cutter(max_count: int, window_us: int):
     def cut(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        table, start = key[0], int(key[1])
-        if state.hasTimedOut:
-            next_batch, kp, ko, ts, idv, has_id = state.get
-            state.remove()
-            if kp:
-                open_rows = pd.DataFrame({"kpartition": kp, "koffset": ko, "ts": ts,
-                                          "idv": idv, "has_id": has_id})
-                yield _emit(table, start, open_rows, next_batch, next_batch * max_count, "time")
-            return
-        parts = list(frames)
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
-        if len(rows):
-            bad = rows[rows["corrupt"]]
-            if len(bad):
-                yield pd.DataFrame({
-                    "table_name": bad["table_name"].to_numpy(),
-                    "window_start": _utc(np.full(len(bad), start, dtype=np.int64)),
-                    "batch_no": pd.array([None] * len(bad), dtype="Int32"),
-                    "pos": pd.array([None] * len(bad), dtype="Int64"),
-                    "kpartition": bad["kpartition"].to_numpy(np.int32),
-                    "koffset": bad["koffset"].to_numpy(np.int64),
-                    "arrival_ts": _utc(bad["arrival_us"].to_numpy(np.int64)),
-                    "id": pd.array([None] * len(bad), dtype="Int64"),
-                    "fired_by": "corrupt", "reason": bad["reason"].to_numpy(),
-                    "value": bad["value"].to_numpy(),
-                })[_COLUMNS]
-            rows = rows[~rows["corrupt"]]
+        table = key[0]
         if state.exists:
-            next_batch, kp, ko, ts, idv, has_id = state.get
+            win, done, rec_win, kp, ko, ts, idv, has_id = state.get
         else:
-            next_batch, kp, ko, ts, idv, has_id = 0, [], [], [], [], []
-        new = pd.DataFrame({
-            "kpartition": rows["kpartition"].to_numpy(np.int32) if len(rows) else [],
-            "koffset": rows["koffset"].to_numpy(np.int64) if len(rows) else [],
-            "ts": rows["arrival_us"].to_numpy(np.int64) if len(rows) else [],
-            "idv": rows["idv"].to_numpy(np.int64) if len(rows) else [],
-            "has_id": rows["has_id"].to_numpy(bool) if len(rows) else [],
-        })
-        held = pd.DataFrame({"kpartition": np.asarray(kp, dtype=np.int32),
-                             "koffset": np.asarray(ko, dtype=np.int64),
+            win, done, rec_win, kp, ko, ts, idv, has_id = [], [], [], [], [], [], [], []
+        emitted = dict(zip((int(w) for w in win), (int(d) for d in done)))
+        held = pd.DataFrame({"w": np.asarray(rec_win, dtype=np.int64),
                              "ts": np.asarray(ts, dtype=np.int64),
+                             "kpartition": np.asarray(kp, dtype=np.int32),
+                             "koffset": np.asarray(ko, dtype=np.int64),
                              "idv": np.asarray(idv, dtype=np.int64),
                              "has_id": np.asarray(has_id, dtype=bool)})
-        pending = (pd.concat([held, new], ignore_index=True)
-                   .sort_values(["ts", "kpartition", "koffset"], kind="mergesort")
+        parts = [held]
+        if not state.hasTimedOut:
+            for frame in frames:
+                if len(frame) == 0:
+                    continue
+                bad = frame["corrupt"].to_numpy(bool)
+                if bad.any():
+                    yield _corrupt(frame[bad], window_us)
+                good = frame[~bad]
+                if len(good):
+                    arrival = good["arrival_us"].to_numpy(np.int64)
+                    parts.append(pd.DataFrame({
+                        "w": arrival - arrival % window_us, "ts": arrival,
+                        "kpartition": good["kpartition"].to_numpy(np.int32),
+                        "koffset": good["koffset"].to_numpy(np.int64),
+                        "idv": good["idv"].to_numpy(np.int64),
+                        "has_id": good["has_id"].to_numpy(bool)}))
+        pending = (pd.concat(parts, ignore_index=True)
+                   .sort_values(["w", "ts", "kpartition", "koffset"], kind="mergesort")
                    .reset_index(drop=True))
-        full = len(pending) // max_count
-        if full:
-            done = pending.iloc[: full * max_count]
-            batch_nos = next_batch + np.arange(len(done)) // max_count
-            yield _emit(table, start, done, batch_nos, next_batch * max_count, "count")
-            pending = pending.iloc[full * max_count:].reset_index(drop=True)
-            next_batch += full
-        state.update((int(next_batch),
-                      [int(v) for v in pending["kpartition"]],
-                      [int(v) for v in pending["koffset"]],
-                      [int(v) for v in pending["ts"]],
-                      [int(v) for v in pending["idv"]],
-                      [bool(v) for v in pending["has_id"]]))
-        window_end_ms = (start + window_us) // 1000
-        state.setTimeoutTimestamp(window_end_ms)
+        for w in pending["w"].unique():
+            emitted.setdefault(int(w), 0)
+        # full batches close by count
+        if len(pending):
+            groups = pending.groupby("w", sort=False)
+            within = groups.cumcount().to_numpy(np.int64)
+            sizes = groups["w"].transform("size").to_numpy(np.int64)
+            full = (sizes // max_count) * max_count
+            done_before = pending["w"].map(emitted).to_numpy(np.int64)
+            ready = within < full
+            if ready.any():
+                rows = pending[ready]
+                batch_no = done_before[ready] + within[ready] // max_count
+                yield _emit(table, rows, batch_no,
+                            done_before[ready] * max_count + within[ready], "count")
+                counted = np.unique(rows["w"].to_numpy(np.int64), return_counts=True)
+                for w, n in zip(*counted):
+                    emitted[int(w)] += int(n) // max_count
+            pending = pending[~ready].reset_index(drop=True)
+        # windows whose end has passed in event time close with what they hold
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ended = {w for w in emitted if w + window_us <= watermark_us}
+        if len(pending) and ended:
+            closing = pending["w"].isin(ended).to_numpy(bool)
+            if closing.any():
+                rows = pending[closing]
+                batch_no = rows["w"].map(emitted).to_numpy(np.int64)
+                within = rows.groupby("w", sort=False).cumcount().to_numpy(np.int64)
+                yield _emit(table, rows, batch_no, batch_no * max_count + within, "time")
+                pending = pending[~closing].reset_index(drop=True)
+        for w in ended:
+            emitted.pop(w, None)
+        if not emitted:
+            state.remove()
+            return
+        open_windows = sorted(emitted)
+        state.update((
+            open_windows, [emitted[w] for w in open_windows],
+            [int(v) for v in pending["w"]], [int(v) for v in pending["kpartition"]],
+            [int(v) for v in pending["koffset"]], [int(v) for v in pending["ts"]],
+            [int(v) for v in pending["idv"]], [bool(v) for v in pending["has_id"]]))
+        state.setTimeoutTimestamp((open_windows[0] + window_us) // 1000)
 
     return cut
 
 
-def cut_batches_stream(records: DataFrame, window_seconds: int = 10,
-                       max_count: int = 100) -> DataFrame:
+def cut_batches_stream(records: DataFrame, window_seconds: int = 10, max_count: int = 100,
+                       span_seconds: int = 3600) -> DataFrame:
     """Cut parsed change records of a stream into count-or-time batches.
 
     ``records`` holds ``table_name, kpartition, koffset, arrival_ts, id,
     corrupt, reason, value`` and must carry a watermark on ``arrival_ts``
-    (set it on the raw message stream, before topics are filtered, so every
-    landed record - heartbeats included - moves event time).  Returns record
-    rows with ``window_start``, ``batch_no``, ``pos`` and ``fired_by``
-    (``count`` / ``time``; ``corrupt`` for unreadable records, which carry
-    ``reason`` and ``value``).
+    (set it on the raw message stream, before topics are filtered).  State is
+    grouped by table and ``span_seconds`` of arrival time (a multiple of the
+    window).  Returns record rows with ``window_start``, ``batch_no``, ``pos``
+    and ``fired_by`` (``count`` / ``time``; ``corrupt`` for unreadable
+    records, which carry ``reason`` and ``value``).
     """
+    if span_seconds % window_seconds:
+        raise ValueError("span_seconds must be a multiple of window_seconds")
     ship_package(records.sparkSession)
-    prepared = (records
-                .select("table_name",
-                        F.unix_micros(window_start(F.col("arrival_ts"), window_seconds))
-                        .alias("window_us"),
-                        "kpartition", "koffset", "arrival_ts",
-                        F.unix_micros("arrival_ts").alias("arrival_us"),
-                        F.coalesce("id", F.lit(0)).cast("long").alias("idv"),
-                        F.col("id").isNotNull().alias("has_id"),
-                        "corrupt", "reason",
-                        F.when(F.col("corrupt"), F.col("value")).alias("value")))
-    return prepared.groupBy("table_name", "window_us").applyInPandasWithState(
+    prepared = records.select(
+        "table_name",
+        F.unix_micros(window_start(F.col("arrival_ts"), span_seconds)).alias("span_us"),
+        "kpartition", "koffset", "arrival_ts",
+        F.unix_micros("arrival_ts").alias("arrival_us"),
+        F.coalesce("id", F.lit(0)).cast("long").alias("idv"),
+        F.col("id").isNotNull().alias("has_id"),
+        "corrupt", "reason",
+        F.when(F.col("corrupt"), F.col("value")).alias("value"))
+    return prepared.groupBy("table_name", "span_us").applyInPandasWithState(
         _cutter(max_count, window_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)

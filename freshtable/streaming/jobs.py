@@ -40,7 +40,8 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = {
         "ads_user_income": user_target(spark, run_dir,
                                        read_table(spark, tables_dir, "ads_user_income")),
-        "order_mirror": order_mirror_target(spark, run_dir),
+        "order_mirror": order_mirror_target(spark, run_dir,
+                                            read_table(spark, tables_dir, "ods_order")),
     }
     read = source_reader(spark, tables_dir)
     queries = []
