@@ -186,10 +186,12 @@ def hot_changed_keys(spark: SparkSession, tables_dir: str, top: int = 20) -> Dat
     """
     records = readable_records(spark, tables_dir).select(
         "table_name", "kpartition", "koffset", "id")
+    # copies share their id, so one count per (table, id) over distinct records
+    # serves both the per-key counts and (NULL ids included) the table totals
     unique = records.dropDuplicates(["table_name", "kpartition", "koffset"])
-    totals = unique.groupBy("table_name").agg(F.count(F.lit(1)).alias("_total"))
-    per_key = (unique.where(F.col("id").isNotNull())
-               .groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("changes")))
+    all_keys = unique.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("changes"))
+    totals = all_keys.groupBy("table_name").agg(F.sum("changes").alias("_total"))
+    per_key = all_keys.where(F.col("id").isNotNull())
     rank = F.row_number().over(Window.partitionBy("table_name")
                                .orderBy(F.col("changes").desc(), F.col("id").asc()))
     ranked = per_key.withColumn("rank", rank).where(F.col("rank") <= top)

@@ -285,6 +285,7 @@ def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("table_name") == ORDER_TABLE)
     pending = pending.select(*position, "arrival_ts", "id", "window_start",
                              F.col("batch_no").cast("int").alias("batch_no")).distinct()
+    pending = pending.join(_replayed(spark, replayed_path), on=position, how="left_anti")
     ctx = HandlerContext(spark, source_reader(spark, tables_dir), targets)
     job = JobDefinition(name="order_replay", topic_prefix=PREFIX,
                         handlers=(ORDER_MIRROR,)).validate()
@@ -295,6 +296,17 @@ def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _order_rows(targets["order_mirror"])
 
 
+def _replayed(spark: SparkSession, path: str) -> DataFrame:
+    """Positions of rejects already replayed (none when the table is new)."""
+    schema = "table_name string, kpartition int, koffset bigint, replayed_at timestamp"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema).select("table_name", "kpartition", "koffset")
+    return spark.read.schema(schema).parquet(path).select("table_name", "kpartition", "koffset")
+
+
 def custom_batch_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied handler run on each table batch.
 

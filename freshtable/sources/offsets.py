@@ -7,6 +7,8 @@ may move it backwards and count like any commit.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,19 @@ def select_start(messages: DataFrame, mode: str, offsets: DataFrame | None = Non
             .drop("_end"))
 
 
+def kafka_starting_offsets(offsets: DataFrame, topics: list[str]) -> str:
+    """Kafka's ``startingOffsets`` JSON for resuming at committed offsets.
+
+    ``offsets`` holds one group's ``topic, kpartition, committed_offset``:
+    one row per topic partition, a small bounded set, so it is fetched.
+    Partitions without a commit start at the earliest offset (-2).
+    """
+    chosen: dict[str, dict[str, int]] = {t: {} for t in topics}
+    for row in offsets.where(F.col("topic").isin(topics)).collect():
+        chosen[row["topic"]][str(row["kpartition"])] = int(row["committed_offset"])
+    return json.dumps({t: (parts or {"0": -2}) for t, parts in chosen.items()})
+
+
 def partition_ends(messages: DataFrame) -> DataFrame:
     """Highest landed offset per topic partition."""
     return messages.groupBy("topic", "kpartition").agg(F.max("koffset").alias("end_offset"))

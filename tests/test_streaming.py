@@ -56,3 +56,59 @@ def test_stream_batches_count_across_micro_batches(spark, run_dir):
                  for r in spark.read.parquet(f"{run_dir}/out").collect())
     assert got == [("t_order", 0, 2, "count"), ("t_user", 0, 2, "count"),
                    ("t_user", 1, 2, "count"), ("t_user", 2, 1, "time")]
+
+
+def _landed_records(spark, folder, batches):
+    _land(spark, folder, batches)
+    return read_change_files(spark, folder, max_files_per_trigger=1)
+
+
+def test_restart_reruns_the_unfinished_batch(spark, run_dir):
+    from freshtable.plans.definitions import Handler
+    from freshtable.plans.handlers import HandlerContext
+    from freshtable.streaming.refresh import StreamSetup, start_refresh
+
+    seen = []
+    land = f"{run_dir}/landing"
+    files = [[("t_user", 1 + n, n, '{"id":%d}' % n)] for n in range(3)]
+    job = JobDefinition(name="ids", topic_prefix=PREFIX, handlers=(
+        Handler("ids", ("t_user",), lambda batch, ctx: seen.append(ctx.batch_id)),))
+    setup = StreamSetup(f"{run_dir}/cp", f"{run_dir}/rejects")
+    failed = []
+
+    def fail_once(batch_id):
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            return True
+        return False
+
+    stream = _landed_records(spark, land, files)
+    q = start_refresh(spark, job, stream, lambda n: None, {}, setup, cut_batches=False,
+                      trigger={"availableNow": True}, fail_after_write=fail_once)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    q = start_refresh(spark, job, read_change_files(spark, land, max_files_per_trigger=1),
+                      lambda n: None, {}, setup, cut_batches=False, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert seen == [0, 1, 1, 2]
+
+
+def test_start_modes_on_files(spark, run_dir):
+
+    from freshtable.streaming.refresh import StreamSetup, apply_start_mode
+
+    land = f"{run_dir}/landing"
+    _land(spark, land, [[("t_user", 1, 1, '{"id":1}'), ("t_user", 2, 2, '{"id":2}')]])
+    existing = lambda: spark.read.parquet(land)
+    for mode, want in (("earliest", 2), ("latest", 0)):
+        job = JobDefinition(name="m", topic_prefix=PREFIX, mode=mode, version=mode,
+                            handlers=(USER_INCOME,))
+        setup = StreamSetup(f"{run_dir}/cp", f"{run_dir}/rejects")
+        stream = apply_start_mode(spark, read_change_files(spark, land), job, setup, existing)
+        q = (stream.writeStream.format("memory").queryName(f"start_{mode}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert spark.table(f"start_{mode}").count() == want
+
