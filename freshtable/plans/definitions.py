@@ -56,10 +56,12 @@ class Database:
 class Handler:
     """User logic for the batches of one or more tables.
 
-    ``process(batch, context)`` receives the records of exactly one table
-    (columns ``table_name``, ``kpartition``, ``koffset``, ``arrival_ts``,
-    ``id`` and, when batches were cut, ``window_start`` and ``batch_no``).
-    It is never called with an empty batch.
+    ``process(batch, context)`` receives the records of exactly one table.
+    When batches are cut (streams), a batch row is a record (``table_name``,
+    ``kpartition``, ``koffset``, ``arrival_ts``, ``id``, ``window_start``,
+    ``batch_no``); when the whole input is one batch, a row is a changed key
+    (``table_name``, ``id``, ``records``: the messages behind it).  It is
+    never called with an empty batch.
 
     ``check(batch)``, when given, returns the batches the handler refuses as
     rows of batch key columns plus ``error``; it is a DataFrame operation, so

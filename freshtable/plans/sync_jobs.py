@@ -68,11 +68,12 @@ def source_reader(spark: SparkSession, tables_dir: str):
 
 
 def parse_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
-    """Divert corrupt records to the rejects table; return the readable ones.
+    """Divert corrupt records to the rejects table; return all parsed records.
 
     The parsed records are checkpointed once (only corrupt rows keep their
-    raw value), so the rejects write, the routing and the handlers do not
-    parse the JSON again, and a lost executor does not re-read the topics.
+    raw value), so the rejects write, the batch cutting and the handlers do
+    not parse the JSON again, and a lost executor does not re-read the
+    topics.  Used where batches are cut and records must keep their order.
     """
     narrow = records.select(
         "table_name", "kpartition", "koffset", "arrival_ts", "id", "corrupt", "reason",
@@ -82,6 +83,32 @@ def parse_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
     return parsed
 
 
+def compact_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
+    """Reduce parsed records to what a one-batch refresh needs, in one pass.
+
+    One aggregation gives a row per readable ``(table, key)`` and a row per
+    distinct corrupt record, each with ``records``, the number of messages it
+    stands for (copies included).  Partial aggregation collapses hot keys and
+    redelivered copies before the shuffle, and only this compact table is
+    checkpointed - the changed keys, not every message.  Corrupt rows are
+    expanded back to one per message in the rejects table.
+    """
+    bad = F.col("corrupt")
+    compact = (records.groupBy(
+        "table_name", "corrupt", F.when(~bad, F.col("id")).alias("id"),
+        F.when(bad, F.col("kpartition")).alias("kpartition"),
+        F.when(bad, F.col("koffset")).alias("koffset"),
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, F.col("reason")).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .checkpoint(eager=True))
+    rejects = (compact.where(bad)
+               .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("records").cast("int"))))
+               .select(*REJECT_COLUMNS))
+    append_rejects(rejects, rejects_path, "parse")
+    return compact
+
+
 def user_job(handlers=(USER_INCOME,), on_error: str = "quarantine") -> JobDefinition:
     return JobDefinition(name="user_handle", topic_prefix=PREFIX, handlers=tuple(handlers),
                          on_error=on_error,
@@ -100,13 +127,15 @@ def refresh(spark: SparkSession, tables_dir: str, job: JobDefinition,
             records: DataFrame, run_dir: str, targets: dict[str, KeyedTable]) -> DataFrame:
     """Quarantine corrupt records and hand readable ones to the job's handlers.
 
-    Returns the checkpointed records with an ``outcome`` per record:
-    ``quarantined``, ``written``, ``rejected`` (its handler refused or failed)
-    or ``unrouted``.
+    The whole input is one batch: handlers receive one row per changed
+    ``(table, id)`` with ``records``, the number of messages behind it.
+    Returns message counts per table and outcome: ``quarantined``,
+    ``written``, ``rejected`` (its handler refused or failed) or
+    ``unrouted``.
     """
     rejects_path = f"{run_dir}/rejects"
-    parsed = parse_and_quarantine(records, rejects_path)
-    readable = parsed.where(~F.col("corrupt")).drop("corrupt", "reason", "value")
+    compact = compact_and_quarantine(records, rejects_path)
+    readable = compact.where(~F.col("corrupt")).select("table_name", "id", "records")
     ctx = HandlerContext(spark, source_reader(spark, tables_dir), targets)
     outcomes = run_handlers(readable, job, ctx, rejects_path)
     outcome = F.lit("unrouted")
@@ -114,8 +143,9 @@ def refresh(spark: SparkSession, tables_dir: str, job: JobDefinition,
         label = "written" if state == "written" else ("unrouted" if state == "unrouted"
                                                        else "rejected")
         outcome = F.when(F.col("table_name") == table, F.lit(label)).otherwise(outcome)
-    return parsed.withColumn("outcome", F.when(F.col("corrupt"), F.lit("quarantined"))
-                             .otherwise(outcome))
+    return (compact.withColumn("outcome", F.when(F.col("corrupt"), F.lit("quarantined"))
+                               .otherwise(outcome))
+            .groupBy("table_name", "outcome").agg(F.sum("records").alias("records")))
 
 
 # --- the flagship and its relatives ---------------------------------------
@@ -196,9 +226,8 @@ def user_income_sync_from_offsets(spark: SparkSession, tables_dir: str) -> DataF
     chosen = progress.select_start(msgs, "resume", current)
     target = user_target(spark, run_dir, read_table(spark, tables_dir, "ads_user_income"))
     records = rec.change_records(chosen, PREFIX, [USER_TABLE])
-    tagged = refresh(spark, tables_dir, user_job(), records, run_dir,
-                     {"ads_user_income": target})
-    new_commits = (tagged.groupBy("kpartition")
+    refresh(spark, tables_dir, user_job(), records, run_dir, {"ads_user_income": target})
+    new_commits = (chosen.groupBy("kpartition")
                    .agg((F.max("koffset") + 1).alias("committed_offset"))
                    .select(F.lit(USER_GROUP).alias("group_id"), F.lit(topic).alias("topic"),
                            "kpartition", "committed_offset",
@@ -233,8 +262,7 @@ def multi_table_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
                "order_mirror": order_mirror_target(spark, run_dir,
                                                    read_table(spark, tables_dir, "ods_order"))}
     records = rec.change_records(messages(spark, tables_dir), PREFIX)
-    tagged = refresh(spark, tables_dir, _two_table_job(ORDER_MIRROR), records, run_dir, targets)
-    return tagged.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("records"))
+    return refresh(spark, tables_dir, _two_table_job(ORDER_MIRROR), records, run_dir, targets)
 
 
 def _failing_batches_run(spark: SparkSession, tables_dir: str):
