@@ -51,15 +51,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per context).
+    """Make this package importable in local Python workers (once per context).
 
-    Jobs that run pandas code in tasks need it on the executors.  The package
-    folder is zipped and added with ``addPyFile``, which serves it to every
-    executor; nothing is needed when workers already have it installed.
+    Jobs that run Arrow or pandas code in tasks need the package on the
+    executors.  On a cluster, ship it with the application (``spark-submit
+    --py-files freshtable.zip`` or an installed wheel).  In local mode the
+    package folder is zipped and added with ``addPyFile``, so workers started
+    from any folder can import it.
     """
     sc = spark.sparkContext
     ident = sc.applicationId
-    if ident in _SHIPPED:
+    if ident in _SHIPPED or not _is_local(spark):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     zip_dir = tempfile.mkdtemp(prefix="freshtable-pkg-")
