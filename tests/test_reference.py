@@ -57,7 +57,7 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     job, sql = JOBS[name]
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), sql, tables)
