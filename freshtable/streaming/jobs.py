@@ -12,7 +12,7 @@ from freshtable.plans.sync_jobs import (order_mirror_target, source_reader,
                                         user_target)
 from freshtable.session import new_run_dir
 from freshtable.sources.tables import read_table
-from freshtable.streaming.refresh import StreamSetup, start_refresh
+from freshtable.streaming.refresh import StreamSetup, apply_start_mode, start_refresh
 from freshtable.streaming.sources import read_change_files
 
 LANDED_FILE = "change_messages.parquet"
@@ -64,15 +64,20 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str,
                        run_dir: str, version: str = "v1", mode: str = "earliest",
-                       trigger: dict | None = None, fail_after_write=None):
+                       trigger: dict | None = None, fail_after_write=None,
+                       existing=None, committed: DataFrame | None = None):
     """Start the continuous user refresh over a stream of topic records.
 
     Records are cut into 10-second, 100-record batches across micro-batches;
     each micro-batch's closed batches are applied in one upsert that gives the
     same table as applying them one by one.  The target lives in ``run_dir``
     and is seeded from ``ads_user_income`` the first time only, so a restart
-    continues from what earlier runs wrote.  Returns the query and the
-    target table.
+    continues from what earlier runs wrote.  The checkpoint belongs to
+    ``version``: a restart with the same version resumes, a new version
+    starts afresh as ``mode`` says (for file streams, ``latest`` needs
+    ``existing`` - a function returning the records already landed - and
+    ``resume`` needs ``committed`` offsets).  Returns the query and the target
+    table.
     """
     from freshtable.sinks.keyed_table import KeyedTable
     from freshtable.plans.handlers import USER_KEY, heartbeat_handler
@@ -84,6 +89,8 @@ def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str
     if not table.exists():
         table = user_target(spark, run_dir, read_table(spark, tables_dir, "ads_user_income"))
     setup = StreamSetup(checkpoint_root=f"{run_dir}/checkpoints", rejects_path=f"{run_dir}/rejects")
+    if mode != "earliest":
+        messages = apply_start_mode(spark, messages, job, setup, existing, committed)
     query = start_refresh(spark, job, messages, source_reader(spark, tables_dir),
                           {"ads_user_income": table}, setup, cut_batches=True,
                           trigger=trigger, fail_after_write=fail_after_write)

@@ -112,3 +112,29 @@ def test_start_modes_on_files(spark, run_dir):
         q.awaitTermination()
         assert spark.table(f"start_{mode}").count() == want
 
+
+
+def test_new_version_in_latest_mode_skips_landed_records(spark, run_dir, small_dir):
+    from freshtable.streaming.jobs import user_income_stream
+
+    ids = [r["id"] for r in spark.read.parquet(f"{small_dir}/ods_user.parquet")
+           .where("name IS NOT NULL AND phone IS NOT NULL").orderBy("id").limit(3).collect()]
+    land = f"{run_dir}/landing"
+    _land(spark, land, [[("t_user", 1 + n, n, '{"id":%d}' % i) for n, i in enumerate(ids)],
+                        [("heartbeat", 100, 1, "{}")], [("heartbeat", 101, 2, "{}")]])
+    query, table = user_income_stream(spark, read_change_files(spark, land, 1), small_dir,
+                                      run_dir, version="v1", trigger={"availableNow": True})
+    query.awaitTermination()
+    first = sorted(map(tuple, table.read().select("name", "phone", "address").collect()),
+                   key=repr)
+    query, table = user_income_stream(spark, read_change_files(spark, land, 1), small_dir,
+                                      run_dir, version="v2", mode="latest",
+                                      trigger={"availableNow": True},
+                                      existing=lambda: spark.read.parquet(land))
+    query.awaitTermination()
+    again = sorted(map(tuple, table.read().select("name", "phone", "address").collect()),
+                   key=repr)
+    assert again == first
+    target = {(r["name"], r["phone"]) for r in
+              spark.read.parquet(f"{small_dir}/ads_user_income.parquet").collect()}
+    assert len(first) >= len(target)
