@@ -116,13 +116,15 @@ STRICT_ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process
 
 
 def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
-                 rejects_path: str | None = None) -> dict[str, str]:
+                 rejects_path: str | None = None,
+                 counts: dict[str, int] | None = None) -> dict[str, str]:
     """Route readable records by table and call each table's handler once.
 
     ``records`` must hold readable records only.  The table names are a
     handful of values, so they are fetched to drive the routing.  Tables
     without a handler are reported as ``unrouted`` and skipped; empty tables
-    are never handed on.
+    are never handed on.  ``counts`` (records per table), when the caller
+    already knows them, saves the job that finds the tables.
 
     A handler's ``check`` (when it has one) names the batches it refuses;
     their records are appended to the rejects table with the error and the
@@ -133,8 +135,9 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
     ``quarantined`` or ``unrouted``).
     """
     routes = job.routes()
-    tables = sorted(r[0] for r in records.select("table_name").distinct().collect()
-                    if r[0] is not None)
+    if counts is None:
+        counts = {r[0]: 1 for r in records.select("table_name").distinct().collect()}
+    tables = sorted(t for t, n in counts.items() if t is not None and n > 0)
     outcome: dict[str, str] = {}
     for table in tables:
         part = records.where(F.col("table_name") == table)
@@ -156,7 +159,7 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
                     append_rejects(bad, rejects_path, "handler", batch_id=ctx.batch_id)
                 part = part.join(marks, on=same, how="left_anti")
                 state = "partly_rejected"
-        if part.isEmpty():
+        if state != "written" and part.isEmpty():
             outcome[table] = state
             continue
         try:

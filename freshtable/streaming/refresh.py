@@ -110,21 +110,28 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            bad = F.coalesce(F.col("fired_by") == "corrupt", F.lit(False))
+            # one small job: records per table and outcome (tables are a handful)
+            tally = (batch.groupBy("table_name", bad.alias("corrupt"))
+                     .agg(F.count(F.lit(1)).alias("records")).collect())
+            readable_counts = {r["table_name"]: r["records"] for r in tally if not r["corrupt"]}
             if setup.received_path is not None:
-                (batch.groupBy("table_name").agg(F.count(F.lit(1)).alias("records"))
-                 .select(F.lit(job.name).alias("job_name"), "table_name", "records")
-                 .write.mode("overwrite")
+                received = {}
+                for r in tally:
+                    received[r["table_name"]] = received.get(r["table_name"], 0) + r["records"]
+                rows = [(job.name, t, n) for t, n in sorted(received.items())]
+                (spark.createDataFrame(rows, "job_name string, table_name string, records long")
+                 .coalesce(1).write.mode("overwrite")
                  .parquet(f"{setup.received_path}/job={job.consumer_group}/batch_id={batch_id}"))
-            corrupt = batch.where(F.col("fired_by") == "corrupt")
-            append_rejects(corrupt.select("table_name", "kpartition", "koffset", "value",
-                                          "reason"), setup.rejects(job), "parse",
-                           batch_id=batch_id)
-            readable = batch.where(F.col("fired_by").isNull() | (F.col("fired_by") != "corrupt"))
+            if any(r["corrupt"] for r in tally):
+                append_rejects(batch.where(bad).select("table_name", "kpartition", "koffset",
+                                                       "value", "reason"),
+                               setup.rejects(job), "parse", batch_id=batch_id)
             cols = RECORD_COLUMNS + (["window_start", "batch_no"] if cut_batches else [])
-            readable = readable.select(*cols)
-            if not readable.isEmpty():
+            readable = batch.where(~bad).select(*cols)
+            if any(readable_counts.values()):
                 ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id)
-                run_handlers(readable, job, ctx, setup.rejects(job))
+                run_handlers(readable, job, ctx, setup.rejects(job), counts=readable_counts)
             if fail_after_write is not None and fail_after_write(batch_id):
                 raise RuntimeError(f"stopped after writing batch {batch_id}")
         finally:
