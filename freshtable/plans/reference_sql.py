@@ -333,3 +333,10 @@ PARALLEL_JOBS_SYNC = f"""
 SELECT CASE topic WHEN '{PREFIX}.t_user' THEN 'user_income' ELSE 'order_mirror' END AS job,
        substr(topic, {len(PREFIX) + 2}) AS table_name, count(*) AS records
 FROM change_messages WHERE topic IN ('{PREFIX}.t_user', '{PREFIX}.t_order') GROUP BY ALL"""
+
+CUSTOM_BATCH_HANDLER = WITH_RECORDS + CHANGED_IDS + """
+SELECT u.id, count(o.amount) AS orders,
+       CAST(coalesce(sum(o.amount), 0) AS DECIMAL(24, 2)) AS amount
+FROM ods_user u LEFT JOIN ods_order o ON o.user_id = u.id
+WHERE u.id IN (SELECT id FROM changed)
+GROUP BY u.id"""

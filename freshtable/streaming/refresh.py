@@ -32,6 +32,25 @@ from freshtable.streaming.batching_state import cut_batches_stream
 RECORD_COLUMNS = ["table_name", "kpartition", "koffset", "arrival_ts", "id"]
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a query whose state store gets ``state_partitions`` partitions.
+
+    Spark fixes a stateful query's partition count from
+    ``spark.sql.shuffle.partitions`` at its first start and keeps it in the
+    checkpoint.  By default one partition per core the application has
+    (``defaultParallelism``), so state scales with the cluster; a restart
+    keeps the count recorded in the checkpoint whatever is passed.
+    """
+    count = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 @dataclass
 class StreamSetup:
     """Where a streaming job keeps its state and side outputs."""
@@ -87,7 +106,8 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
                   read_source: Callable[[str], DataFrame], targets: dict[str, KeyedTable],
                   setup: StreamSetup, cut_batches: bool = True,
                   trigger: dict | None = None, late_tolerance: str = "1 second",
-                  fail_after_write: Callable[[int], bool] | None = None) -> StreamingQuery:
+                  fail_after_write: Callable[[int], bool] | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Start the streaming refresh of ``job`` over raw topic ``messages``.
 
     ``cut_batches`` cuts count-or-time batches across micro-batches (with
@@ -141,12 +161,13 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
               .option("checkpointLocation", setup.checkpoint(job))
               .foreachBatch(handle))
     writer = writer.trigger(**(trigger or {"processingTime": f"{job.window_seconds} seconds"}))
-    return writer.start()
+    return _start(writer, spark, state_partitions)
 
 
 def start_batch_report(spark: SparkSession, job: JobDefinition, messages: DataFrame,
                        output_path: str, checkpoint: str, trigger: dict | None = None,
-                       late_tolerance: str = "1 second") -> StreamingQuery:
+                       late_tolerance: str = "1 second",
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Stream the count-or-time batches of ``job``'s tables into a Parquet table.
 
     One row per emitted batch: ``table_name, window_start, batch_no, n,
@@ -173,4 +194,4 @@ def start_batch_report(spark: SparkSession, job: JobDefinition, messages: DataFr
     writer = (cut.writeStream.queryName(f"{job.name}_batches")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(**(trigger or {"processingTime": f"{job.window_seconds} seconds"}))
-    return writer.start()
+    return _start(writer, spark, state_partitions)

@@ -52,6 +52,7 @@ JOBS = {
     "consumer_lag": (sync.consumer_lag, ref.CONSUMER_LAG),
     "start_position_select": (sync.start_position_select, ref.START_POSITION_SELECT),
     "parallel_jobs_sync": (streams.parallel_jobs_sync, ref.PARALLEL_JOBS_SYNC),
+    "custom_batch_handler": (sync.custom_batch_handler, ref.CUSTOM_BATCH_HANDLER),
 }
 
 
@@ -61,3 +62,9 @@ def test_job_matches_its_sql(spark, name, scale):
     job, sql = JOBS[name]
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+def test_job_definitions_from_commit_log(spark):
+    rows = sync.job_definition_validate(spark, data_dir("sf0.001")).collect()
+    assert rows and all(r["valid"] and r["problems"] is None for r in rows)
+    assert {r["job"] for r in rows} == {"user_handle.v1", "user_handle.v2", "order_handle.v1"}
