@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from freshtable.session import shared_dir, ship_package
+from freshtable.session import materialize, shared_dir, ship_package
 
 PART = "_part"
 OFFSET = "_offset"
@@ -144,7 +144,7 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str],
     sort_cols = [*keys, *order_cols]
     ranged = (df.repartitionByRange(num_partitions, *sort_cols) if num_partitions
               else df.repartitionByRange(*sort_cols))
-    ordered = ranged.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    ordered = materialize(ranged.sortWithinPartitions(*sort_cols))
     ordered = ordered.withColumn(PART, F.spark_partition_id())
 
     key_fields = [ordered.schema[k] for k in keys]

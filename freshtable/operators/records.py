@@ -69,7 +69,11 @@ def extract_keys(messages: DataFrame, value_col: str = "value",
         cols.append(F.when(ok, variant_text(F.col("_msg")[name])).alias(name))
     cols += [F.col("_reason").isNotNull().alias("corrupt"), F.col("_reason").alias("reason")]
     keep = [c for c in messages.columns if c not in {"id", "corrupt", "reason", *fields}]
-    return out.select(*keep, *cols)
+    # The parsed columns come out of a one-row generator.  A filter on them
+    # (corrupt, id) cannot be pushed below a generator, so the JSON is parsed
+    # once per message; a filter pushed into the projection would instead
+    # repeat from_json for every reference in its condition.
+    return out.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def change_records(messages: DataFrame, prefix: str,
@@ -104,8 +108,11 @@ def apply_field_mapping(messages: DataFrame, table: str,
     message position; discarded messages are dropped.
     """
     mapped = messages.withColumn("_record", mapping(table, F.col("value")))
-    mapped = mapped.where(F.col("_record").isNotNull())
-    return mapped.select(F.lit(table).alias("table_name"), *POSITION, "_record.*")
+    # a generator drops discarded messages, so the mapping runs once per message
+    # (a filter on it would be pushed down and run the mapping again)
+    kept = mapped.select(*POSITION, F.explode(
+        F.when(F.col("_record").isNotNull(), F.array(F.col("_record")))).alias("_record"))
+    return kept.select(F.lit(table).alias("table_name"), *POSITION, "_record.*")
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:

@@ -28,7 +28,7 @@ from freshtable.plans.handlers import (ORDER_FIELDS, ORDER_MIRROR, STRICT_ORDER_
                                        USER_FIELDS, USER_INCOME, USER_KEY,
                                        HandlerContext, fresh_user_rows, run_handlers)
 from freshtable.schemas import SOURCE_ORDER, SOURCE_USER
-from freshtable.session import new_run_dir, table_path
+from freshtable.session import materialize, new_run_dir, table_path
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects, read_rejects
 from freshtable.sources import offsets as progress
@@ -78,7 +78,7 @@ def parse_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
     narrow = records.select(
         "table_name", "kpartition", "koffset", "arrival_ts", "id", "corrupt", "reason",
         F.when(F.col("corrupt"), F.col("value")).alias("value"))
-    parsed = narrow.checkpoint(eager=True)
+    parsed = materialize(narrow)
     append_rejects(parsed.where(F.col("corrupt")).select(*REJECT_COLUMNS), rejects_path, "parse")
     return parsed
 
@@ -100,8 +100,8 @@ def compact_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
         F.when(bad, F.col("koffset")).alias("koffset"),
         F.when(bad, F.col("value")).alias("value"),
         F.when(bad, F.col("reason")).alias("reason"))
-        .agg(F.count(F.lit(1)).alias("records"))
-        .checkpoint(eager=True))
+        .agg(F.count(F.lit(1)).alias("records")))
+    compact = materialize(compact)
     rejects = (compact.where(bad)
                .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("records").cast("int"))))
                .select(*REJECT_COLUMNS))

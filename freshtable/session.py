@@ -12,7 +12,8 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for.  AQE re-plans joins and coalesces
 # shuffle partitions from runtime sizes; skew-join splitting handles hot join
@@ -96,6 +97,21 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder and cut its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once instead of once for the job and again for the checkpoint files.  The
+    result survives lost executors and keeps its partitions and their order.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared folder."""
     base = shared_dir(spark)

@@ -65,7 +65,7 @@ def _landed_records(spark, folder, batches):
 
 def test_restart_reruns_the_unfinished_batch(spark, run_dir):
     from freshtable.plans.definitions import Handler
-    from freshtable.plans.handlers import HandlerContext
+
     from freshtable.streaming.refresh import StreamSetup, start_refresh
 
     seen = []
