@@ -340,3 +340,10 @@ SELECT u.id, count(o.amount) AS orders,
 FROM ods_user u LEFT JOIN ods_order o ON o.user_id = u.id
 WHERE u.id IN (SELECT id FROM changed)
 GROUP BY u.id"""
+
+MISSED_SOURCE_UPDATES = WITH_RECORDS + CHANGED_IDS.replace(
+    "SELECT id FROM records", "SELECT id, arrival_ts FROM records") + """,
+last AS (SELECT id, max(arrival_ts) AS last_arrival FROM changed GROUP BY id)
+SELECT u.id, u.updated_at, l.last_arrival
+FROM ods_user u LEFT JOIN last l USING (id)
+WHERE l.last_arrival IS NULL OR u.updated_at > l.last_arrival"""

@@ -385,6 +385,25 @@ def source_target_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select(*USER_KEY, "source_address", "target_address", status.alias("status"))
 
 
+def missed_source_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source users changed after their last change message, or never announced.
+
+    The refresh only re-reads users whose id arrives on ``t_user``; a source
+    row whose ``updated_at`` is later than the last arrival of its id (or
+    that no readable message ever named) was updated without a change the
+    sync could see, so its target row may be stale.  ``last_arrival`` is NULL
+    for users never announced.
+    """
+    records = rec.drop_null_records(handled_records(spark, tables_dir, [USER_TABLE]))
+    last = (records.where(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.max("arrival_ts").alias("last_arrival")))
+    users = read_table(spark, tables_dir, "ods_user").select("id", "updated_at")
+    joined = users.join(last, on="id", how="left")
+    return joined.where(F.col("last_arrival").isNull()
+                        | (F.col("updated_at") > F.col("last_arrival"))).select(
+        "id", "updated_at", "last_arrival")
+
+
 def stale_target_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target rows no current source row backs (deleted users, old phones)."""
     users = read_table(spark, tables_dir, "ods_user").where(all_present(USER_KEY)).select(*USER_KEY)

@@ -47,6 +47,7 @@ JOBS = {
     "reject_reprocess": (sync.reject_reprocess, ref.REJECT_REPROCESS),
     "source_target_reconcile": (sync.source_target_reconcile, ref.SOURCE_TARGET_RECONCILE),
     "stale_target_rows": (sync.stale_target_rows, ref.STALE_TARGET_ROWS),
+    "missed_source_updates": (sync.missed_source_updates, ref.MISSED_SOURCE_UPDATES),
     "target_key_clashes": (sync.target_key_clashes, ref.TARGET_KEY_CLASHES),
     "committed_offsets_current": (sync.committed_offsets_current, ref.COMMITTED_OFFSETS_CURRENT),
     "consumer_lag": (sync.consumer_lag, ref.CONSUMER_LAG),
