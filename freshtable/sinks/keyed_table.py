@@ -78,16 +78,29 @@ class KeyedTable:
             return unknown
         return max(1, min(self.max_buckets, -(-size // self.bucket_bytes)))
 
-    def bucket_of(self) -> Column:
-        """Bucket number of a row from its key (NULL parts hash as absent)."""
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def bucket_of(self, columns: Sequence[str]) -> Column:
+        """Bucket number of a row.
+
+        A row with a full key goes to the bucket of its key, where any later
+        row with that key will look for it.  A row with a NULL key part never
+        matches anything, so it is placed by a hash of its whole content:
+        such rows spread over all buckets instead of piling into the bucket
+        of their non-NULL parts.
+        """
+        full = F.lit(True)
+        for k in self.keys:
+            full = full & F.col(k).isNotNull()
+        content = [F.col(c) for c in columns if c not in (BUCKET, "_version")]
+        digest = F.when(full, F.xxhash64(*[F.col(k) for k in self.keys])) \
+            .otherwise(F.xxhash64(F.lit("loose"), *content))
+        return F.pmod(digest, F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
         hpath, fs = self._fs(self.path + "/_SUCCESS")
         return fs.exists(hpath)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows.withColumn(BUCKET, self.bucket_of())
+        (rows.withColumn(BUCKET, self.bucket_of(rows.columns))
          .hint("rebalance", BUCKET)
          .write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
@@ -102,8 +115,8 @@ class KeyedTable:
         """
         self.buckets = self.size_buckets(expected_rows if expected_rows is not None else rows) \
             if self._given is None else self._given
-        self.schema = rows.withColumn(BUCKET, self.bucket_of()).schema
-        (rows.withColumn(BUCKET, self.bucket_of())
+        self.schema = rows.withColumn(BUCKET, self.bucket_of(rows.columns)).schema
+        (rows.withColumn(BUCKET, self.bucket_of(rows.columns))
          .hint("rebalance", BUCKET)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "static")
@@ -132,7 +145,7 @@ class KeyedTable:
         Only partitions present in the output are replaced, so an empty
         ``fresh`` leaves the table as it was.
         """
-        touched = F.broadcast(fresh.select(self.bucket_of().alias(BUCKET)).distinct())
+        touched = F.broadcast(fresh.select(self.bucket_of(fresh.columns).alias(BUCKET)).distinct())
         old = (self._scan()
                .join(touched, on=BUCKET, how="left_semi").drop(BUCKET))
         merged = merge(old, fresh)
@@ -150,7 +163,8 @@ class KeyedTable:
         from freshtable.operators.upsert import keep_latest
 
         # the fresh rows feed both the bucket pruning and the merge: compute once
-        tagged = fresh.withColumn(BUCKET, self.bucket_of()).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = fresh.withColumn(BUCKET, self.bucket_of(fresh.columns)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             touched = F.broadcast(tagged.select(BUCKET).distinct())
             old = self._scan().join(touched, on=BUCKET, how="left_semi")
