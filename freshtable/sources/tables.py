@@ -46,7 +46,7 @@ def key_range_scan(spark: SparkSession, path: str, key: str, num_ranges: int,
     edges = [None, *cuts, None]
     parts = []
     for start, end in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
+        cond = col.isNotNull()
         if start is not None:
             cond = cond & (col >= F.lit(start))
         if end is not None:

@@ -83,3 +83,10 @@ def test_definitions_are_checked_before_start():
     assert good.routes()["a"].name == "x"
     with pytest.raises(JobDefinitionError):
         validate_all([good, good])
+
+
+def test_refused_batch_stops_under_fail_policy(spark):
+    job = JobDefinition(name="j", topic_prefix="p", on_error="fail", handlers=(
+        Handler("b", ("b",), lambda batch, ctx: None, check=refuse_batches_with_null_ids),))
+    with pytest.raises(RuntimeError):
+        run_handlers(_records(spark), job, HandlerContext(spark, lambda n: None, {}))
