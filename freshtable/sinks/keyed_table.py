@@ -166,8 +166,11 @@ class KeyedTable:
         tagged = fresh.withColumn(BUCKET, self.bucket_of(fresh.columns)).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = F.broadcast(tagged.select(BUCKET).distinct())
-            old = self._scan().join(touched, on=BUCKET, how="left_semi")
+            if self.buckets == 1:
+                old = self._scan()  # a one-bucket table is rewritten whole
+            else:
+                touched = F.broadcast(tagged.select(BUCKET).distinct())
+                old = self._scan().join(touched, on=BUCKET, how="left_semi")
             cols = [c for c in old.columns]
             both = (old.select(*cols, F.lit(False).alias("_fresh"))
                     .unionByName(tagged.select(*cols, F.lit(True).alias("_fresh"))))
