@@ -138,3 +138,32 @@ def test_new_version_in_latest_mode_skips_landed_records(spark, run_dir, small_d
     target = {(r["name"], r["phone"]) for r in
               spark.read.parquet(f"{small_dir}/ads_user_income.parquet").collect()}
     assert len(first) >= len(target)
+
+
+def test_a_failing_job_leaves_the_other_running(spark, run_dir):
+    from freshtable.plans.definitions import Handler
+    from freshtable.streaming.refresh import StreamSetup, start_refresh
+
+    def broken(batch, ctx):
+        raise ValueError("boom")  # a made-up failure for the test
+
+    land = f"{run_dir}/landing"
+    _land(spark, land, [[("t_user", 1, 1, '{"id":1}'), ("t_order", 2, 1, '{"id":2}')],
+                        [("t_user", 3, 2, '{"id":3}'), ("t_order", 4, 2, '{"id":4}')]])
+    seen = []
+    failing = JobDefinition(name="users", topic_prefix=PREFIX, on_error="fail",
+                            handlers=(Handler("users", ("t_user",), broken),))
+    working = JobDefinition(name="orders", topic_prefix=PREFIX, handlers=(
+        Handler("orders", ("t_order",), lambda batch, ctx: seen.append(batch.count())),))
+    setup = StreamSetup(f"{run_dir}/cp", f"{run_dir}/rejects", f"{run_dir}/received")
+    queries = [start_refresh(spark, job, read_change_files(spark, land, 1), lambda n: None, {},
+                             setup, cut_batches=False, trigger={"availableNow": True})
+               for job in (failing, working)]
+    failed = []
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as error:
+            failed.append(error)
+    assert len(failed) == 1
+    assert sum(seen) == 2
