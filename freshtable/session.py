@@ -85,16 +85,15 @@ def shared_dir(spark: SparkSession) -> str:
     process on one machine, a fresh temporary folder is used when unset.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")
         folder = tempfile.mkdtemp(prefix="freshtable-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir() or folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
