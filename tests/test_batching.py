@@ -57,3 +57,22 @@ def test_window_lists_keep_order_repeats_and_nulls(spark):
     lists = window_id_lists(assign_batches(frame, seconds=10, max_count=2), chunk=2)
     got = sorted((r["n"], r["ids"]) for r in lists.collect())
     assert got == [(1, [7]), (3, [5, None, 5])]
+
+
+def test_windows_hours_and_days_ignore_the_session_time_zone(spark):
+    from freshtable.operators.batching import day_of, hour_of, window_start
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.range(1).select(
+                F.timestamp_micros(F.lit(1_770_000_012_345_678)).alias("ts")).select(
+                F.unix_micros(window_start(F.col("ts"), 10)).alias("w"),
+                F.unix_micros(hour_of(F.col("ts"))).alias("h"),
+                F.unix_date(day_of(F.col("ts"))).alias("d")).first()
+            results.append(tuple(row))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0] == (1_770_000_010_000_000, 1_769_997_600_000_000, 20486)
