@@ -70,3 +70,20 @@ def test_extra_fields(spark):
     assert out[0]["r"].asDict() == {"id": 5, "user_id": 7, "op": "u"}
     assert out[1]["r"].asDict() == {"id": 5, "user_id": None, "op": None}
     assert out[2]["r"] is None
+
+
+def test_random_keys_in_every_spelling(spark):
+    import random
+    rng = random.Random(11)
+    keys = [rng.randint(-(2 ** 63), 2 ** 63 - 1) for _ in range(300)] + [2 ** 63 - 1, -(2 ** 63), 0]
+    rows = []
+    for k in keys:
+        for form in ('{"id":%d}' % k, '{"id":%d.0}' % k, '{"id":"%d"}' % k,
+                     '{"id":"%s"}' % f"{k:,}", "{'id':%d}" % k):
+            rows.append((k, form))
+    df = spark.createDataFrame(rows, "want long, value string")
+    bad = extract_keys(df).where("id IS NULL OR id <> want OR corrupt").collect()
+    assert bad == []
+    over = spark.createDataFrame([('{"id":%d}' % (2 ** 63),), ('{"id":"%d"}' % (-(2 ** 63) - 1),)],
+                                 "value string")
+    assert [r["reason"] for r in extract_keys(over).collect()] == ["bad_id", "bad_id"]
