@@ -299,14 +299,13 @@ def handler_failure_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
         "kpartition", "koffset", "id", "error")
 
 
-def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay rejected order batches through the fixed handler and mark them done.
+def replay_rejects(spark: SparkSession, tables_dir: str, run_dir: str,
+                   targets: dict[str, KeyedTable], rejects_path: str) -> int:
+    """Replay rejected order records through the fixed handler; mark them done.
 
-    The fixed handler ignores NULL ids.  Replayed records are recorded in a
-    ``replayed`` table, and rejects already replayed are skipped, so running
-    the replay twice changes nothing.
+    Rejects already marked done are skipped, so a second replay does
+    nothing.  Returns how many records were replayed.
     """
-    run_dir, targets, rejects_path = _failing_batches_run(spark, tables_dir)
     replayed_path = f"{run_dir}/replayed"
     position = ["table_name", "kpartition", "koffset"]
     pending = read_rejects(spark, rejects_path, "handler").where(
@@ -314,6 +313,10 @@ def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     pending = pending.select(*position, "arrival_ts", "id", "window_start",
                              F.col("batch_no").cast("int").alias("batch_no")).distinct()
     pending = pending.join(_replayed(spark, replayed_path), on=position, how="left_anti")
+    pending = materialize(pending)
+    count = pending.count()
+    if count == 0:
+        return 0
     ctx = HandlerContext(spark, source_reader(spark, tables_dir), targets)
     job = JobDefinition(name="order_replay", topic_prefix=PREFIX,
                         handlers=(ORDER_MIRROR,)).validate()
@@ -321,6 +324,17 @@ def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     if outcome.get(ORDER_TABLE) == "written":
         (pending.select(*position, F.current_timestamp().alias("replayed_at"))
          .write.mode("append").parquet(replayed_path))
+    return count
+
+
+def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay rejected order batches through the fixed handler and mark them done.
+
+    The fixed handler ignores NULL ids.  The result is the order mirror
+    after the replay: every order changed in a readable message.
+    """
+    run_dir, targets, rejects_path = _failing_batches_run(spark, tables_dir)
+    replay_rejects(spark, tables_dir, run_dir, targets, rejects_path)
     return _order_rows(targets["order_mirror"])
 
 

@@ -91,3 +91,13 @@ def test_outcomes_count_fresh_rows_once(spark):
     out = {r["outcome"]: (r["rows"], r["changed_address"])
            for r in upsert_outcomes(target, fresh, ["name", "phone"], "address").collect()}
     assert out == {"inserted": (1, None), "updated": (2, 1), "untouched": (1, None)}
+
+
+def test_replaying_rejects_twice_changes_nothing(spark, small_dir):
+    from freshtable.plans import sync_jobs as sync
+    run_dir, targets, rejects = sync._failing_batches_run(spark, small_dir)
+    first = sync.replay_rejects(spark, small_dir, run_dir, targets, rejects)
+    mirror = sorted(map(tuple, targets["order_mirror"].read().select("id").collect()))
+    second = sync.replay_rejects(spark, small_dir, run_dir, targets, rejects)
+    assert first > 0 and second == 0
+    assert sorted(map(tuple, targets["order_mirror"].read().select("id").collect())) == mirror
