@@ -122,7 +122,8 @@ def near_copy_groups(docs: DataFrame, *, max_bits: int = MAX_BITS) -> DataFrame:
     named = (classes.join(groups, classes["fp"] == groups["node"], "left")
              .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(named.join(least, "root").select("fp", "component_id"), "fp")
+    of_print = stored(named.join(least, "root").select("fp", "component_id"), "fingerprint-groups")
+    return prints.join(of_print, "fp")
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:

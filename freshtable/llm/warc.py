@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshtable.llm.storage import stored
 from freshtable.session import new_run_dir, ship_package, table_path
 
 MIN_REVISIT_BYTES = 100
@@ -45,9 +46,9 @@ def warc_records(pages: DataFrame) -> DataFrame:
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", body.alias("body"), F.sha2(body, 256).alias("digest"))
-    first = (pages.where(F.octet_length("body") >= MIN_REVISIT_BYTES).groupBy("digest")
+    first = stored(pages.where(F.octet_length("body") >= MIN_REVISIT_BYTES).groupBy("digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-             .where("copies > 1").select("digest", "first"))
+             .where("copies > 1").select("digest", "first"), "first-payloads")
     pages = pages.join(first, "digest", "left")
     again = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
