@@ -110,18 +110,19 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, min_docs
     gone = (repeated_lines(docs, min_chars=min_chars, min_docs=min_docs, batches=batches)
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
             .agg(F.collect_set("pos").alias("_gone")))
-    own = [F.col(f"d.`{name}`") for name in docs.columns]
-    both = docs.alias("d").join(
-        gone, (F.col("d.doc_id") == F.col("_id")) & (F.xxhash64("d.text") == F.col("_hash")), "left")
+    # The row travels as one column, so its names clash with none made here.
+    both = (docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
+                        F.xxhash64("text").alias("_hash"))
+            .join(gone, ["_id", "_hash"], "left"))
     # The generator keeps the split from being repeated for every line.
-    split = both.select(*own, "_gone", F.explode(F.array(
-        F.split(F.coalesce("d.text", F.lit("")), "\n"))).alias("_lines"))
+    split = both.select("_row", "_gone", F.explode(F.array(
+        F.split(F.coalesce("_row.text", F.lit("")), "\n"))).alias("_lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     kept = F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n")
     names = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
     return split.select(
-        *(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
-          if name == "text" else F.col(f"`{name}`") for name in names),
+        *(F.when(F.col("_gone").isNull(), F.col("_row.text")).otherwise(kept).alias("text")
+          if name == "text" else F.col(f"_row.`{name}`") for name in names),
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
 

@@ -249,12 +249,13 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
 
         return by_slices(texts, part)
 
-    others = [F.col(f"d.`{name}`") for name in docs.columns if name not in ("text", "n_words", "n_removed")]
-    joined = docs.alias("d").join(
-        spans, (F.col("d.doc_id") == F.col("_id")) & (F.xxhash64("d.text") == F.col("_hash")), "left")
-    return (joined.select(*others, cut("d.text", "_spans").alias("_left"))
-            .select(*(F.col(f"`{name}`") for name in docs.columns
-                      if name not in ("text", "n_words", "n_removed")), "_left.*"))
+    # The row travels as one column, so its names clash with none made here.
+    joined = (docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
+                          F.xxhash64("text").alias("_hash"))
+              .join(spans, ["_id", "_hash"], "left"))
+    others = [F.col(f"_row.`{name}`") for name in docs.columns
+              if name not in ("text", "n_words", "n_removed")]
+    return joined.select("_row", cut("_row.text", "_spans").alias("_left")).select(*others, "_left.*")
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ MAX_LABELLED = 200_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 
@@ -44,7 +45,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
     A null text has no words.  ``n_repeat_words`` counts the words in 3-word
     windows that the text holds more than once.
     """
-    own = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    own = [F.col(f"`{name}`") for name in docs.columns if name not in ("text", *FIGURES)]
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, SPACES), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))

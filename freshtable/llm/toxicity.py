@@ -26,7 +26,7 @@ PREFIX_BYTES = (4, 5, 6)
 FOLDS = 3
 MAX_TRAINING_DOCS = 5_000
 MIN_FEATURE_DOCS = 3
-MAX_FEATURE_SHARE = 0.1
+MAX_FEATURE_SHARE = 0.5
 DOCS_PER_L1 = 600
 TOXIC_FROM = 0.2
 
