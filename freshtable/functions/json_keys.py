@@ -68,9 +68,19 @@ def _truncate_text(text: Column) -> Column:
     return F.concat(sign, digits).try_cast("bigint")
 
 
-def variant_long(field: Column) -> Column:
+def exact_number(value: Column, name: str) -> Column:
+    """The field ``name`` of a message as a decimal, from the digits in its text."""
+    parsed = F.from_json(value, f"`{name}` DECIMAL(38,18)", JSON_OPTIONS)
+    return parsed[name]
+
+
+def variant_long(field: Column, exact: Column) -> Column:
     """Read one VARIANT field as a key.
 
+    A number with an exponent or a long fraction reaches the variant as a
+    double, which keeps about 16 digits; its key comes from ``exact``, which
+    only such fields evaluate.
+
     Returns ``struct(value BIGINT, ok BOOLEAN)``: ``ok`` is false when the
     field is present but cannot be read as a key.
     """
@@ -85,7 +95,7 @@ def variant_long(field: Column) -> Column:
         .when((kind == "STRING") & digits_form, _truncate_text(text))
         .when(kind.startswith("DECIMAL") & digits_form, _truncate_text(text))
         .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"),
-              F.try_variant_get(field, "$", "double").try_cast("bigint"))
+              _truncate_text(exact.cast("string")))
         .otherwise(F.lit(None).cast("bigint"))
     )
     return F.struct(value.alias("value"), (null_like | value.isNotNull()).alias("ok"))
@@ -100,9 +110,9 @@ def variant_text(field: Column) -> Column:
 def corrupt_reason(value: Column, parsed: Column, key_ok: Column) -> Column:
     """Why a message is unreadable, or NULL when it is readable.
 
-    ``''`` for a NULL or empty value (a tombstone), ``not_object`` when the
+    ``empty`` for a NULL or empty value (a tombstone), ``not_object`` when the
     text is not a readable JSON object, ``bad_id`` when the key is unreadable.
     """
-    return (F.when(value.isNull() | (value == ""), F.lit(""))
+    return (F.when(value.isNull() | (value == ""), F.lit("empty"))
             .when(~is_object(parsed), F.lit("not_object"))
             .when(~key_ok, F.lit("bad_id")))

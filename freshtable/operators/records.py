@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshtable.functions.json_keys import (corrupt_reason, is_object,
+from freshtable.functions.json_keys import (corrupt_reason, exact_number, is_object,
                                             parse_message, variant_long,
                                             variant_text)
 from freshtable.functions.topics import table_of, topics_for, under_prefix
@@ -50,7 +50,7 @@ def extract_keys(messages: DataFrame, value_col: str = "value",
     """Add ``id``, ``corrupt`` and ``reason`` (plus optional extra fields).
 
     ``corrupt`` is true when the value is NULL or empty, is not a readable
-    JSON object, or has an unreadable key; ``reason`` says which ('' /
+    JSON object, or has an unreadable key; ``reason`` says which (``empty`` /
     ``not_object`` / ``bad_id``) and is NULL for readable messages.  Extra
     long fields follow the key rule but an unreadable one only gives NULL;
     extra text fields give the field's text when it is a JSON string.
@@ -58,13 +58,15 @@ def extract_keys(messages: DataFrame, value_col: str = "value",
     fields = [key_field, *extra_long_fields, *extra_text_fields]
     parsed = parse_message(F.col(value_col), fields)
     out = messages.withColumn("_msg", parsed)
-    out = out.withColumn("_key", variant_long(F.col("_msg")[key_field]))
+    out = out.withColumn("_key", variant_long(
+        F.col("_msg")[key_field], exact_number(F.col(value_col), key_field)))
     ok = is_object(F.col("_msg")) & F.col("_key.ok")
     out = out.withColumn("_reason", corrupt_reason(F.col(value_col), F.col("_msg"),
                                                    F.col("_key.ok")))
     cols = [F.when(ok, F.col("_key.value")).alias("id")]
     for name in extra_long_fields:
-        cols.append(F.when(ok, variant_long(F.col("_msg")[name])["value"]).alias(name))
+        number = variant_long(F.col("_msg")[name], exact_number(F.col(value_col), name))
+        cols.append(F.when(ok, number["value"]).alias(name))
     for name in extra_text_fields:
         cols.append(F.when(ok, variant_text(F.col("_msg")[name])).alias(name))
     cols += [F.col("_reason").isNotNull().alias("corrupt"), F.col("_reason").alias("reason")]

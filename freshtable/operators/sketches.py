@@ -1,98 +1,31 @@
-"""Bounded-memory summaries of the change stream: heavy hitters and friends.
-
-Heavy hitters use the Misra-Gries summary, which is mergeable: each task
-keeps at most ``capacity`` counters per group while it reads its partition
-(folding one Arrow batch at a time), and summing the task summaries per key
-keeps the guarantee ``true - n/(capacity+1) <= estimate <= true``.  Only the
-summaries (at most ``capacity`` rows per group per task) are shuffled.
-"""
+"""Bounded-memory summaries of the change stream: heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from freshtable.session import ship_package
-
-_SUMMARY_SCHEMA = StructType([
-    StructField("grp", StringType()),
-    StructField("key", LongType()),
-    StructField("est", LongType()),
-    StructField("total", LongType()),
-])
-
-
-def _fold(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.Series:
-    """Merge exact batch counts into a Misra-Gries summary of ``capacity`` counters."""
-    merged = summary.add(counts, fill_value=0).astype("int64")
-    if len(merged) > capacity:
-        cut = merged.nlargest(capacity + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def _summarize(group_col: str, key_col: str, capacity: int):
-    schema = pa.schema([("grp", pa.string()), ("key", pa.int64()),
-                        ("est", pa.int64()), ("total", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries: dict[str | None, pd.Series] = {}
-        totals: dict[str | None, int] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            groups = batch.column(batch.schema.get_field_index(group_col))
-            keys = batch.column(batch.schema.get_field_index(key_col))
-            for grp in pc.unique(groups).to_pylist():
-                mask = pc.is_null(groups) if grp is None else pc.equal(groups, grp)
-                in_group = pc.filter(keys, mask)
-                totals[grp] = totals.get(grp, 0) + len(in_group)
-                counted = pc.value_counts(pc.drop_null(in_group))
-                counts = pd.Series(counted.field("counts").to_numpy().astype("int64"),
-                                   index=counted.field("values").to_numpy().astype("int64"))
-                current = summaries.get(grp, pd.Series(dtype="int64"))
-                summaries[grp] = _fold(current, counts, capacity)
-        for grp, total in totals.items():
-            s = summaries.get(grp, pd.Series(dtype="int64"))
-            n = len(s)
-            yield pa.RecordBatch.from_pydict({
-                "grp": [grp] * (n + 1),
-                "key": [int(k) for k in s.index] + [None],
-                "est": [int(v) for v in s.to_numpy()] + [0],
-                "total": [0] * n + [total]}, schema=schema)
 
-    return run
+# Counters per unit of capacity that keep the sketch's error under
+# 0.5 / (capacity + 1) of a group's records.
+COUNTERS = 8
 
 
 def heavy_hitters(records: DataFrame, group_col: str, key_col: str,
                   min_share: float, capacity: int = 4000) -> DataFrame:
     """Keys holding at least ``min_share`` of their group's records, approximately.
 
-    Every key whose true share is at least ``min_share`` is reported; a key
-    is reported only if its true share is at least
-    ``min_share - 1/(capacity+1)``.  ``share`` is within
-    ``0.5/(capacity+1)`` of the true share.  NULL keys are not candidates but
-    count in the group total.  Returns ``group_col, key_col, share``.
+    Uses Spark's frequent-items sketch, which each task fills over its own rows
+    before the shuffle.  Every key whose true share is at least ``min_share`` is
+    reported, and ``share`` is at most ``0.5/(capacity+1)`` above the true one.
+    NULL keys are not candidates but count in the group total.  Returns
+    ``group_col, key_col, share``.
     """
-    ship_package(records.sparkSession)
-    slack = 1.0 / (capacity + 1)
-    parts = records.select(F.col(group_col).cast("string").alias(group_col),
-                           F.col(key_col).cast("long").alias(key_col))
-    summaries = parts.mapInArrow(_summarize(group_col, key_col, capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("grp", "key").agg(F.sum("est").alias("est"),
-                                                 F.sum("total").alias("total"))
-    totals = merged.where(F.col("key").isNull()).select("grp", F.col("total").alias("n"))
-    keyed = merged.where(F.col("key").isNotNull()).select("grp", "key", "est")
-    # one row per group: a handful of rows, broadcast by size
-    joined = keyed.join(F.broadcast(totals), on="grp")
-    share = F.col("est") / F.col("n")
-    return (joined.where(share >= F.lit(min_share - slack))
-            .select(F.col("grp").alias(group_col), F.col("key").alias(key_col),
-                    (share + F.lit(slack / 2)).alias("share")))
+    most = int(2 / min_share) + 1
+    key = F.col(key_col).cast("long")
+    top = F.expr(f"approx_top_k(_key, {most}, {max(most, COUNTERS * capacity)})")
+    summary = (records.select(F.col(group_col), key.alias("_key")).groupBy(group_col)
+               .agg(top.alias("_top"), F.count(F.lit(1)).alias("_total")))
+    return (summary.select(group_col, "_total", F.explode("_top").alias("_one"))
+            .select(group_col, F.col("_one.item").alias(key_col),
+                    (F.col("_one.count") / F.col("_total")).alias("share"))
+            .where(F.col(key_col).isNotNull() & (F.col("share") >= min_share)))

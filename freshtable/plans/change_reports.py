@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshtable.functions.json_keys import parse_message, variant_long, variant_text
+from freshtable.functions.json_keys import exact_number, parse_message, variant_long, variant_text
 from freshtable.operators import records as rec
 from freshtable.operators.batching import (arrival_windows, assign_batches,
                                            batch_id_lists, batch_summary, day_of,
@@ -59,11 +59,11 @@ def order_change_mapping(table: str, value: Column) -> Column:
     string.
     """
     msg = parse_message(value, ["id", "user_id", "op"])
-    key = variant_long(msg["id"])
+    key = variant_long(msg["id"], exact_number(value, "id"))
     readable = (value.isNotNull() & (value != "") & msg.isNotNull()
                 & msg["_corrupt_record"].isNull() & key["ok"])
     record = F.struct(key["value"].alias("id"),
-                      variant_long(msg["user_id"])["value"].alias("user_id"),
+                      variant_long(msg["user_id"], exact_number(value, "user_id"))["value"].alias("user_id"),
                       variant_text(msg["op"]).alias("op"))
     return F.when(readable, record)
 

@@ -156,7 +156,8 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
                 if job.on_error == "fail":
                     raise RuntimeError(f"{handler.name} refused a batch of {table}")
                 if rejects_path is not None:
-                    append_rejects(bad, rejects_path, "handler", batch_id=ctx.batch_id)
+                    append_rejects(bad, rejects_path, "handler", batch_id=ctx.batch_id,
+                                   cause=f"{table}-refused")
                 part = part.join(marks, on=same, how="left_anti")
                 state = "partly_rejected"
         if state != "written" and part.isEmpty():
@@ -170,8 +171,8 @@ def run_handlers(records: DataFrame, job: JobDefinition, ctx: HandlerContext,
             state = "quarantined"
             if rejects_path is not None:
                 reason = f"{handler.name}: {type(error).__name__}: {error}"
-                append_rejects(part.withColumn("error", F.lit(reason[:2000])),
-                               rejects_path, "handler", batch_id=ctx.batch_id)
+                append_rejects(part.withColumn("error", F.lit(reason)), rejects_path, "handler",
+                               batch_id=ctx.batch_id, cause=f"{table}-failed")
             ctx.extra.setdefault("errors", []).append(traceback.format_exc())
         outcome[table] = state
     return outcome

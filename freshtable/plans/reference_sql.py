@@ -58,7 +58,7 @@ fields AS (
 parsed AS (
   SELECT topic, kpartition, koffset, msg_key, value, created_ts, arrival_ts,
     CASE WHEN is_obj AND NOT id_null_like THEN id_val END AS id,
-    CASE WHEN value IS NULL OR value = '' THEN ''
+    CASE WHEN value IS NULL OR value = '' THEN 'empty'
          WHEN NOT is_obj THEN 'not_object'
          WHEN NOT id_null_like AND id_val IS NULL THEN 'bad_id' END AS reason,
     CASE WHEN is_obj AND NOT user_id_null_like THEN user_id_val END AS user_id,

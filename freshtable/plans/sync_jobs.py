@@ -109,7 +109,7 @@ def compact_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
     return compact
 
 
-def user_job(handlers=(USER_INCOME,), on_error: str = "quarantine") -> JobDefinition:
+def user_job(handlers=(USER_INCOME,), on_error: str = "fail") -> JobDefinition:
     return JobDefinition(name="user_handle", topic_prefix=PREFIX, handlers=tuple(handlers),
                          on_error=on_error,
                          source=Database("mysql"), sink=Database("postgresql")).validate()
@@ -242,7 +242,7 @@ def order_mirror_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "order_mirror_sync")
     mirror = order_mirror_target(spark, run_dir, read_table(spark, tables_dir, "ods_order"))
     job = JobDefinition(name="order_handle", topic_prefix=PREFIX,
-                        handlers=(ORDER_MIRROR,)).validate()
+                        handlers=(ORDER_MIRROR,), on_error="fail").validate()
     records = handled_records(spark, tables_dir, [ORDER_TABLE])
     refresh(spark, tables_dir, job, records, run_dir, {"order_mirror": mirror})
     return _order_rows(mirror)

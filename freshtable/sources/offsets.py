@@ -8,6 +8,7 @@ may move it backwards and count like any commit.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,30 +50,32 @@ def select_start(messages: DataFrame, mode: str, offsets: DataFrame | None = Non
     if mode == "resume":
         if offsets is None:
             raise ValueError("mode resume needs committed offsets")
-        # one row per topic partition of one group: small, but joined by
-        # shuffle unless AQE finds it under the broadcast threshold
+        # One row per topic partition, of which a cluster has thousands at
+        # most, so the messages are never shuffled.
         starts = offsets.select("topic", "kpartition", F.col("committed_offset").alias("_from"))
-        return (messages.join(starts, on=["topic", "kpartition"], how="inner")
+        return (messages.join(F.broadcast(starts), on=["topic", "kpartition"], how="inner")
                 .where(F.col("koffset") >= F.col("_from")).drop("_from"))
     if existing_end is None:
         raise ValueError("mode latest needs the offsets present at start")
     ends = existing_end.select("topic", "kpartition", F.col("end_offset").alias("_end"))
-    return (messages.join(ends, on=["topic", "kpartition"], how="left")
+    return (messages.join(F.broadcast(ends), on=["topic", "kpartition"], how="left")
             .where(F.col("_end").isNull() | (F.col("koffset") > F.col("_end")))
             .drop("_end"))
 
 
-def kafka_starting_offsets(offsets: DataFrame, topics: list[str]) -> str:
+def kafka_starting_offsets(offsets: DataFrame, partitions: Mapping[str, int]) -> str:
     """Kafka's ``startingOffsets`` JSON for resuming at committed offsets.
 
     ``offsets`` holds one group's ``topic, kpartition, committed_offset``:
     one row per topic partition, a small bounded set, so it is fetched.
-    Partitions without a commit start at the earliest offset (-2).
+    ``partitions`` is how many each topic has.  Spark wants every one of them
+    listed; those without a commit start at the earliest offset (-2).
     """
-    chosen: dict[str, dict[str, int]] = {t: {} for t in topics}
-    for row in offsets.where(F.col("topic").isin(topics)).collect():
+    chosen = {topic: {str(part): -2 for part in range(count)}
+              for topic, count in partitions.items()}
+    for row in offsets.where(F.col("topic").isin(list(partitions))).collect():
         chosen[row["topic"]][str(row["kpartition"])] = int(row["committed_offset"])
-    return json.dumps({t: (parts or {"0": -2}) for t, parts in chosen.items()})
+    return json.dumps(chosen)
 
 
 def partition_ends(messages: DataFrame) -> DataFrame:
@@ -90,8 +93,8 @@ def lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     per_offset = messages.select("topic", "kpartition", "koffset").distinct()
     ends = per_offset.groupBy("topic", "kpartition").agg(
         (F.max("koffset") + 1).alias("end_offset"))
-    pending = (per_offset.join(offsets.select("group_id", "topic", "kpartition",
-                                              "committed_offset"),
+    pending = (per_offset.join(F.broadcast(offsets.select("group_id", "topic", "kpartition",
+                                                          "committed_offset")),
                                on=["topic", "kpartition"], how="inner")
                .where(F.col("koffset") >= F.col("committed_offset"))
                .groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("pending")))

@@ -10,12 +10,16 @@ from freshtable.plans.estate import PREFIX
 from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
 from freshtable.plans.sync_jobs import (order_mirror_target, source_reader,
                                         user_target)
-from freshtable.session import new_run_dir
+from freshtable.session import new_run_dir, table_path
 from freshtable.sources.tables import read_table
 from freshtable.streaming.refresh import StreamSetup, apply_start_mode, start_refresh
 from freshtable.streaming.sources import read_change_files
 
-LANDED_FILE = "change_messages.parquet"
+
+
+def landed_path(tables_dir: str) -> str:
+    """The landed messages as a pattern, which streams need to accept a single file."""
+    return table_path(tables_dir, "change_message[s]")
 
 
 def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     read = source_reader(spark, tables_dir)
     queries = []
     for job in (users, orders):
-        stream = read_change_files(spark, tables_dir, file_pattern=LANDED_FILE)
+        stream = read_change_files(spark, landed_path(tables_dir))
         queries.append(start_refresh(spark, job, stream, read, targets, setup,
                                      cut_batches=False, trigger={"availableNow": True}))
     failures = []

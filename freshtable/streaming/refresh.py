@@ -82,8 +82,8 @@ def apply_start_mode(spark: SparkSession, stream: DataFrame, job: JobDefinition,
     A saved checkpoint always wins: the stream then resumes where it was.
     ``latest`` skips records already landed at the first start (their
     highest offset per partition is saved beside the checkpoint);
-    ``resume`` starts at ``committed`` offsets (``topic, kpartition,
-    committed_offset``); ``earliest`` reads everything.  Kafka sources use
+    ``resume`` starts at the ``committed`` offsets (``topic, kpartition,
+    committed_offset``) of the first start, saved in the same place; ``earliest`` reads everything.  Kafka sources use
     ``startingOffsets`` instead.
     """
     folder = setup.checkpoint(job)
@@ -92,7 +92,10 @@ def apply_start_mode(spark: SparkSession, stream: DataFrame, job: JobDefinition,
     if job.mode == "resume":
         if committed is None:
             raise ValueError("mode resume needs committed offsets")
-        return progress.select_start(stream, "resume", committed)
+        starts_path = folder + "_start"
+        if not _has_checkpoint(spark, folder):
+            committed.write.mode("overwrite").parquet(starts_path)
+        return progress.select_start(stream, "resume", spark.read.parquet(starts_path))
     ends_path = folder + "_start"
     if not _has_checkpoint(spark, folder):
         if existing is None:

@@ -47,8 +47,7 @@ def read_change_topics(spark: SparkSession, bootstrap_servers: str, topics: Sequ
               .option("subscribe", ",".join(topics))
               .option("startingOffsets", starting_offsets)
               .option("kafka.session.timeout.ms", "120000")
-              .option("kafka.request.timeout.ms", "120000")
-              .option("failOnDataLoss", "false"))
+              .option("kafka.request.timeout.ms", "120000"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():

@@ -38,8 +38,11 @@ CASES = [
     ('[{"id":1}]', None, "not_object"),
     ('null', None, "not_object"),
     ('   ', None, "not_object"),
-    ('', None, ""),
-    (None, None, ""),
+    ('', None, "empty"),
+    (None, None, "empty"),
+    ('{"id":1.690000000131037369E18}', 1690000000131037369, None),
+    ('{"id":-1690000000131037369.123456789012345678}', -1690000000131037369, None),
+    ("{id:1690000000131037369000e-3}", 1690000000131037369, None),
 ]
 
 

@@ -90,3 +90,19 @@ def test_refused_batch_stops_under_fail_policy(spark):
         Handler("b", ("b",), lambda batch, ctx: None, check=refuse_batches_with_null_ids),))
     with pytest.raises(RuntimeError):
         run_handlers(_records(spark), job, HandlerContext(spark, lambda n: None, {}))
+
+
+def test_rejects_of_one_micro_batch_stay_apart(spark, run_dir):
+    def broken(batch, ctx):
+        raise ValueError("boom" * 1000)  # a made-up failure for the test
+    job = JobDefinition(name="j", topic_prefix="p", on_error="quarantine", handlers=(
+        Handler("a", ("a",), broken), Handler("b", ("b",), broken, check=refuse_batches_with_null_ids)))
+    batches = _records(spark).withColumn("window_start", F.lit(None).cast("timestamp")) \
+        .withColumn("batch_no", F.when(F.col("koffset") == 3, 1).otherwise(0))
+    for _ in range(2):  # a rerun of the micro-batch stores nothing twice
+        run_handlers(batches, job, HandlerContext(spark, lambda n: None, {}, batch_id=5), f"{run_dir}/r")
+    rejects = read_rejects(spark, f"{run_dir}/r", "handler").collect()
+    handled = batches.where("table_name IN ('a', 'b')").count()
+    assert len(rejects) == handled
+    assert max(len(r["error"]) for r in rejects) > 4000
+    assert read_rejects(spark, f"{run_dir}/r", "parse").count() == 0
