@@ -193,9 +193,10 @@ def repeated_spans(docs: DataFrame, *, window: int = WINDOW_WORDS,
     docs = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"))
     runs = stored(docs.mapInArrow(lambda batches: _runs(batches, window), f"{ROW}, run long"), "word-runs")
-    shared = (runs.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
-                                      F.count("*").alias("count"))
-              .where("least < most").select("run", (F.col("count") > max_stretches).alias("heavy")))
+    shared = stored(runs.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
+                                            F.count("*").alias("count"))
+                    .where("least < most")
+                    .select("run", (F.col("count") > max_stretches).alias("heavy")), "shared-runs")
     wanted = (runs.join(shared, "run").groupBy("doc_id", "text_hash")
               .agg(F.collect_set(F.struct("run", "heavy")).alias("runs")))
     suffixes = stored(
@@ -205,7 +206,7 @@ def repeated_spans(docs: DataFrame, *, window: int = WINDOW_WORDS,
     trees = (suffixes.where("head IS NULL").drop("head").repartition("run").sortWithinPartitions("run")
              .mapInArrow(lambda batches: _tree_repeats(batches, window), SPANS))
     heads = suffixes.where("head IS NOT NULL").select("doc_id", "text_hash", "low", "head", "run")
-    least = heads.groupBy("run", "head").agg(F.min("doc_id").alias("least"))
+    least = stored(heads.groupBy("run", "head").agg(F.min("doc_id").alias("least")), "least-heads")
     single = (heads.join(least, ["run", "head"]).where("least < doc_id")
               .select("doc_id", "text_hash", "low", (F.col("low") + window).alias("high")))
     return trees.union(single)

@@ -12,8 +12,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the files instead of repeating the work, and losing an
     executor costs only the tasks it was running.  Joins with the result can be
-    split where a key is hot, which Spark does not do beside an aggregate.  The result reads the files
-    lazily, so the folder may be deleted once the job's result is written.
+    split where a key is hot, which Spark does not do beside an aggregate.
+
+    The result reads the files lazily, so the folder may be deleted once the
+    job's result is written.
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
