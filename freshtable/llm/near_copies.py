@@ -10,7 +10,6 @@ are dropped, and the rest are verified bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
