@@ -39,7 +39,7 @@ class HandlerContext:
     spark: SparkSession
     read_source: Callable[[str], DataFrame]
     targets: dict[str, KeyedTable]
-    batch_id: int | None = None
+    batch_id: int | str | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -98,17 +98,6 @@ def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:
                     .alias("error")))
 
 
-def heartbeat_handler(table: str = "heartbeat") -> Handler:
-    """A handler that does nothing, for a heartbeat topic.
-
-    Streams move event time only with the records they read, and Spark
-    filters unsubscribed topics before the watermark.  Subscribing a
-    heartbeat topic (records every few seconds, on an otherwise quiet topic)
-    lets windows close on time when the change topics are quiet.
-    """
-    return Handler("heartbeat", (table,), lambda batch, ctx: None)
-
-
 USER_INCOME = Handler("user_income", ("t_user",), user_income_process)
 ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process)
 STRICT_ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process,

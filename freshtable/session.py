@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files go once no DataFrame needs them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -111,6 +113,15 @@ def materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def estimated_bytes(df: DataFrame, unknown: int) -> int:
+    """The optimizer's size estimate of ``df``, or ``unknown`` where it has none.
+
+    Spark reports an unknown size as (nearly) ``Long.MaxValue``.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return unknown if size >= 1 << 62 else size
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared folder."""
     base = shared_dir(spark)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshtable.shared_files import exists
+
 # What each stage rejects: unreadable messages, or records of failed batches.
 REJECT_SCHEMAS = {
     "parse": ("table_name string, kpartition int, koffset long, value string, reason string, "
@@ -21,7 +23,7 @@ REJECT_SCHEMAS = {
 
 
 def append_rejects(rows: DataFrame, path: str, stage: str,
-                   batch_id: int | None = None, cause: str = "all") -> None:
+                   batch_id: int | str | None = None, cause: str = "all") -> None:
     """Append ``rows`` to the rejects table at ``path``.
 
     ``stage`` names where they were rejected (``parse`` for unreadable
@@ -40,8 +42,6 @@ def append_rejects(rows: DataFrame, path: str, stage: str,
 def read_rejects(spark: SparkSession, path: str, stage: str) -> DataFrame:
     """Rejected rows of one stage; none when nothing was rejected."""
     schema, folder = REJECT_SCHEMAS[stage], f"{path}/stage={stage}"
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(hadoop_path):
+    if not exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -80,14 +80,14 @@ def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str
     ``version``: a restart with the same version resumes, a new version
     starts afresh as ``mode`` says (for file streams, ``latest`` needs
     ``existing`` - a function returning the records already landed - and
-    ``resume`` needs ``committed`` offsets).  Returns the query and the target
-    table.
+    ``resume`` needs ``committed`` offsets).  Returns the running refresh and
+    the target table.
     """
     from freshtable.sinks.keyed_table import KeyedTable
-    from freshtable.plans.handlers import USER_KEY, heartbeat_handler
+    from freshtable.plans.handlers import USER_KEY
 
     job = JobDefinition(name="user_income", topic_prefix=PREFIX,
-                        handlers=(USER_INCOME, heartbeat_handler()),
+                        handlers=(USER_INCOME,),
                         mode=mode, version=version).validate()
     table = KeyedTable(spark, f"{run_dir}/ads_user_income", USER_KEY)
     if not table.exists():

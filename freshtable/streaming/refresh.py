@@ -1,19 +1,20 @@
 """Refresh jobs run continuously over a change stream.
 
-``start_refresh`` wires one job: its topics are read from the stream,
-messages are parsed, records are cut into count-or-time batches (or each
-micro-batch is one batch), and ``foreachBatch`` quarantines unreadable
-records and hands the batches to the job's handlers.  Progress lives in the
-job's own checkpoint folder, ``<checkpoint_root>/<job>.<version>``: a new
-version starts afresh, and a restart with the same version resumes after the
-last finished micro-batch.  An interrupted micro-batch is run again with the
-same records and the same batch id; the versioned upsert makes that rerun
-harmless for keyed rows.
+``start_refresh`` wires one job: its topics are read from the stream, messages
+are parsed, and ``foreachBatch`` quarantines unreadable records, cuts the others
+into count-or-time batches (or takes each micro-batch as one batch) and hands
+them to the job's handlers.  Progress lives in the job's own checkpoint folder,
+``<checkpoint_root>/<job>.<version>``, and what waits in an open window beside
+it: a new version starts afresh, and a restart with the same version resumes
+after the last finished micro-batch.  An interrupted micro-batch is run again
+with the same records and the same batch id; the versioned upsert makes that
+rerun harmless for keyed rows.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,33 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshtable.operators import records as rec
+from freshtable.operators.batching import batch_summary
 from freshtable.plans.definitions import JobDefinition
 from freshtable.plans.handlers import HandlerContext, run_handlers
+from freshtable.shared_files import exists
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
 from freshtable.sources import offsets as progress
-from freshtable.streaming.batching_state import cut_batches_stream
+from freshtable.streaming.open_windows import RECORD_COLUMNS, OpenWindows
 
-RECORD_COLUMNS = ["table_name", "kpartition", "koffset", "arrival_ts", "id"]
-
-
-def _start(writer, spark: SparkSession, state_partitions: int | None):
-    """Start a query whose state store gets ``state_partitions`` partitions.
-
-    Spark fixes a stateful query's partition count from
-    ``spark.sql.shuffle.partitions`` at its first start and keeps it in the
-    checkpoint.  By default one partition per core the application has
-    (``defaultParallelism``), so state scales with the cluster; a restart
-    keeps the count recorded in the checkpoint whatever is passed.
-    """
-    count = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(count))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+# Gets the records of the batches that closed, their number per table, and an id.
+BatchSink = Callable[[DataFrame, dict[str, int], int | str], None]
 
 
 @dataclass
@@ -68,10 +53,7 @@ class StreamSetup:
 
 
 def _has_checkpoint(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder + "/offsets")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    return exists(spark, folder + "/offsets")
 
 
 def apply_start_mode(spark: SparkSession, stream: DataFrame, job: JobDefinition,
@@ -83,8 +65,9 @@ def apply_start_mode(spark: SparkSession, stream: DataFrame, job: JobDefinition,
     ``latest`` skips records already landed at the first start (their
     highest offset per partition is saved beside the checkpoint);
     ``resume`` starts at the ``committed`` offsets (``topic, kpartition,
-    committed_offset``) of the first start, saved in the same place; ``earliest`` reads everything.  Kafka sources use
-    ``startingOffsets`` instead.
+    committed_offset``) of the first start, saved in the same place;
+    ``earliest`` reads everything.  Kafka sources use ``startingOffsets``
+    instead.
     """
     folder = setup.checkpoint(job)
     if job.mode == "earliest":
@@ -105,96 +88,136 @@ def apply_start_mode(spark: SparkSession, stream: DataFrame, job: JobDefinition,
     return progress.select_start(stream, "latest", existing_end=ends)
 
 
-def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
-                  read_source: Callable[[str], DataFrame], targets: dict[str, KeyedTable],
-                  setup: StreamSetup, cut_batches: bool = True,
-                  trigger: dict | None = None, late_tolerance: str = "1 second",
-                  fail_after_write: Callable[[int], bool] | None = None,
-                  state_partitions: int | None = None) -> StreamingQuery:
-    """Start the streaming refresh of ``job`` over raw topic ``messages``.
-
-    ``cut_batches`` cuts count-or-time batches across micro-batches (with
-    state in the checkpoint); otherwise each micro-batch is one batch.
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
-    ``job.window_seconds`` seconds).  ``fail_after_write(batch_id)`` lets an
-    operator stop the job after a batch was written but before it is
-    recorded as done, to check recovery.
-    """
-    routes = job.routes()
-    timed = messages.withWatermark("arrival_ts", late_tolerance)
-    topics = rec.select_tables(timed, job.topic_prefix, list(routes))
-    parsed = rec.extract_keys(topics)
+class RunningRefresh:
+    """A started stream and the windows it holds open."""
+
+    def __init__(self, query: StreamingQuery, at_end: Callable[[], None] | None):
+        self.query = query
+        self._at_end = at_end
+
+    def awaitTermination(self) -> None:
+        """Wait for the stream to end, then close the windows it left open.
+
+        Only a run over a fixed input (``availableNow``) has an end; a stream
+        that was stopped keeps its open windows for the next start.
+        """
+        self.query.awaitTermination()
+        if self._at_end is not None:
+            self._at_end()
+            self._at_end = None
+
+    def stop(self) -> None:
+        self._at_end = None
+        self.query.stop()
+
+
+def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame, checkpoint: str,
+           on_batches: BatchSink, on_messages: Callable[[DataFrame, list, int], None] | None = None,
+           cut_batches: bool = True, trigger: dict | None = None,
+           after_write: Callable[[int], None] | None = None) -> RunningRefresh:
+    """Parse ``messages`` and give ``on_batches`` what closes in each micro-batch."""
+    trigger = trigger or {"processingTime": f"{job.window_seconds} seconds"}
+    has_end = bool(trigger.get("availableNow") or trigger.get("once"))
+    topics = rec.select_tables(messages, job.topic_prefix, list(job.routes()))
+    parsed = rec.extract_keys(topics).select(
+        *RECORD_COLUMNS, "corrupt", "reason", F.when(F.col("corrupt"), F.col("value")).alias("value"))
+    windows = None
     if cut_batches:
-        records = cut_batches_stream(parsed, job.window_seconds, job.max_count)
-    else:
-        records = parsed.select(*RECORD_COLUMNS, "corrupt", "reason", "value").withColumn(
-            "fired_by", F.when(F.col("corrupt"), F.lit("corrupt")))
+        windows = OpenWindows(spark, checkpoint + "_windows", job.window_seconds, job.max_count)
+        if not has_end:
+            # a row a second keeps micro-batches coming, so quiet windows end by the clock
+            clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+            parsed = parsed.unionByName(clock.select(F.lit(False).alias("corrupt")),
+                                        allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            bad = F.coalesce(F.col("fired_by") == "corrupt", F.lit(False))
-            # one small job: records per table and outcome (tables are a handful)
-            tally = (batch.groupBy("table_name", bad.alias("corrupt"))
-                     .agg(F.count(F.lit(1)).alias("records")).collect())
-            readable_counts = {r["table_name"]: r["records"] for r in tally if not r["corrupt"]}
-            if setup.received_path is not None:
-                received = {}
-                for r in tally:
-                    received[r["table_name"]] = received.get(r["table_name"], 0) + r["records"]
-                rows = [(job.name, t, n) for t, n in sorted(received.items())]
-                (spark.createDataFrame(rows, "job_name string, table_name string, records long")
-                 .coalesce(1).write.mode("overwrite")
-                 .parquet(f"{setup.received_path}/job={job.consumer_group}/batch_id={batch_id}"))
-            if any(r["corrupt"] for r in tally):
-                append_rejects(batch.where(bad).select("table_name", "kpartition", "koffset",
-                                                       "value", "reason"),
-                               setup.rejects(job), "parse", batch_id=batch_id)
-            cols = RECORD_COLUMNS + (["window_start", "batch_no"] if cut_batches else [])
-            readable = batch.where(~bad).select(*cols)
-            if any(readable_counts.values()):
-                ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id)
-                run_handlers(readable, job, ctx, setup.rejects(job), counts=readable_counts)
-            if fail_after_write is not None and fail_after_write(batch_id):
-                raise RuntimeError(f"stopped after writing batch {batch_id}")
+            # tables are a handful, so this is a few rows
+            tally = (batch.where(F.col("table_name").isNotNull()).groupBy("table_name", "corrupt")
+                     .agg(F.count(F.lit(1)).alias("records"),
+                          F.unix_micros(F.max("arrival_ts")).alias("latest")).collect())
+            if on_messages is not None:
+                on_messages(batch, tally, batch_id)
+            readable = batch.where(~F.col("corrupt") & F.col("table_name").isNotNull())
+            if windows is None:
+                counts = {r["table_name"]: r["records"] for r in tally if not r["corrupt"]}
+                on_batches(readable.select(*RECORD_COLUMNS), counts, batch_id)
+            else:
+                latest = max((r["latest"] for r in tally), default=None)
+                with windows.cut(readable, batch_id, latest, time.time_ns() // 1000) as closed:
+                    on_batches(*closed, batch_id)
+            if after_write is not None:
+                after_write(batch_id)
         finally:
             batch.unpersist()
 
-    writer = (records.writeStream.queryName(f"{job.name}_{job.version}")
-              .option("checkpointLocation", setup.checkpoint(job))
-              .foreachBatch(handle))
-    writer = writer.trigger(**(trigger or {"processingTime": f"{job.window_seconds} seconds"}))
-    return _start(writer, spark, state_partitions)
+    def close_windows() -> None:
+        last = windows.latest()
+        if sum(last.held.values()):
+            with windows.close() as closed:
+                on_batches(*closed, f"{last.batch_id}-end")
+
+    query = (parsed.writeStream.queryName(f"{job.name}_{job.version}")
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(handle).trigger(**trigger).start())
+    return RunningRefresh(query, close_windows if windows is not None and has_end else None)
+
+
+def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
+                  read_source: Callable[[str], DataFrame], targets: dict[str, KeyedTable],
+                  setup: StreamSetup, cut_batches: bool = True, trigger: dict | None = None,
+                  fail_after_write: Callable[[int], bool] | None = None) -> RunningRefresh:
+    """Start the streaming refresh of ``job`` over raw topic ``messages``.
+
+    ``cut_batches`` cuts count-or-time batches across micro-batches; otherwise
+    each micro-batch is one batch.  ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (default: every ``job.window_seconds``
+    seconds).  ``fail_after_write(batch_id)`` lets an operator stop the job
+    after a batch was written but before it is recorded as done, to check
+    recovery.
+    """
+
+    def on_messages(batch: DataFrame, tally: list, batch_id: int) -> None:
+        if setup.received_path is not None:
+            received: dict[str, int] = {}
+            for r in tally:
+                received[r["table_name"]] = received.get(r["table_name"], 0) + r["records"]
+            rows = [(job.name, t, n) for t, n in sorted(received.items())]
+            (spark.createDataFrame(rows, "job_name string, table_name string, records long")
+             .coalesce(1).write.mode("overwrite")
+             .parquet(f"{setup.received_path}/job={job.consumer_group}/batch_id={batch_id}"))
+        if any(r["corrupt"] for r in tally):
+            append_rejects(batch.where("corrupt").select("table_name", "kpartition", "koffset",
+                                                         "value", "reason"),
+                           setup.rejects(job), "parse", batch_id=batch_id)
+
+    def on_batches(ready: DataFrame, counts: dict[str, int], batch_id: int | str) -> None:
+        if any(counts.values()):
+            ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id)
+            run_handlers(ready, job, ctx, setup.rejects(job), counts=counts)
+
+    def after_write(batch_id: int) -> None:
+        if fail_after_write is not None and fail_after_write(batch_id):
+            raise RuntimeError(f"stopped after writing batch {batch_id}")
+
+    return _start(spark, job, messages, setup.checkpoint(job), on_batches, on_messages,
+                  cut_batches, trigger, after_write)
 
 
 def start_batch_report(spark: SparkSession, job: JobDefinition, messages: DataFrame,
-                       output_path: str, checkpoint: str, trigger: dict | None = None,
-                       late_tolerance: str = "1 second",
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       output_path: str, checkpoint: str,
+                       trigger: dict | None = None) -> RunningRefresh:
     """Stream the count-or-time batches of ``job``'s tables into a Parquet table.
 
-    One row per emitted batch: ``table_name, window_start, batch_no, n,
-    first_arrival, last_arrival, fired_by``.  Each batch is emitted once, so
-    the table is append-only.
+    One row per closed batch: ``table_name, window_start, batch_no, n,
+    first_arrival, last_arrival, fired_by``.  Each batch is written once, in a
+    folder of its micro-batch that a rerun overwrites.
     """
-    timed = messages.withWatermark("arrival_ts", late_tolerance)
-    topics = rec.select_tables(timed, job.topic_prefix, list(job.routes()))
-    cut = cut_batches_stream(rec.extract_keys(topics), job.window_seconds, job.max_count)
-
-    quiet = [t for h in job.handlers if h.name == "heartbeat" for t in h.tables]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summary = (batch.where((F.col("fired_by") != "corrupt")
-                               & ~F.col("table_name").isin(quiet))
-                   .groupBy("table_name", "window_start", "batch_no")
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.min("arrival_ts").alias("first_arrival"),
-                        F.max("arrival_ts").alias("last_arrival"),
-                        F.first("fired_by").alias("fired_by")))
-        # one folder per micro-batch, overwritten when a micro-batch is rerun
-        summary.write.mode("overwrite").parquet(f"{output_path}/emitted_in={batch_id}")
-
-    writer = (cut.writeStream.queryName(f"{job.name}_batches")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    writer = writer.trigger(**(trigger or {"processingTime": f"{job.window_seconds} seconds"}))
-    return _start(writer, spark, state_partitions)
+
+    def write(ready: DataFrame, counts: dict[str, int], batch_id: int | str) -> None:
+        if any(counts.values()):
+            (batch_summary(ready, job.max_count).write.mode("overwrite")
+             .parquet(f"{output_path}/closed_in={batch_id}"))
+
+    return _start(spark, job, messages, checkpoint, write, trigger=trigger)

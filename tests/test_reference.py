@@ -1,13 +1,16 @@
 """Every job with an exact answer against its reference SQL, on the small
 tables and on the odd ones (NULLs, repeated rows, repeated keys)."""
 
+from collections import Counter
+
 import pytest
 
-from compare import assert_same_rows, data_dir
+from compare import assert_same_rows, data_dir, rows_of, run_reference, spark_rows
 from freshtable.plans import change_reports as reports
 from freshtable.plans import reference_sql as ref
 from freshtable.plans import sync_jobs as sync
 from freshtable.streaming import jobs as streams
+from freshtable.streaming import replay
 
 JOBS = {
     "user_income_sync": (sync.user_income_sync, ref.USER_INCOME_SYNC),
@@ -53,6 +56,9 @@ JOBS = {
     "consumer_lag": (sync.consumer_lag, ref.CONSUMER_LAG),
     "start_position_select": (sync.start_position_select, ref.START_POSITION_SELECT),
     "parallel_jobs_sync": (streams.parallel_jobs_sync, ref.PARALLEL_JOBS_SYNC),
+    "count_or_time_batches_stream": (replay.count_or_time_batches_stream,
+                                     ref.COUNT_OR_TIME_BATCHES),
+    "user_income_sync_stream": (replay.user_income_sync_stream, ref.USER_INCOME_SYNC_STREAM),
     "custom_batch_handler": (sync.custom_batch_handler, ref.CUSTOM_BATCH_HANDLER),
 }
 
@@ -65,6 +71,20 @@ def test_job_matches_its_sql(spark, name, scale):
     assert_same_rows(job(spark, tables), sql, tables)
 
 
+def test_resumed_refresh_repeats_at_most_one_batch(spark):
+    tables = data_dir("sf0.001")
+    columns, rows = spark_rows(replay.user_income_sync_resume(spark, tables))
+    got = Counter(rows)
+    want = Counter(rows_of(run_reference(ref.USER_INCOME_SYNC_STREAM, tables), columns))
+    assert set(got) == set(want)
+    for row, times in got.items():
+        if None in row[:2]:
+            # one interruption: every batch that it held may insert such a row once more
+            assert want[row] <= times <= 2 * want[row]
+        else:
+            assert times == want[row]
+
+
 def test_job_definitions_from_commit_log(spark):
     rows = sync.job_definition_validate(spark, data_dir("sf0.001")).collect()
     assert rows and all(r["valid"] and r["problems"] is None for r in rows)

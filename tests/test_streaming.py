@@ -1,12 +1,14 @@
 """Streams over small files built by the test: batching state across micro-batches."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from freshtable.plans.definitions import JobDefinition
-from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME, heartbeat_handler
+from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
 from freshtable.schemas import CHANGE_MESSAGE
+from freshtable.shared_files import exists
 from freshtable.streaming.refresh import start_batch_report
 from freshtable.streaming.sources import read_change_files
 
@@ -43,11 +45,9 @@ def test_stream_batches_count_across_micro_batches(spark, run_dir):
         [("t_user", 1, 1, '{"id":1}'), ("t_user", 2, 2, '{"id":2}'), ("t_order", 3, 1, '{"id":9}')],
         [("t_user", 4, 3, '{"id":3}'), ("t_user", 5, 4, '{bad'), ("t_order", 6, 2, '{"id":8}')],
         [("t_user", 7, 5, '{"id":null}'), ("t_user", 8, 6, '{"id":4}')],
-        [("heartbeat", 100, 1, "{}")],
-        [("heartbeat", 101, 2, "{}")],
     ])
     job = JobDefinition(name="batches", topic_prefix=PREFIX, max_count=2,
-                        handlers=(USER_INCOME, ORDER_MIRROR, heartbeat_handler())).validate()
+                        handlers=(USER_INCOME, ORDER_MIRROR)).validate()
     stream = read_change_files(spark, land, max_files_per_trigger=1)
     q = start_batch_report(spark, job, stream, f"{run_dir}/out", f"{run_dir}/cp",
                            trigger={"availableNow": True})
@@ -58,6 +58,84 @@ def test_stream_batches_count_across_micro_batches(spark, run_dir):
                    ("t_user", 1, 2, "count"), ("t_user", 2, 1, "time")]
 
 
+def _batches(spark, run_dir, name, files, per_trigger=1, trigger=None, max_count=2):
+    """The batches of made-up records, cut with ``per_trigger`` files a micro-batch."""
+    land = f"{run_dir}/{name}/landing"
+    _land(spark, land, files)
+    job = JobDefinition(name=name, topic_prefix=PREFIX, max_count=max_count,
+                        handlers=(USER_INCOME, ORDER_MIRROR)).validate()
+    running = start_batch_report(spark, job, read_change_files(spark, land, per_trigger),
+                                 f"{run_dir}/{name}/out", f"{run_dir}/{name}/cp",
+                                 trigger=trigger or {"availableNow": True})
+    return running, f"{run_dir}/{name}/out"
+
+
+def _rows(spark, out):
+    return sorted(tuple(r) for r in spark.read.parquet(out).select(
+        "table_name", F.unix_seconds("window_start"), "batch_no", "n", "fired_by").collect())
+
+
+def test_late_records_join_the_open_window(spark, run_dir):
+    # made-up records: offsets 3 and 4 land long after their window is over
+    running, out = _batches(spark, run_dir, "late", [
+        [("t_user", 1, 1, '{"id":1}')],
+        [("t_user", 45, 2, '{"id":2}')],
+        [("t_user", 5, 3, '{"id":3}'), ("t_user", 6, 4, '{"id":4}')],
+    ])
+    running.awaitTermination()
+    assert _rows(spark, out) == [("t_user", 0, 0, 1, "time"), ("t_user", 40, 0, 2, "count"),
+                                 ("t_user", 40, 1, 1, "time")]
+
+
+def test_a_late_change_still_refreshes_its_row(spark, run_dir, small_dir):
+    from freshtable.streaming.jobs import user_income_stream
+
+    users = (spark.read.parquet(f"{small_dir}/ods_user.parquet")
+             .where("name IS NOT NULL AND phone IS NOT NULL AND address IS NOT NULL")
+             .join(spark.read.parquet(f"{small_dir}/ads_user_income.parquet")
+                   .select("name", "phone"), ["name", "phone"], "left_anti")
+             .orderBy("id").limit(3).collect())
+    land = f"{run_dir}/landing"
+    _land(spark, land, [[("t_user", when, n, '{"id":%d}' % user["id"])]
+                        for n, (when, user) in enumerate(zip((50, 90, 10), users))])
+    running, table = user_income_stream(spark, read_change_files(spark, land, 1), small_dir,
+                                        run_dir, trigger={"availableNow": True})
+    running.awaitTermination()
+    found = {(r["name"], r["phone"], r["address"]) for r in table.read().collect()}
+    assert {(u["name"], u["phone"], u["address"]) for u in users} <= found
+
+
+def test_batches_do_not_depend_on_micro_batches(spark, run_dir):
+    # made-up records, three a second in one table and one every four seconds in the other
+    rows = sorted([("t_user", n / 3, n, '{"id":%d}' % n) for n in range(90)]
+                  + [("t_order", 4.0 * n, n, '{"id":%d}' % n) for n in range(7)],
+                  key=lambda r: (r[1], r[2]))
+    files = [rows[i:i + 13] for i in range(0, len(rows), 13)]
+    results = []
+    for per_trigger in (1, 3, 100):
+        running, out = _batches(spark, run_dir, f"every{per_trigger}", files, per_trigger,
+                                max_count=7)
+        running.awaitTermination()
+        results.append(_rows(spark, out))
+    assert results[0] == results[1] == results[2]
+    assert sum(r[3] for r in results[0]) == len(rows)
+    assert [r[2:] for r in results[0] if r[:2] == ("t_user", 10)] == [
+        (0, 7, "count"), (1, 7, "count"), (2, 7, "count"), (3, 7, "count"), (4, 2, "time")]
+
+
+def test_a_quiet_stream_closes_its_window_by_the_clock(spark, run_dir):
+    running, out = _batches(spark, run_dir, "quiet", [[("t_user", 1, 1, '{"id":1}')]],
+                            trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.monotonic() + 60
+        while not exists(spark, out) and time.monotonic() < deadline:
+            time.sleep(0.5)
+        running.query.processAllAvailable()
+    finally:
+        running.stop()
+    assert _rows(spark, out) == [("t_user", 0, 0, 1, "time")]
+
+
 def _landed_records(spark, folder, batches):
     _land(spark, folder, batches)
     return read_change_files(spark, folder, max_files_per_trigger=1)
@@ -120,8 +198,7 @@ def test_new_version_in_latest_mode_skips_landed_records(spark, run_dir, small_d
     ids = [r["id"] for r in spark.read.parquet(f"{small_dir}/ods_user.parquet")
            .where("name IS NOT NULL AND phone IS NOT NULL").orderBy("id").limit(3).collect()]
     land = f"{run_dir}/landing"
-    _land(spark, land, [[("t_user", 1 + n, n, '{"id":%d}' % i) for n, i in enumerate(ids)],
-                        [("heartbeat", 100, 1, "{}")], [("heartbeat", 101, 2, "{}")]])
+    _land(spark, land, [[("t_user", 1 + n, n, '{"id":%d}' % i) for n, i in enumerate(ids)]])
     query, table = user_income_stream(spark, read_change_files(spark, land, 1), small_dir,
                                       run_dir, version="v1", trigger={"availableNow": True})
     query.awaitTermination()
