@@ -41,60 +41,6 @@ def keep_winner_per_key(rows: DataFrame, keys: Sequence[str],
     return winners.select(*columns).unionByName(loose)
 
 
-def upsert_rows(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows after upserting ``fresh`` (already one row per key).
-
-    Every fresh row is in the result; a target row stays unless a fresh row
-    has an equal, fully non-NULL key, in which case the fresh values (NULLs
-    included) replace it.  Target rows with a NULL key part bypass the join:
-    they can never match, and keeping them off the shuffle avoids piling all
-    NULL keys into one task.
-    """
-    cols = target.columns
-    present = all_present(keys)
-    fresh_keys = fresh.where(present).select(*keys)
-    kept = target.where(present).join(fresh_keys, on=list(keys), how="left_anti")
-    return (fresh.select(*cols)
-            .unionByName(kept.select(*cols))
-            .unionByName(target.where(~present).select(*cols)))
-
-
-def upsert_versioned(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert where each row carries the version of the batch that wrote it.
-
-    ``VERSION`` orders batches.  A fresh row replaces every target row with an
-    equal, fully non-NULL key unless one of them was written by a later batch,
-    in which case the target rows stay and the fresh row is dropped.  A fresh
-    row with a NULL version (a one-off refresh) always wins and a target row
-    with a NULL version (seeded data) always loses.  The result does not
-    depend on the order batches are applied in, and re-applying an old batch
-    cannot undo a newer one.  Target rows no fresh row matches are kept as
-    they are, repeats included.  ``fresh`` must hold one row per full key;
-    fresh rows with a NULL key part are appended.
-    """
-    cols = target.columns
-    present = all_present(keys)
-    top = F.struct(F.lit("9999-12-31 00:00:00").cast("timestamp").alias("window_start"),
-                   F.lit(2 ** 31 - 1).alias("batch_no"))
-    fresh_keyed = fresh.where(present).withColumn(
-        "_fresh_v", F.coalesce(F.col(VERSION), top))
-    incoming = fresh_keyed.select(*keys, "_fresh_v")
-    old_keyed = target.where(present)
-    # old rows stay when nothing fresh matches or they are newer than the fresh row
-    old_kept = (old_keyed.join(incoming, on=list(keys), how="left")
-                .where(F.col("_fresh_v").isNull() | (F.col(VERSION) > F.col("_fresh_v")))
-                .select(*cols))
-    # a fresh row wins unless a matching old row is newer
-    newest_old = (old_keyed.join(incoming.select(*keys), on=list(keys), how="left_semi")
-                  .groupBy(*keys).agg(F.max(VERSION).alias("_old_v")))
-    fresh_kept = (fresh_keyed.join(newest_old, on=list(keys), how="left")
-                  .where(F.col("_old_v").isNull() | (F.col("_fresh_v") >= F.col("_old_v")))
-                  .select(*cols))
-    return (fresh_kept.unionByName(old_kept)
-            .unionByName(fresh.where(~present).select(*cols))
-            .unionByName(target.where(~present).select(*cols)))
-
-
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: str = VERSION,
                 partition_cols: Sequence[str] = ()) -> DataFrame:
     """Decide a versioned upsert over the union of old and fresh rows.
@@ -111,7 +57,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str = VERSION,
     present = all_present(keys)
     top = F.struct(F.lit("9999-12-31 00:00:00").cast("timestamp").alias("window_start"),
                    F.lit(2 ** 31 - 1).alias("batch_no"))
-    loose_id = F.when(~present, F.xxhash64(*[F.col(c) for c in rows.columns])).otherwise(F.lit(0))
+    loose_id = F.when(~present, F.xxhash64(*rows.columns)).otherwise(F.lit(0))
     by_key = Window.partitionBy(*partition_cols, *keys, "_loose")
     fresh_v = F.coalesce(F.col(version), top)
     staged = rows.withColumn("_loose", loose_id)

@@ -162,17 +162,13 @@ def batch_lookup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ``t_user`` batch: records, distinct and NULL keys, and keys the source has."""
     assigned = _assigned(spark, tables_dir, [USER_TABLE])
     keys = ["window_start", "batch_no"]
-    sizes = assigned.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"))
-    pairs = assigned.where(F.col("id").isNotNull()).select(*keys, "id").distinct()
-    users = read_table(spark, tables_dir, "ods_user").select("id")
-    found = (pairs.join(users, on="id", how="left_semi")
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("found")))
-    return (sizes.join(found, on=keys, how="left")
-            .select(*keys, "records", "distinct_ids", "null_ids",
-                    F.coalesce("found", F.lit(0)).cast("long").alias("found")))
+    per_id = assigned.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("_rows"))
+    users = read_table(spark, tables_dir, "ods_user").select("id").distinct()
+    return (per_id.join(users.withColumn("_found", F.lit(True)), on="id", how="left")
+            .groupBy(*keys)
+            .agg(F.sum("_rows").alias("records"), F.count("id").alias("distinct_ids"),
+                 F.sum(F.when(F.col("id").isNull(), F.col("_rows")).otherwise(0)).alias("null_ids"),
+                 F.count("_found").alias("found")))
 
 
 # --- monitoring ---------------------------------------------------------------

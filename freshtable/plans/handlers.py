@@ -21,8 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshtable.operators.lookup import lookup_changed
-from freshtable.operators.upsert import VERSION, all_present, keep_winner_per_key
+from freshtable.operators.upsert import VERSION, all_present
 from freshtable.plans.definitions import Handler, JobDefinition
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
@@ -47,7 +46,8 @@ def batch_version(batch: DataFrame):
     """The batch version column: ``(window_start, batch_no)`` or NULL when the
     input was handled as one batch."""
     if "window_start" in batch.columns and "batch_no" in batch.columns:
-        return F.struct(F.col("window_start"), F.col("batch_no").cast("int").alias("batch_no"))
+        return F.when(F.col("window_start").isNotNull(), F.struct(
+            F.col("window_start"), F.col("batch_no").cast("int").alias("batch_no")))
     return F.lit(None).cast("struct<window_start:timestamp,batch_no:int>")
 
 
@@ -56,23 +56,25 @@ def fresh_user_rows(batch: DataFrame, users: DataFrame) -> DataFrame:
 
     Rows with a full ``(name, phone)`` key: one per key, from the id whose
     latest batch is latest (ties: the highest id).  Rows with a NULL name or
-    phone: one per batch that holds the id, as each batch inserts them.
+    phone: one per batch that holds the id, as each batch inserts them.  Both
+    come out of one aggregation, so the batch is read once.
     """
     versions = (batch.where(F.col("id").isNotNull())
                 .select("id", batch_version(batch).alias(VERSION)).distinct())
     found = users.select("id", *USER_FIELDS).join(versions, on="id", how="inner")
-    latest = (found.where(all_present(USER_KEY))
-              .groupBy("id", *USER_FIELDS).agg(F.max(VERSION).alias(VERSION)))
-    keyed = keep_winner_per_key(latest, USER_KEY, [VERSION, "id"], [*USER_FIELDS, VERSION])
-    loose = found.where(~all_present(USER_KEY)).select(*USER_FIELDS, VERSION)
-    return keyed.unionByName(loose)
+    loose = F.when(~all_present(USER_KEY), F.struct("id", "address", VERSION))
+    best = F.max_by(F.struct("address", VERSION), F.struct(VERSION, "id"))
+    kept = (found.groupBy(*USER_KEY, loose.alias("_loose"))
+            .agg(best.alias("_best"), F.count(F.lit(1)).cast("int").alias("_rows")))
+    copies = F.when(F.col("_loose").isNull(), 1).otherwise(F.col("_rows"))
+    return (kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+            .select(*USER_KEY, "_best.*"))
 
 
 def user_income_process(batch: DataFrame, ctx: HandlerContext) -> None:
     """Refresh the user table from a batch of ``t_user`` changes."""
-    ids = batch.where(F.col("id").isNotNull())
-    users = lookup_changed(ctx.read_source("ods_user"), ids.select("id").distinct())
-    ctx.targets["ads_user_income"].upsert_latest(fresh_user_rows(batch, users))
+    ctx.targets["ads_user_income"].upsert_latest(
+        fresh_user_rows(batch, ctx.read_source("ods_user")))
 
 
 def order_mirror_rows(batch: DataFrame, orders: DataFrame) -> DataFrame:

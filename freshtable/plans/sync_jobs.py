@@ -29,12 +29,15 @@ from freshtable.plans.handlers import (ORDER_FIELDS, ORDER_MIRROR, STRICT_ORDER_
                                        HandlerContext, fresh_user_rows, run_handlers)
 from freshtable.schemas import SOURCE_ORDER, SOURCE_USER
 from freshtable.session import materialize, new_run_dir, table_path
+from freshtable.shared_files import exists
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects, read_rejects
 from freshtable.sources import offsets as progress
 from freshtable.sources.tables import key_range_scan, read_table
 
 VERSION_TYPE = "struct<window_start:timestamp,batch_no:int>"
+REPLAYED = ("table_name string, kpartition int, koffset long, id long, "
+            "rejected_at timestamp")
 REJECT_COLUMNS = ["table_name", "kpartition", "koffset", "value", "reason"]
 
 
@@ -181,8 +184,8 @@ def source_table_scan(spark: SparkSession, tables_dir: str, ranges: int = 8) ->
 def sync_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many target rows one user_income_sync run inserts, updates and leaves."""
     readable = rec.drop_null_records(handled_records(spark, tables_dir, [USER_TABLE]))
-    users = lookup_changed(read_table(spark, tables_dir, "ods_user"), changed_keys(readable))
-    fresh = fresh_user_rows(readable, users).select(*USER_FIELDS)
+    fresh = fresh_user_rows(readable, read_table(spark, tables_dir, "ods_user")).select(
+        *USER_FIELDS)
     target = read_table(spark, tables_dir, "ads_user_income")
     return upsert_outcomes(target, fresh, USER_KEY, "address")
 
@@ -301,29 +304,29 @@ def handler_failure_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 
 def replay_rejects(spark: SparkSession, tables_dir: str, run_dir: str,
                    targets: dict[str, KeyedTable], rejects_path: str) -> int:
-    """Replay rejected order records through the fixed handler; mark them done.
+    """Replay rejected records through the handlers of their tables; mark them done.
 
     Rejects already marked done are skipped, so a second replay does
-    nothing.  Returns how many records were replayed.
+    nothing; those of a handler that fails again stay pending.  Returns how
+    many records were replayed.
     """
     replayed_path = f"{run_dir}/replayed"
-    position = ["table_name", "kpartition", "koffset"]
-    pending = read_rejects(spark, rejects_path, "handler").where(
-        F.col("table_name") == ORDER_TABLE)
-    pending = pending.select(*position, "arrival_ts", "id", "window_start",
-                             F.col("batch_no").cast("int").alias("batch_no")).distinct()
-    pending = pending.join(_replayed(spark, replayed_path), on=position, how="left_anti")
-    pending = materialize(pending)
-    count = pending.count()
-    if count == 0:
-        return 0
+    identity = ["table_name", "kpartition", "koffset", "id", "rejected_at"]
+    rejects = read_rejects(spark, rejects_path, "handler").select(
+        *identity, "arrival_ts", "window_start", "batch_no").distinct()
+    done = (spark.read.schema(REPLAYED).parquet(replayed_path) if exists(spark, replayed_path)
+            else spark.createDataFrame([], REPLAYED))
+    same = [rejects[c].eqNullSafe(done[c]) for c in identity]
+    pending = materialize(rejects.join(done, on=same, how="left_anti"))
     ctx = HandlerContext(spark, source_reader(spark, tables_dir), targets)
-    job = JobDefinition(name="order_replay", topic_prefix=PREFIX,
-                        handlers=(ORDER_MIRROR,)).validate()
+    job = JobDefinition(name="replay", topic_prefix=PREFIX,
+                        handlers=(USER_INCOME, ORDER_MIRROR)).validate()
     outcome = run_handlers(pending, job, ctx, f"{run_dir}/rejects_of_replay")
-    if outcome.get(ORDER_TABLE) == "written":
-        (pending.select(*position, F.current_timestamp().alias("replayed_at"))
-         .write.mode("append").parquet(replayed_path))
+    written = pending.where(F.col("table_name").isin(
+        [table for table, state in outcome.items() if state == "written"]))
+    count = written.count()
+    if count:
+        written.select(*identity).write.mode("append").parquet(replayed_path)
     return count
 
 
@@ -338,17 +341,6 @@ def reject_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _order_rows(targets["order_mirror"])
 
 
-def _replayed(spark: SparkSession, path: str) -> DataFrame:
-    """Positions of rejects already replayed (none when the table is new)."""
-    schema = "table_name string, kpartition int, koffset bigint, replayed_at timestamp"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema).select("table_name", "kpartition", "koffset")
-    return spark.read.schema(schema).parquet(path).select("table_name", "kpartition", "koffset")
-
-
 def custom_batch_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied handler run on each table batch.
 
@@ -459,30 +451,29 @@ def start_position_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chosen.select("kpartition", "koffset", "arrival_ts", "value")
 
 
-def job_definition_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the job definitions implied by the consumer groups in the commit log.
+def job_definition_validate(spark: SparkSession, tables_dir: str, mode: str = "resume",
+                            source: str = "mysql", sink: str = "postgresql") -> DataFrame:
+    """Check, before a deployment, the jobs that the commit log shows as running.
 
-    Each group ``<family>.<version>`` is read as a job that claims the tables
-    of the topics it committed.  Definitions are validated on the driver
-    (they are a handful of small objects); the result lists every problem
-    per job, or none.
+    The consumer groups ``<job>.<version>`` of one job would run side by side, so
+    each is a handler that claims the tables it committed.  Two versions on one
+    table are reported, as are an unknown start ``mode`` and unknown ``source`` or
+    ``sink`` dialects.  One row per job and problem; ``problem`` is NULL for a job
+    that may start.  Groups and tables are a handful.
     """
-    commits = read_table(spark, tables_dir, "offset_commits")
-    claims = (commits.where(F.col("topic").startswith(PREFIX + "."))
-              .select("group_id", F.substring("topic", len(PREFIX) + 2, 1 << 30).alias("table"))
-              .distinct().collect())
-    by_group: dict[str, list[str]] = {}
+    claims = (read_table(spark, tables_dir, "offset_commits")
+              .where(F.col("topic").startswith(PREFIX + "."))
+              .select("group_id", F.expr(f"substring(topic, {len(PREFIX) + 2})").alias("table"))
+              .groupBy("group_id").agg(F.sort_array(F.collect_set("table")).alias("tables"))
+              .orderBy("group_id").collect())
+    jobs: dict[str, list[Handler]] = {}
     for row in claims:
-        by_group.setdefault(row["group_id"], []).append(row["table"])
-    results = []
-    for group, tables in sorted(by_group.items()):
-        family, _, version = group.rpartition(".")
-        handlers = tuple(Handler(f"{family}:{t}", (t,), lambda b, c: None) for t in sorted(tables))
-        job = JobDefinition(name=family or group, topic_prefix=PREFIX, handlers=handlers,
-                            mode="resume", version=version or "v1")
-        problems = job.problems()
-        results.append((group, ",".join(sorted(tables)), len(problems) == 0,
-                        "; ".join(problems) or None))
-    schema = "job string, tables string, valid boolean, problems string"
-    return spark.createDataFrame(results, schema)
-
+        name = row["group_id"].rpartition(".")[0] or row["group_id"]
+        jobs.setdefault(name, []).append(
+            Handler(row["group_id"], tuple(row["tables"]), lambda batch, ctx: None))
+    found = []
+    for name, handlers in jobs.items():
+        job = JobDefinition(name=name, topic_prefix=PREFIX, handlers=tuple(handlers), mode=mode,
+                            source=Database(source), sink=Database(sink))
+        found += [(name, problem) for problem in job.problems() or [None]]
+    return spark.createDataFrame(found, "job string, problem string")

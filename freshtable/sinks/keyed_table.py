@@ -1,84 +1,65 @@
 """A Parquet table kept fresh by upserts, split into hash buckets of its key.
 
-Plain Parquet has no MERGE.  The table is partitioned by a fixed hash bucket
-of its key, so an upsert only reads and rewrites the buckets its rows touch:
-the merged rows of those buckets are written with dynamic partition
-overwrite, which replaces exactly the written partitions and leaves the rest
-alone.  Tasks write to a staging folder and partitions are swapped at job
-commit, so a failed or retried write leaves the previous version in place.
-One writer per table at a time.
+Plain Parquet has no MERGE.  An upsert reads the buckets that its rows touch and
+writes their new versions beside the old ones; one small file says which version
+of each bucket is current, and replacing it switches them all in one step.  A
+job lost before that step leaves the table as it was.  One writer per table at a
+time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
+
+from freshtable.operators.upsert import VERSION, all_present, keep_latest
+from freshtable.session import estimated_bytes
+from freshtable.shared_files import exists, hadoop_path, read_text, replace_text
 
 BUCKET = "_bucket"
+WRITTEN_IN = "_written_in"
 
 
 class KeyedTable:
     """A bucketed Parquet table keyed on ``keys``.
 
-    ``buckets`` bounds how much one upsert rewrites: a batch touching ``t``
-    keys rewrites at most ``t`` of the ``buckets`` partitions.  Unless given,
-    it is sized when the table is created so a bucket holds about
-    ``bucket_bytes``; a small table is one bucket.
+    Buckets hold about ``bucket_bytes`` each.  Their number is chosen when the
+    table is created and grows with it: an upsert that would leave them more
+    than twice that size deals the whole table out anew.
+
+    What ``read`` returned stays readable until the second upsert after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 buckets: int | None = None, bucket_bytes: int = 128 << 20,
-                 max_buckets: int = 8192):
+                 bucket_bytes: int = 128 << 20):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.bucket_bytes = bucket_bytes
-        self.max_buckets = max_buckets
-        self.schema = None
-        self._given = buckets
-        self.buckets = buckets or self._saved_buckets() or 1
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _saved_buckets(self) -> int | None:
-        """The bucket count the table was created with (kept beside its data)."""
-        hpath, fs = self._fs(self.path + "/_buckets")
-        if not fs.exists(hpath):
-            return None
-        stream = fs.open(hpath)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        self._own_writes: set[str] = set()
+        self._replaced: list[str] = []
 
-    def _save_buckets(self) -> None:
-        hpath, fs = self._fs(self.path + "/_buckets")
-        out = fs.create(hpath, True)
-        try:
-            out.write(bytearray(str(self.buckets).encode()))
-        finally:
-            out.close()
+    def exists(self) -> bool:
+        return exists(self.spark, f"{self.path}/current.json")
 
-    def size_buckets(self, rows: DataFrame, unknown: int = 8) -> int:
-        """Buckets for ``rows``: about ``bucket_bytes`` each, from the plan's size estimate.
+    def _current(self) -> dict:
+        """The table's columns, bucket count and the current write of each bucket."""
+        return json.loads(read_text(self.spark, f"{self.path}/current.json"))
 
-        Spark reports an unknown size as (nearly) ``Long.MaxValue``; such an
-        estimate gives ``unknown`` buckets rather than the maximum.
-        """
-        size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        if size >= 1 << 62:
-            return unknown
-        return max(1, min(self.max_buckets, -(-size // self.bucket_bytes)))
+    @property
+    def buckets(self) -> int:
+        return self._current()["buckets"]
 
-    def bucket_of(self, columns: Sequence[str]) -> Column:
+    def _needed(self, size: int) -> int:
+        return max(1, -(-size // self.bucket_bytes))
+
+    def _bucket_of(self, columns: Sequence[str], buckets: int) -> Column:
         """Bucket number of a row.
 
         A row with a full key goes to the bucket of its key, where any later
@@ -87,71 +68,52 @@ class KeyedTable:
         such rows spread over all buckets instead of piling into the bucket
         of their non-NULL parts.
         """
-        full = F.lit(True)
-        for k in self.keys:
-            full = full & F.col(k).isNotNull()
-        content = [F.col(c) for c in columns if c not in (BUCKET, "_version")]
-        digest = F.when(full, F.xxhash64(*[F.col(k) for k in self.keys])) \
-            .otherwise(F.xxhash64(F.lit("loose"), *content))
-        return F.pmod(digest, F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        hpath, fs = self._fs(self.path + "/_SUCCESS")
-        return fs.exists(hpath)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows.withColumn(BUCKET, self.bucket_of(rows.columns))
-         .hint("rebalance", BUCKET)
-         .write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET)
-         .parquet(self.path))
+        content = [F.col(c) for c in columns if c not in (BUCKET, VERSION)]
+        digest = F.when(all_present(self.keys), F.xxhash64(*self.keys)).otherwise(
+            F.xxhash64(F.lit("loose"), *content))
+        return F.pmod(digest, F.lit(buckets)).cast("int")
+
+    def _place(self, bucket: int, write: str) -> str:
+        return f"{self.path}/{WRITTEN_IN}={write}/{BUCKET}={bucket}"
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write bucketed rows to a folder of their own; bucket -> name of the write."""
+        write = f"w{uuid.uuid4().hex}"
+        rows.write.partitionBy(BUCKET).parquet(f"{self.path}/{WRITTEN_IN}={write}")
+        self._own_writes.add(write)
+        folder, files = hadoop_path(self.spark, f"{self.path}/{WRITTEN_IN}={write}")
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        return {name.split("=")[1]: write for name in names if name.startswith(BUCKET)}
+
+    def _switch(self, schema: StructType, buckets: int, writes: dict[str, str]) -> None:
+        replace_text(self.spark, f"{self.path}/current.json", json.dumps(
+            {"schema": schema.jsonValue(), "buckets": buckets, "writes": writes}))
 
     def create(self, rows: DataFrame, expected_rows: DataFrame | None = None) -> None:
-        """Write the whole table, replacing any earlier version in one job.
+        """Write the whole table, replacing any earlier version in one step.
 
-        The bucket count is sized from ``expected_rows`` (default: ``rows``)
-        unless it was given, and saved beside the data for later runs.
+        The bucket count follows the size of ``expected_rows`` (default: ``rows``).
         """
-        self.buckets = self.size_buckets(expected_rows if expected_rows is not None else rows) \
-            if self._given is None else self._given
-        self.schema = rows.withColumn(BUCKET, self.bucket_of(rows.columns)).schema
-        (rows.withColumn(BUCKET, self.bucket_of(rows.columns))
-         .hint("rebalance", BUCKET)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
-         .partitionBy(BUCKET)
-         .parquet(self.path))
-        self._save_buckets()
-
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.path)
+        sized = expected_rows if expected_rows is not None else rows
+        buckets = self._needed(estimated_bytes(sized, unknown=8 * self.bucket_bytes))
+        placed = rows.withColumn(BUCKET, self._bucket_of(rows.columns, buckets))
+        self._switch(rows.schema, buckets, self._write(placed.hint("rebalance", BUCKET)))
+
+    def _scan(self, current: dict, buckets: set[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(current["schema"])
+        places = [self._place(b, w) for b, w in current["writes"].items()
+                  if buckets is None or b in buckets]
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType(schema.fields).add(WRITTEN_IN, StringType()).add(BUCKET, IntegerType())
+        return (self.spark.read.schema(stored).option("basePath", self.path)
+                .parquet(*places).select(*schema.names))
 
     def read(self) -> DataFrame:
-        """The current rows, without the bucket column."""
-        return self._scan().drop(BUCKET)
-
-    def upsert(self, fresh: DataFrame,
-               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Merge ``fresh`` into the buckets it touches.
-
-        ``merge(old_rows, fresh_rows)`` gives the new rows of the touched
-        buckets.  The touched bucket numbers are at most ``buckets`` rows, a
-        proven bound, so they are broadcast; the semi join on the partition
-        column lets dynamic partition pruning skip the untouched buckets.
-        Only partitions present in the output are replaced, so an empty
-        ``fresh`` leaves the table as it was.
-        """
-        touched = F.broadcast(fresh.select(self.bucket_of(fresh.columns).alias(BUCKET)).distinct())
-        old = (self._scan()
-               .join(touched, on=BUCKET, how="left_semi").drop(BUCKET))
-        merged = merge(old, fresh)
-        self._write(merged, "overwrite")
+        """The current rows."""
+        return self._scan(self._current())
 
-    def upsert_latest(self, fresh: DataFrame, version: str = "_version") -> None:
+    def upsert_latest(self, fresh: DataFrame) -> None:
         """Versioned upsert of ``fresh`` in one shuffle.
 
         Old rows of the touched buckets and the fresh rows are unioned and
@@ -160,28 +122,39 @@ class KeyedTable:
         rows leave that shuffle already grouped by bucket, so each task
         writes whole buckets and no second exchange is needed.
         """
-        from freshtable.operators.upsert import keep_latest
-
-        # the fresh rows feed both the bucket pruning and the merge: compute once
-        tagged = fresh.withColumn(BUCKET, self.bucket_of(fresh.columns)).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        current = self._current()
+        columns = StructType.fromJson(current["schema"]).names
+        fresh = fresh.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if self.buckets == 1:
-                old = self._scan()  # a one-bucket table is rewritten whole
+            buckets = current["buckets"]
+            # one number per bucket at most
+            touched = {str(r[0]) for r in fresh.select(
+                self._bucket_of(columns, buckets).alias(BUCKET)).distinct().collect()}
+            if not touched:
+                return
+            stored = self._scan(current)
+            needed = self._needed(estimated_bytes(stored, unknown=0)
+                                  + estimated_bytes(fresh, unknown=0))
+            kept = current["writes"]
+            if needed > 2 * buckets:
+                buckets, old, kept, tasks = needed, stored, {}, needed
             else:
-                touched = F.broadcast(tagged.select(BUCKET).distinct())
-                old = self._scan().join(touched, on=BUCKET, how="left_semi")
-            cols = [c for c in old.columns]
-            both = (old.select(*cols, F.lit(False).alias("_fresh"))
-                    .unionByName(tagged.select(*cols, F.lit(True).alias("_fresh"))))
-            placed = both.repartition(self.buckets, BUCKET)
-            merged = keep_latest(placed, self.keys, version, partition_cols=[BUCKET])
-            (merged.select(*cols).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path))
+                old, tasks = self._scan(current, touched), len(touched)
+            both = (old.withColumn("_fresh", F.lit(False))
+                    .unionByName(fresh.withColumn("_fresh", F.lit(True)))
+                    .withColumn(BUCKET, self._bucket_of(columns, buckets)))
+            merged = keep_latest(both.repartition(tasks, BUCKET), self.keys,
+                                 partition_cols=[BUCKET])
+            writes = kept | self._write(merged.select(*columns, BUCKET))
         finally:
-            tagged.unpersist()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without reading the table."""
-        self._write(rows, "append")
+            fresh.unpersist()
+        self._switch(StructType.fromJson(current["schema"]), buckets, writes)
+        self._clean(current["writes"], writes)
+
+    def _clean(self, before: dict[str, str], after: dict[str, str]) -> None:
+        """Remove what this object wrote and replaced in the upsert before this one."""
+        for place in self._replaced:
+            folder, files = hadoop_path(self.spark, place)
+            files.delete(folder, True)
+        self._replaced = [self._place(b, w) for b, w in before.items()
+                          if after.get(b) != w and w in self._own_writes]

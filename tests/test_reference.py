@@ -85,7 +85,19 @@ def test_resumed_refresh_repeats_at_most_one_batch(spark):
             assert times == want[row]
 
 
+def _problems(rows):
+    return {(r["job"], r["problem"]) for r in rows.collect()}
+
+
 def test_job_definitions_from_commit_log(spark):
-    rows = sync.job_definition_validate(spark, data_dir("sf0.001")).collect()
-    assert rows and all(r["valid"] and r["problems"] is None for r in rows)
-    assert {r["job"] for r in rows} == {"user_handle.v1", "user_handle.v2", "order_handle.v1"}
+    tables = data_dir("sf0.001")
+    clash = ("user_handle", "table t_user is claimed by user_handle.v1, user_handle.v2")
+    assert _problems(sync.job_definition_validate(spark, tables)) == {
+        clash, ("order_handle", None)}
+    # a start mode and a dialect that do not exist
+    found = _problems(sync.job_definition_validate(spark, tables, mode="newest", sink="paper"))
+    assert clash in found
+    for job in ("user_handle", "order_handle"):
+        texts = [problem for name, problem in found if name == job]
+        assert any("start mode 'newest'" in text for text in texts)
+        assert any("sink dialect 'paper'" in text for text in texts)

@@ -2,12 +2,15 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from freshtable.operators.upsert import VERSION, upsert_outcomes, upsert_versioned
+from freshtable.operators.upsert import VERSION, keep_latest, upsert_outcomes
 from freshtable.plans.definitions import JobDefinition
 from freshtable.plans.handlers import USER_INCOME, HandlerContext, run_handlers
 from freshtable.plans.sync_jobs import user_target
+from freshtable.sinks.keyed_table import KeyedTable
+from freshtable.sinks.rejects import append_rejects
 
 USERS = [
     (1, "Ann", "111", "new"), (2, "Bo", "222", "b"), (3, "Cy", "333", None),
@@ -78,11 +81,68 @@ def test_versioned_upsert_keeps_newer_rows_and_repeats(spark):
     fresh = (spark.createDataFrame([("B", "2", "f2"), ("C", "3", "f3")],
                                    "name string, phone string, address string")
              .withColumn(VERSION, v(3)))
-    merged = upsert_versioned(target, fresh, ["name", "phone"])
+    merged = keep_latest(target.withColumn("_fresh", F.lit(False)).unionByName(
+        fresh.withColumn("_fresh", F.lit(True))), ["name", "phone"])
     out = Counter(tuple(r)[:3] for r in merged.collect())
     assert out == Counter([("A", "1", "t1"), ("A", "1", "t1"), ("B", "2", "t2"), ("C", "3", "f3")])
 
 
+def _numbers(spark, first, last, text):
+    return spark.range(first, last).select(
+        "id", F.concat(F.lit(text), F.col("id").cast("string")).alias("text"),
+        F.lit(None).cast("struct<window_start:timestamp,batch_no:int>").alias(VERSION))
+
+
+def test_buckets_grow_with_the_table(spark, run_dir):
+    table = KeyedTable(spark, run_dir, ["id"], bucket_bytes=4096)
+    table.create(_numbers(spark, 0, 0, ""), expected_rows=_numbers(spark, 0, 1, ""))
+    assert table.buckets == 1 and table.read().count() == 0
+    table.upsert_latest(_numbers(spark, 0, 2000, "old"))
+    grown = table.buckets
+    assert grown > 4
+    # opened again, the table keeps its buckets and finds every row
+    again = KeyedTable(spark, run_dir, ["id"], bucket_bytes=1 << 20)
+    for _ in range(3):
+        again.upsert_latest(_numbers(spark, 1000, 1010, "new"))
+    assert again.buckets == grown
+    rows = {r["id"]: r["text"] for r in again.read().collect()}
+    assert len(rows) == again.read().count() == 2000
+    assert rows[1000] == "new1000" and rows[999] == "old999"
+
+
+def test_a_stop_before_the_switch_leaves_the_old_table(spark, run_dir, monkeypatch):
+    table = KeyedTable(spark, run_dir, ["id"])
+    table.create(_numbers(spark, 0, 10, "old"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")  # a made-up failure for the test
+
+    monkeypatch.setattr(table, "_switch", stop)
+    with pytest.raises(RuntimeError):
+        table.upsert_latest(_numbers(spark, 0, 20, "new"))
+    found = KeyedTable(spark, run_dir, ["id"])
+    assert {r["text"] for r in found.read().collect()} == {f"old{n}" for n in range(10)}
+    found.upsert_latest(_numbers(spark, 0, 20, "new"))
+    assert {r["text"] for r in found.read().collect()} == {f"new{n}" for n in range(20)}
+
+
+def test_rejected_user_changes_are_replayed(spark, run_dir):
+    from freshtable.plans import sync_jobs as sync
+
+    users = spark.createDataFrame(USERS, "id long, name string, phone string, address string")
+    users.withColumn("updated_at", F.lit(None).cast("timestamp")).write.parquet(
+        f"{run_dir}/tables/ods_user.parquet")
+    target = user_target(spark, run_dir, spark.createDataFrame(
+        TARGET, "name string, phone string, address string"))
+    changed = _batch(spark, CHANGED).withColumn("error", F.lit("made up for the test"))
+    append_rejects(changed, f"{run_dir}/rejects", "handler")
+    arguments = (spark, f"{run_dir}/tables", run_dir, {"ads_user_income": target},
+                 f"{run_dir}/rejects")
+    assert sync.replay_rejects(*arguments) == len(CHANGED)
+    assert Counter(tuple(r)[:3] for r in target.read().collect()) == EXPECTED
+    assert sync.replay_rejects(*arguments) == 0
+
+
 def test_outcomes_count_fresh_rows_once(spark):
     target = spark.createDataFrame([("A", "1", "x"), ("A", "1", "y"), ("B", "2", None), (None, "3", "z")],
                                    "name string, phone string, address string")
