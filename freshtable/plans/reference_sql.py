@@ -366,3 +366,26 @@ UNION ALL SELECT name, phone, address FROM loose
 UNION ALL
 SELECT name, phone, address FROM ads_user_income t
 WHERE NOT EXISTS (SELECT 1 FROM keyed f WHERE f.name = t.name AND f.phone = t.phone)"""
+
+USER_ORDER_TOTALS_SYNC = WITH_RECORDS[:-2] + f""",
+changes AS (SELECT topic, id, user_id FROM records
+            WHERE topic IN ('{PREFIX}.t_user', '{PREFIX}.t_order') AND NOT corrupt),
+affected AS (
+  SELECT id FROM changes WHERE topic = '{PREFIX}.t_user'
+  UNION SELECT user_id FROM changes WHERE topic = '{PREFIX}.t_order'
+  UNION SELECT user_id FROM ods_order
+        WHERE id IN (SELECT id FROM changes WHERE topic = '{PREFIX}.t_order'))
+SELECT u.id, u.name, u.phone, count(o.id) AS orders,
+       coalesce(sum(o.amount), 0)::DECIMAL(24,2) AS total_amount, max(o.created_at) AS last_order_at
+FROM ods_user u LEFT JOIN ods_order o ON o.user_id = u.id
+WHERE u.id IN (SELECT id FROM affected) GROUP BY u.id, u.name, u.phone"""
+
+RESUME_START_OFFSETS = f"""
+WITH parts AS (SELECT topic, kpartition FROM change_messages
+               UNION SELECT topic, kpartition FROM offset_commits)
+SELECT g.group_id, p.topic, p.kpartition, coalesce(
+  (SELECT c.committed_offset FROM offset_commits c
+   WHERE c.group_id = g.group_id AND c.topic = p.topic AND c.kpartition = p.kpartition
+   ORDER BY c.committed_at DESC, c.committed_offset DESC LIMIT 1), -1) AS start_offset
+FROM parts p, (SELECT DISTINCT group_id FROM offset_commits) g
+WHERE p.topic IN ('{PREFIX}.t_user', '{PREFIX}.t_order')"""

@@ -86,7 +86,8 @@ def parse_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
     return parsed
 
 
-def compact_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
+def compact_and_quarantine(records: DataFrame, rejects_path: str,
+                           extra: tuple[str, ...] = ()) -> DataFrame:
     """Reduce parsed records to what a one-batch refresh needs, in one pass.
 
     One aggregation gives a row per readable ``(table, key)`` and a row per
@@ -94,11 +95,12 @@ def compact_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
     stands for (copies included).  Partial aggregation collapses hot keys and
     redelivered copies before the shuffle, and only this compact table is
     checkpointed - the changed keys, not every message.  Corrupt rows are
-    expanded back to one per message in the rejects table.
+    expanded back to one per message in the rejects table.  ``extra`` names
+    further fields of readable records to keep beside the key.
     """
     bad = F.col("corrupt")
     compact = (records.groupBy(
-        "table_name", "corrupt", F.when(~bad, F.col("id")).alias("id"),
+        "table_name", "corrupt", *[F.when(~bad, F.col(c)).alias(c) for c in ("id", *extra)],
         F.when(bad, F.col("kpartition")).alias("kpartition"),
         F.when(bad, F.col("koffset")).alias("koffset"),
         F.when(bad, F.col("value")).alias("value"),
@@ -372,6 +374,38 @@ def custom_batch_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target.read().select("id", "orders", "amount")
 
 
+def user_order_totals_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep order totals per user fresh from user and order changes.
+
+    A user is recomputed, over all of their current orders, when they changed,
+    when one of their orders did, or when an order's message names them (it may
+    since have been deleted or given to somebody else).
+    """
+    run_dir = new_run_dir(spark, "user_order_totals_sync")
+    users = read_table(spark, tables_dir, "ods_user").select("id", "name", "phone")
+    orders = read_table(spark, tables_dir, "ods_order")
+    records = handled_records(spark, tables_dir, extra_long_fields=["user_id"])
+    changes = compact_and_quarantine(records, f"{run_dir}/rejects", ("user_id",)).where(
+        ~F.col("corrupt"))
+    of_orders = changes.where(F.col("table_name") == ORDER_TABLE)
+    affected = (changes.where(F.col("table_name") == USER_TABLE).select("id")
+                .unionByName(of_orders.select(F.col("user_id").alias("id")))
+                .unionByName(lookup_changed(orders, of_orders.select("id").distinct())
+                             .select(F.col("user_id").alias("id")))
+                .where(F.col("id").isNotNull()).distinct())
+    totals = (orders.groupBy(F.col("user_id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"),
+                   F.max("created_at").alias("last_order_at")))
+    rows = lookup_changed(users, affected).join(totals, on="id", how="left").select(
+        "id", "name", "phone", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("total_amount", F.lit(0)).cast("decimal(24,2)").alias("total_amount"),
+        "last_order_at", F.lit(None).cast(VERSION_TYPE).alias(VERSION))
+    table = KeyedTable(spark, f"{run_dir}/user_order_totals", ["id"])
+    table.create(spark.createDataFrame([], rows.schema), expected_rows=users)
+    table.upsert_latest(rows)
+    return table.read().drop(VERSION)
+
+
 # --- checks of the target against the source ----------------------------------
 
 def source_target_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,6 +485,26 @@ def start_position_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chosen.select("kpartition", "koffset", "arrival_ts", "value")
 
 
+def resume_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each consumer group starts in every partition when it resumes.
+
+    Every group reads the topics of both handled tables.  A partition without a
+    commit of the group starts at its end (-1): only records that arrive later.
+    """
+    topics = [f"{PREFIX}.{table}" for table in (USER_TABLE, ORDER_TABLE)]
+    commits = read_table(spark, tables_dir, "offset_commits")
+    # consumer groups are configured by hand, so there are a handful
+    groups = [row[0] for row in commits.select("group_id").distinct().collect()]
+    partitions = (messages(spark, tables_dir).select("topic", "kpartition")
+                  .unionByName(commits.select("topic", "kpartition"))
+                  .where(F.col("topic").isin(topics)).distinct())
+    wanted = partitions.withColumn("group_id", F.explode(
+        F.array(*[F.lit(group) for group in groups]).cast("array<string>")))
+    current = progress.current_offsets(commits)
+    return wanted.join(current, on=progress.PARTITION, how="left").select(
+        *progress.PARTITION, F.coalesce("committed_offset", F.lit(-1)).alias("start_offset"))
+
+
 def job_definition_validate(spark: SparkSession, tables_dir: str, mode: str = "resume",
                             source: str = "mysql", sink: str = "postgresql") -> DataFrame:
     """Check, before a deployment, the jobs that the commit log shows as running.

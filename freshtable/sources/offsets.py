@@ -69,9 +69,9 @@ def kafka_starting_offsets(offsets: DataFrame, partitions: Mapping[str, int]) ->
     ``offsets`` holds one group's ``topic, kpartition, committed_offset``:
     one row per topic partition, a small bounded set, so it is fetched.
     ``partitions`` is how many each topic has.  Spark wants every one of them
-    listed; those without a commit start at the earliest offset (-2).
+    listed; those without a commit start at their end (-1).
     """
-    chosen = {topic: {str(part): -2 for part in range(count)}
+    chosen = {topic: {str(part): -1 for part in range(count)}
               for topic, count in partitions.items()}
     for row in offsets.where(F.col("topic").isin(list(partitions))).collect():
         chosen[row["topic"]][str(row["kpartition"])] = int(row["committed_offset"])

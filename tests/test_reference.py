@@ -55,6 +55,8 @@ JOBS = {
     "committed_offsets_current": (sync.committed_offsets_current, ref.COMMITTED_OFFSETS_CURRENT),
     "consumer_lag": (sync.consumer_lag, ref.CONSUMER_LAG),
     "start_position_select": (sync.start_position_select, ref.START_POSITION_SELECT),
+    "resume_start_offsets": (sync.resume_start_offsets, ref.RESUME_START_OFFSETS),
+    "user_order_totals_sync": (sync.user_order_totals_sync, ref.USER_ORDER_TOTALS_SYNC),
     "parallel_jobs_sync": (streams.parallel_jobs_sync, ref.PARALLEL_JOBS_SYNC),
     "count_or_time_batches_stream": (replay.count_or_time_batches_stream,
                                      ref.COUNT_OR_TIME_BATCHES),

@@ -28,4 +28,4 @@ def test_current_offsets_and_kafka_start(spark):
     current = {(r["kpartition"]): r["committed_offset"] for r in current_offsets(commits).collect()}
     assert current == {0: 7, 1: 6}  # a backward reset counts; ties take the larger offset
     start = json.loads(kafka_starting_offsets(current_offsets(commits), {"t": 3, "u": 1}))
-    assert start == {"t": {"0": 7, "1": 6, "2": -2}, "u": {"0": -2}}
+    assert start == {"t": {"0": 7, "1": 6, "2": -1}, "u": {"0": -1}}
