@@ -258,16 +258,24 @@ def _two_table_job(order_handler: Handler, on_error: str = "quarantine") -> JobD
                          handlers=(USER_INCOME, order_handler), on_error=on_error).validate()
 
 
-def multi_table_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One job for ``t_user`` and ``t_order``: route, write both targets, quarantine
-    corrupt records and report unrouted tables.  Returns records per table and outcome."""
+def refresh_both_tables(spark: SparkSession,
+                        tables_dir: str) -> tuple[DataFrame, dict[str, KeyedTable]]:
+    """One job for ``t_user`` and ``t_order``: its records per table and outcome,
+    and the two targets that it wrote."""
     run_dir = new_run_dir(spark, "multi_table_sync")
     targets = {"ads_user_income": user_target(spark, run_dir,
                                               read_table(spark, tables_dir, "ads_user_income")),
                "order_mirror": order_mirror_target(spark, run_dir,
                                                    read_table(spark, tables_dir, "ods_order"))}
     records = rec.change_records(messages(spark, tables_dir), PREFIX)
-    return refresh(spark, tables_dir, _two_table_job(ORDER_MIRROR), records, run_dir, targets)
+    return refresh(spark, tables_dir, _two_table_job(ORDER_MIRROR), records, run_dir,
+                   targets), targets
+
+
+def multi_table_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One job for ``t_user`` and ``t_order``: route, write both targets, quarantine
+    corrupt records and report unrouted tables.  Returns records per table and outcome."""
+    return refresh_both_tables(spark, tables_dir)[0]
 
 
 def _failing_batches_run(spark: SparkSession, tables_dir: str):

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from freshtable.plans.definitions import JobDefinition, validate_all
 from freshtable.plans.estate import PREFIX
-from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
+from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME, USER_KEY
 from freshtable.plans.sync_jobs import (order_mirror_target, source_reader,
                                         user_target)
 from freshtable.session import new_run_dir, table_path
+from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sources.tables import read_table
 from freshtable.streaming.refresh import StreamSetup, apply_start_mode, start_refresh
 from freshtable.streaming.sources import read_change_files
 
 
-
 def landed_path(tables_dir: str) -> str:
     """The landed messages as a pattern, which streams need to accept a single file."""
     return table_path(tables_dir, "change_message[s]")
 
 
-def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_parallel_jobs(spark: SparkSession,
+                      tables_dir: str) -> tuple[DataFrame, dict[str, KeyedTable]]:
     """Two refresh jobs side by side on the same topics, each with its own
     subscriptions, checkpoint and target.
 
@@ -30,7 +31,7 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     both read every landed record from the earliest offset, and each micro-
     batch is handled as one batch.  One job failing does not stop the other:
     each is its own streaming query.  Returns, per job and subscribed table,
-    how many records the job received.
+    how many records the job received, and the targets.
     """
     run_dir = new_run_dir(spark, "parallel_jobs_sync")
     users = JobDefinition(name="user_income", topic_prefix=PREFIX, handlers=(USER_INCOME,),
@@ -63,7 +64,12 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise failures[0]
     received = spark.read.parquet(setup.received_path)
     return (received.groupBy(F.col("job_name").alias("job"), "table_name")
-            .agg(F.sum("records").cast("long").alias("records")))
+            .agg(F.sum("records").cast("long").alias("records"))), targets
+
+
+def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that each of two jobs received per table, run side by side."""
+    return run_parallel_jobs(spark, tables_dir)[0]
 
 
 def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str,
@@ -83,9 +89,6 @@ def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str
     ``resume`` needs ``committed`` offsets).  Returns the running refresh and
     the target table.
     """
-    from freshtable.sinks.keyed_table import KeyedTable
-    from freshtable.plans.handlers import USER_KEY
-
     job = JobDefinition(name="user_income", topic_prefix=PREFIX,
                         handlers=(USER_INCOME,),
                         mode=mode, version=version).validate()

@@ -87,6 +87,16 @@ def test_resumed_refresh_repeats_at_most_one_batch(spark):
             assert times == want[row]
 
 
+@pytest.mark.parametrize("run", [sync.refresh_both_tables, streams.run_parallel_jobs])
+def test_jobs_on_two_tables_write_both_targets(spark, run):
+    tables = data_dir("sf0.001")
+    _, targets = run(spark, tables)
+    assert_same_rows(targets["ads_user_income"].read().drop("_version"), ref.USER_INCOME_SYNC,
+                     tables)
+    assert_same_rows(targets["order_mirror"].read().drop("_version"), ref.ORDER_MIRROR_SYNC,
+                     tables)
+
+
 def _problems(rows):
     return {(r["job"], r["problem"]) for r in rows.collect()}
 
