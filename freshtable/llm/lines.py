@@ -72,8 +72,8 @@ def shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
              .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("key_a"),
                      F.xxhash64(F.lit("second"), "key").alias("key_b")))
     lines = stored(lines, "document-lines")
-    common = (lines.groupBy(*KEY).agg(F.count_distinct("doc_id").alias("docs"))
-              .where(F.col("docs") >= min_docs).select(*KEY))
+    common = stored(lines.groupBy(*KEY).agg(F.count_distinct("doc_id").alias("docs"))
+                    .where(F.col("docs") >= min_docs).select(*KEY), "common-lines")
     return stored(lines.join(common, KEY), "shared-lines")
 
 
