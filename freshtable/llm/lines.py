@@ -91,7 +91,8 @@ def repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, min_docs: int
             batch = batch.where(F.col("doc_id") > low)
         if high is not None:
             batch = batch.where(F.col("doc_id") <= high)
-        held.add(held.unseen(batch.groupBy(*KEY).agg(F.max("doc_id").alias("doc_id"))))
+        # Stored, since Spark would else join the runs with every copy of a line.
+        held.add(held.unseen(stored(batch.groupBy(*KEY).agg(F.max("doc_id").alias("doc_id")), "line-batch")))
     for run in held.runs():
         lines = lines.join(run, [*KEY, "doc_id"], "left_anti")
     return lines
