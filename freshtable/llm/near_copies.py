@@ -86,7 +86,6 @@ def fingerprint(spark: SparkSession, text: str | Column = "text") -> Column:
     return simhash(text)
 
 
-
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a < b`` of the distinct values in ``fp`` that differ in few bits.
 
@@ -113,15 +112,20 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def near_copy_groups(docs: DataFrame, *, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` of every document."""
-    prints = stored(docs.select("doc_id", fingerprint(docs.sparkSession).alias("fp")), "fingerprints")
+    """``doc_id``, ``text_hash``, ``fp``, ``component_id`` and ``root`` of every document.
+
+    ``component_id`` is the smallest id of the group, and ``root`` the smallest
+    fingerprint, which tells groups apart even where rows repeat an id.
+    """
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                fingerprint(docs.sparkSession).alias("fp")), "fingerprints")
     classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "fingerprint-classes")
     links = linked_fingerprints(classes.select("fp"), max_bits)
     groups = connected_components(links)
     named = (classes.join(groups, classes["fp"] == groups["node"], "left")
              .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_print = stored(named.join(least, "root").select("fp", "component_id"), "fingerprint-groups")
+    of_print = stored(named.join(least, "root").select("fp", "component_id", "root"), "fingerprint-groups")
     return prints.join(of_print, "fp")
 
 
@@ -135,10 +139,14 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Of rows that repeat that id, one stays.  Documents with a null id are in no
-    group and stay.
+    One row of each group stays, also where rows repeat an id with other texts.
+    Documents with a null id are in no group and stay.
     """
     known = docs.where("doc_id IS NOT NULL")
-    kept = near_copy_groups(known).where("doc_id = component_id").select("doc_id").distinct()
-    return (known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = (near_copy_groups(known).groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
+            .select(F.col("least.doc_id").alias("_id"), F.col("least.text_hash").alias("_hash")))
+    # The row travels as one column, so its names clash with none made here.
+    rows = known.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
+                        F.xxhash64("text").alias("_hash"))
+    return (rows.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
             .union(docs.where("doc_id IS NULL")))

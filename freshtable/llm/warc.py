@@ -3,7 +3,8 @@
 Each record is a gzip member of its own.  The reader checks every member's
 checksum, every record's length and every payload's digest.  After a failed
 check it searches for the next member or version line that reads well, goes on
-from there, and reports the bytes between as a gap.
+from there, and reports the bytes between as a gap.  A member that holds many
+records is searched in the same way, so one bad record does not cost the others.
 """
 
 from __future__ import annotations
@@ -146,26 +147,52 @@ def read_member(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(out), end - len(reader.unused_data) - at
 
 
-def read_entry(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records that begin at ``at`` and the bytes they take."""
+def member_records(content: bytes) -> tuple[list[Record], list[str]]:
+    """The records of a member's content, and a note on each stretch that fails its checks."""
+    records, gaps, at, broken = [], [], 0, None
+    while at < len(content) or broken:
+        try:
+            record = parse_record(content, at) if at < len(content) else None
+        except ValueError as error:
+            broken = broken or (at, str(error))
+            after = content.find(VERSION_START, at + 1)
+            at = after if after >= 0 else len(content)
+            continue
+        if broken:
+            gaps.append(f"{broken[1]} in bytes {broken[0]} to {at} of the member's content")
+            broken = None
+        if record:
+            records.append(record)
+            at += record.length
+    return records, gaps
+
+
+def read_entry(data: bytes, at: int) -> tuple[list[Record], int, list[str]]:
+    """The records that begin at ``at``, the bytes they take, and gaps between them.
+
+    ValueError when nothing there reads well.
+    """
     if not data.startswith(MEMBER_START, at):
         record = parse_record(data, at)
-        return [record], record.length
+        return [record], record.length, []
     content, length = read_member(data, at)
-    records, inner = [], 0
-    while inner < len(content):
-        records.append(parse_record(content, inner))
-        inner += records[-1].length
-    return records, length
+    records, gaps = member_records(content)
+    if gaps and not records:
+        raise ValueError(gaps[0])
+    return records, length, gaps
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, list[Record]]]:
-    """Offset, length, problem and records of each entry; a gap has a problem and no records."""
+    """Offset, length, problem and records of each entry; a gap has a problem and no records.
+
+    A gap inside a member has the member's place, and its problem says where it lies.
+    """
     at = 0
     while at < len(data):
         try:
-            records, length = read_entry(data, at)
+            records, length, gaps = read_entry(data, at)
             yield at, length, None, records
+            yield from ((at, length, gap, []) for gap in gaps)
             at += length
             continue
         except ValueError as error:

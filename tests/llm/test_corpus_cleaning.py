@@ -115,8 +115,11 @@ def test_near_copies_link_all_close_fingerprints(spark):
                     group[a] = min(group[a], group[b])
     out = near_copies.near_copy_groups(_docs(spark, texts)).collect()
     assert {r.doc_id: (r.fp % (1 << 64), r.component_id) for r in out} == dict(enumerate(zip(prints, group, strict=True)))
-    docs = _docs(spark, [*texts, "x y", "lonely"], [*range(len(texts)), None, 0])
-    assert near_copies.one_of_each_group(spark, docs, "").where("doc_id IS NULL").count() == 1
+    docs = _docs(spark, [*texts, "x y", "lonely", texts[0]], [*range(len(texts)), None, 0, 0])
+    kept = near_copies.one_of_each_group(spark, docs, "")
+    want = [(k, texts[k]) for k in sorted(set(group))] + [(None, "x y"), (0, "lonely")]
+    assert sorted(map(str, ((row.doc_id, row.text) for row in kept.collect()))) == sorted(map(str, want))
+    assert kept.columns == docs.columns
 
 
 def test_benchmark_items_found_in_documents(spark):
@@ -201,3 +204,10 @@ def test_archives_read_back_after_damage(spark, run_dir):
     assert [(at, size) for at, size, problem, _ in again if problem] == [(0, 4), (offset + 4, length)]
     plain = b"".join(warc.read_member(data, at)[0] for at, *_ in entries)
     assert sum(len(found) for *_, found in warc.salvage(plain)) == len(pages)
+    # One member with all records, the third of them deliberately corrupted.
+    size = [len(warc.read_member(data, at)[0]) for at, *_ in entries]
+    low = sum(size[:2])
+    whole = warc.gzip_member(plain[:low] + b"X" + plain[low + 1:])
+    first, gap = [entry for entry in warc.salvage(whole) if entry[2] or entry[3]]
+    assert len(first[3]) == len(pages) - 1
+    assert gap[3] == [] and f"bytes {low} to {low + size[2]} of the member" in gap[2]
