@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshtable.llm.sampling import id_remainder
+from freshtable.llm.sampling import id_remainder, in_lowest
 from freshtable.llm.words import by_slices, mix, pieces, text_bytes
 from freshtable.session import ship_package, table_path
 
@@ -134,9 +134,10 @@ def train_languages(docs: DataFrame, *, max_docs: int = MAX_DOCS_PER_LANGUAGE,
     it, the ``max_grams`` most used first.  Rows without a language are left out.
     """
     ship_package(docs.sparkSession)
-    order = Window.partitionBy("lang").orderBy("pick", "doc_id")
-    picked = (docs.where("lang IS NOT NULL")
-              .select("lang", "doc_id", F.xxhash64("doc_id").alias("pick"))
+    rows = docs.where("lang IS NOT NULL").select("lang", "doc_id")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("count"))      # a row per language
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = (rows.join(F.broadcast(counts), "lang").where(in_lowest("doc_id", max_docs, F.col("count")))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_docs)
               .select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct())
     sample = (docs.select("doc_id", "lang", "text")

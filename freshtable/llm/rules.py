@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshtable.llm.sampling import labelled_ids
 from freshtable.llm.storage import stored
 from freshtable.session import table_path
 
@@ -134,9 +135,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang"
     """
     figures = stored(text_figures(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")),
                      "text-figures")
-    picked = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-              .distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
-              .where("quality = 1").select("doc_id"))
+    picked = labelled_ids(labels, "quality", max_labelled).where("quality = 1").select("doc_id")
     good = figures.join(F.broadcast(picked), "doc_id").where(~base_failed())
     cutoffs = choose_cutoffs(good).withColumnRenamed("stratum", "_stratum")
     passed = F.lit(True)
