@@ -101,6 +101,28 @@ def variant_long(field: Column, exact: Column) -> Column:
     return F.struct(value.alias("value"), (null_like | value.isNotNull()).alias("ok"))
 
 
+def field_types(value: Column) -> Column:
+    """Every top-level field of a message with its JSON type, as an array of structs.
+
+    Types are ``string``, ``number``, ``boolean``, ``null``, ``object`` and
+    ``array``.  Of a repeated field name the first value counts.  NULL when the
+    text is not a readable JSON object.
+    """
+    fields = F.map_entries(F.from_json(value, "MAP<STRING, VARIANT>", JSON_OPTIONS))
+    first = F.filter(fields, lambda one, at: F.array_position(
+        F.transform(fields, lambda other: other["key"]), one["key"]) == at + 1)
+
+    def typed(one: Column) -> Column:
+        kind = F.schema_of_variant(one["value"])
+        name = (F.when(one["value"].isNull() | (kind == "VOID"), "null")
+                .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+                .when(kind.startswith("OBJECT"), "object")
+                .when(kind.startswith("ARRAY"), "array").otherwise("number"))
+        return F.struct(one["key"].alias("field"), name.alias("type"))
+
+    return F.transform(first, typed)
+
+
 def variant_text(field: Column) -> Column:
     """The text of a VARIANT field when it is a JSON string, else NULL."""
     return F.when(F.schema_of_variant(field) == "STRING",

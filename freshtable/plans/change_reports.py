@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshtable.functions.json_keys import exact_number, parse_message, variant_long, variant_text
+from freshtable.functions.json_keys import (exact_number, field_types, parse_message,
+                                            variant_long, variant_text)
 from freshtable.operators import records as rec
 from freshtable.operators.batching import (arrival_windows, assign_batches,
                                            batch_id_lists, batch_summary, day_of,
@@ -19,6 +20,7 @@ from freshtable.plans.estate import (HANDLED, HANDLER_OF, ORDER_TABLE, PREFIX,
                                      USER_TABLE, handled_records, messages)
 from freshtable.session import new_run_dir
 from freshtable.sinks.rejects import append_rejects, read_rejects
+from freshtable.sources.offsets import commit_times
 from freshtable.sources.tables import read_table
 
 BATCH_COLUMNS = ["table_name", "window_start", "batch_no", "n", "first_arrival",
@@ -254,6 +256,36 @@ def change_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "corrupt", "null_ids"))
 
 
+def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level fields and JSON types that each topic's messages carry.
+
+    Shows what a field mapping can rely on, and when a producer changed its
+    messages.  Redelivered copies count once; unreadable messages give nothing.
+    """
+    msgs = rec.dedupe_redelivered(messages(spark, tables_dir).select(
+        "topic", "kpartition", "koffset", "value", "arrival_ts"))
+    return (msgs.select("topic", "arrival_ts", F.inline(field_types(F.col("value"))))
+            .groupBy("topic", "field", "type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_arrival"),
+                 F.max("arrival_ts").alias("last_arrival")))
+
+
+def change_commit_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delay from a change's landing to each group's commit past it, in seconds.
+
+    ``pending`` counts the changes that the group has not committed past.
+    """
+    unique = messages(spark, tables_dir).groupBy("topic", "kpartition", "koffset").agg(
+        F.max("arrival_ts").alias("arrival_ts"))
+    times = commit_times(unique, read_table(spark, tables_dir, "offset_commits"))
+    delay = F.unix_micros("done_at") - F.unix_micros("arrival_ts")
+    return (times.groupBy("group_id", "topic", day_of(F.col("arrival_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 (F.count(F.lit(1)) - F.count("done_at")).alias("pending"),
+                 (F.avg(delay) / 1_000_000).alias("avg_delay_s"),
+                 (F.max(delay) / 1_000_000).alias("max_delay_s")))
+
+
 def offset_continuity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset gaps and redelivered copies per landed topic partition."""
     msgs = messages(spark, tables_dir).select("topic", "kpartition", "koffset")

@@ -16,6 +16,7 @@ from freshtable.sources.tables import read_table
 PREFIX = "ods.v1.prod.crm"
 USER_TABLE = "t_user"
 ORDER_TABLE = "t_order"
+TAG_TABLE = "t_user_tag"
 HANDLED = (USER_TABLE, ORDER_TABLE)
 HANDLER_OF = {USER_TABLE: "user_income", ORDER_TABLE: "order_mirror"}
 USER_GROUP = "user_handle.v1"

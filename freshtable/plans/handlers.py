@@ -90,6 +90,24 @@ def order_mirror_process(batch: DataFrame, ctx: HandlerContext) -> None:
         order_mirror_rows(batch, ctx.read_source("ods_order")))
 
 
+def wide_order_process(match: str) -> Callable[[DataFrame, HandlerContext], None]:
+    """Refresh the wide orders whose ``match`` column is among the changed ids.
+
+    Rows are read from both sources as they are now, so they replace what earlier
+    batches wrote, whichever table's change came first.
+    """
+    def process(batch: DataFrame, ctx: HandlerContext) -> None:
+        changed = batch.where(F.col("id").isNotNull()).select(F.col("id").alias(match)).distinct()
+        orders = ctx.read_source("ods_order").join(changed, on=match, how="left_semi")
+        users = ctx.read_source("ods_user").select(
+            F.col("id").alias("user_id"), *(F.col(name).alias(f"user_{name}") for name in USER_FIELDS))
+        ctx.targets["order_wide"].upsert_latest(
+            orders.join(users, on="user_id", how="left")
+            .withColumn(VERSION, F.lit(None).cast("struct<window_start:timestamp,batch_no:int>")))
+
+    return process
+
+
 def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:
     """Batches holding a record with a NULL id, with the error to record."""
     keys = [c for c in ("table_name", "window_start", "batch_no") if c in batch.columns]
@@ -102,6 +120,8 @@ def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:
 
 USER_INCOME = Handler("user_income", ("t_user",), user_income_process)
 ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process)
+WIDE_ORDERS = (Handler("wide_orders_of_users", ("t_user",), wide_order_process("user_id")),
+               Handler("wide_orders", ("t_order",), wide_order_process("id")))
 STRICT_ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process,
                               check=refuse_batches_with_null_ids)
 

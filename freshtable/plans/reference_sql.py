@@ -389,3 +389,49 @@ SELECT g.group_id, p.topic, p.kpartition, coalesce(
    ORDER BY c.committed_at DESC, c.committed_offset DESC LIMIT 1), -1) AS start_offset
 FROM parts p, (SELECT DISTINCT group_id FROM offset_commits) g
 WHERE p.topic IN ('{PREFIX}.t_user', '{PREFIX}.t_order')"""
+
+MESSAGE_FIELD_PROFILE = WITH_RECORDS + """
+once AS (SELECT DISTINCT topic, kpartition, koffset, arrival_ts, js::VARCHAR AS js FROM obj
+         WHERE js IS NOT NULL),
+found AS (SELECT topic, arrival_ts, js, unnest(json_keys(js::JSON)) AS field FROM once)
+SELECT topic, field,
+       CASE json_type(js::JSON, '$."' || field || '"')
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type,
+       count(*) AS records, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM found GROUP BY ALL"""
+
+CHANGE_COMMIT_DELAY = """
+WITH once AS (SELECT DISTINCT topic, kpartition, koffset, arrival_ts FROM change_messages),
+readers AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+done AS (
+  SELECT r.group_id, o.topic, o.kpartition, o.koffset, o.arrival_ts, min(c.committed_at) AS done_at
+  FROM once o JOIN readers r ON r.topic = o.topic
+  LEFT JOIN offset_commits c ON c.group_id = r.group_id AND c.topic = o.topic
+       AND c.kpartition = o.kpartition AND c.committed_offset > o.koffset
+  GROUP BY ALL)
+SELECT group_id, topic, CAST(arrival_ts AS DATE) AS day, count(*) AS records,
+       count(*) - count(done_at) AS pending,
+       avg(epoch_us(done_at) - epoch_us(arrival_ts)) / 1e6 AS avg_delay_s,
+       max(epoch_us(done_at) - epoch_us(arrival_ts)) / 1e6 AS max_delay_s
+FROM done GROUP BY ALL"""
+
+USER_TAGS_SYNC = WITH_RECORDS + f"""
+described AS (
+  SELECT p.id, p.user_id, json_extract_string(f.js, '$.tag') AS tag, p.arrival_ts, p.kpartition, p.koffset
+  FROM records p JOIN (SELECT DISTINCT topic, kpartition, koffset, js::VARCHAR AS js FROM obj) f
+       USING (topic, kpartition, koffset)
+  WHERE topic = '{PREFIX}.t_user_tag' AND NOT corrupt AND id IS NOT NULL AND user_id IS NOT NULL
+        AND json_type(f.js, '$.tag') = 'VARCHAR'),
+current_rows AS (
+  SELECT * FROM described
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_ts DESC, kpartition DESC, koffset DESC) = 1)
+SELECT user_id, list(DISTINCT tag ORDER BY tag) AS tags, max(arrival_ts) AS last_arrival
+FROM current_rows GROUP BY user_id"""
+
+ORDER_WIDE_STREAM = WITH_RECORDS + HANDLED + """
+SELECT o.id, o.user_id, o.amount, o.status, o.updated_at,
+       u.name AS user_name, u.phone AS user_phone, u.address AS user_address
+FROM ods_order o LEFT JOIN ods_user u ON u.id = o.user_id
+WHERE o.id IN (SELECT id FROM handled WHERE table_name = 't_order')
+   OR o.user_id IN (SELECT id FROM handled WHERE table_name = 't_user')"""

@@ -12,7 +12,7 @@ shared checkpoint folder and returns the resulting table as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,7 @@ from freshtable.operators.lookup import changed_keys, lookup_changed, project_en
 from freshtable.operators.upsert import (VERSION, all_present, keep_winner_per_key,
                                          upsert_outcomes)
 from freshtable.plans.definitions import Database, Handler, JobDefinition
-from freshtable.plans.estate import (ORDER_TABLE, PREFIX, USER_GROUP,
+from freshtable.plans.estate import (ORDER_TABLE, PREFIX, TAG_TABLE, USER_GROUP,
                                      USER_TABLE, handled_records, messages)
 from freshtable.plans.handlers import (ORDER_FIELDS, ORDER_MIRROR, STRICT_ORDER_MIRROR,
                                        USER_FIELDS, USER_INCOME, USER_KEY,
@@ -87,7 +87,8 @@ def parse_and_quarantine(records: DataFrame, rejects_path: str) -> DataFrame:
 
 
 def compact_and_quarantine(records: DataFrame, rejects_path: str,
-                           extra: tuple[str, ...] = ()) -> DataFrame:
+                           extra: tuple[str, ...] = (),
+                           measures: tuple[Column, ...] = ()) -> DataFrame:
     """Reduce parsed records to what a one-batch refresh needs, in one pass.
 
     One aggregation gives a row per readable ``(table, key)`` and a row per
@@ -96,7 +97,8 @@ def compact_and_quarantine(records: DataFrame, rejects_path: str,
     redelivered copies before the shuffle, and only this compact table is
     checkpointed - the changed keys, not every message.  Corrupt rows are
     expanded back to one per message in the rejects table.  ``extra`` names
-    further fields of readable records to keep beside the key.
+    further fields of readable records to keep beside the key, ``measures``
+    further aggregates of each row's messages.
     """
     bad = F.col("corrupt")
     compact = (records.groupBy(
@@ -105,7 +107,7 @@ def compact_and_quarantine(records: DataFrame, rejects_path: str,
         F.when(bad, F.col("koffset")).alias("koffset"),
         F.when(bad, F.col("value")).alias("value"),
         F.when(bad, F.col("reason")).alias("reason"))
-        .agg(F.count(F.lit(1)).alias("records")))
+        .agg(F.count(F.lit(1)).alias("records"), *measures))
     compact = materialize(compact)
     rejects = (compact.where(bad)
                .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("records").cast("int"))))
@@ -414,6 +416,31 @@ def user_order_totals_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().drop(VERSION)
 
 
+def user_tags_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current tags, built from the tag table's messages alone.
+
+    The source's tag rows cannot be queried, so a row's user and tag are those of
+    its latest message that names both; the row may have moved to another user.
+    """
+    run_dir = new_run_dir(spark, "user_tags_sync")
+    records = handled_records(spark, tables_dir, [TAG_TABLE], extra_long_fields=["user_id"],
+                              extra_text_fields=["tag"])
+    described = F.col("user_id").isNotNull() & F.col("tag").isNotNull()
+    latest = F.max_by(F.struct("user_id", "tag", "arrival_ts"),
+                      F.when(described, F.struct("arrival_ts", "kpartition", "koffset")))
+    tag_rows = compact_and_quarantine(records, f"{run_dir}/rejects",
+                                      measures=(latest.alias("latest"),))
+    # one row per user and tag first, so a user with very many tag rows is counted down in parallel
+    tags = (tag_rows.where(~F.col("corrupt") & F.col("id").isNotNull()
+                           & F.col("latest.user_id").isNotNull())
+            .groupBy("latest.user_id", "latest.tag").agg(F.max("latest.arrival_ts").alias("last")))
+    rows = tags.groupBy("user_id").agg(F.sort_array(F.collect_list("tag")).alias("tags"),
+                                       F.max("last").alias("last_arrival"))
+    table = KeyedTable(spark, f"{run_dir}/user_tags", ["user_id"])
+    table.create(rows)
+    return table.read()
+
+
 # --- checks of the target against the source ----------------------------------
 
 def source_target_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshtable.plans.definitions import START_MODES
@@ -83,6 +83,42 @@ def partition_ends(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "kpartition").agg(F.max("koffset").alias("end_offset"))
 
 
+def commit_steps(commits: DataFrame) -> DataFrame:
+    """When each group first committed past the offsets ``low`` to before ``high``.
+
+    ``done_at`` is the earliest commit of any offset from ``high`` on, so a reset
+    to an earlier offset does not undo it.
+    """
+    least = commits.groupBy(*PARTITION, "committed_offset").agg(F.min("committed_at").alias("at"))
+    down = Window.partitionBy(*PARTITION).orderBy(F.desc("committed_offset"))
+    return least.select(
+        *PARTITION, F.lead("committed_offset", 1, 0).over(down).alias("low"),
+        F.col("committed_offset").alias("high"), F.min("at").over(down).alias("done_at"))
+
+
+def commit_times(records: DataFrame, commits: DataFrame, stretch: int = 10_000) -> DataFrame:
+    """Each record once for every group that reads its topic, with ``done_at``.
+
+    ``done_at`` is NULL while the group has not committed past the record.
+    Records and commits meet in stretches of offsets, so no partition of a
+    topic is handled by one task.
+    """
+    groups = commits.select("group_id", "topic").distinct()          # configured by hand
+    ends = records.groupBy("topic", "kpartition").agg((F.max("koffset") + 1).alias("_end"))
+    steps = (commit_steps(commits).join(F.broadcast(ends), on=["topic", "kpartition"])
+             .withColumn("high", F.least("high", "_end")).where("low < high")
+             .withColumn("_stretch", F.explode(F.sequence(
+                 F.floor(F.col("low") / stretch), F.floor((F.col("high") - 1) / stretch))))
+             .drop("_end"))
+    wanted = (records.join(F.broadcast(groups), on="topic")
+              .withColumn("_stretch", F.floor(F.col("koffset") / stretch)))
+    keys = [*PARTITION, "_stretch"]
+    same = [wanted[key] == steps[key] for key in keys]
+    inside = (wanted["koffset"] >= steps["low"]) & (wanted["koffset"] < steps["high"])
+    return wanted.join(steps, on=[*same, inside], how="left").select(
+        *(wanted[name] for name in wanted.columns if name != "_stretch"), steps["done_at"])
+
+
 def lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group is behind the landed topics, per topic partition.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freshtable.plans.definitions import JobDefinition, validate_all
 from freshtable.plans.estate import PREFIX
-from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME, USER_KEY
+from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME, USER_KEY, WIDE_ORDERS
 from freshtable.plans.sync_jobs import (order_mirror_target, source_reader,
                                         user_target)
 from freshtable.session import new_run_dir, table_path
@@ -16,6 +16,10 @@ from freshtable.sources.tables import read_table
 from freshtable.streaming.refresh import StreamSetup, apply_start_mode, start_refresh
 from freshtable.streaming.sources import read_change_files
 
+WIDE_ORDER = ("id long, user_id long, amount decimal(14,2), status string, updated_at timestamp, "
+              "user_name string, user_phone string, user_address string, "
+              "_version struct<window_start:timestamp,batch_no:int>")
+
 
 def landed_path(tables_dir: str) -> str:
     """The landed messages as a pattern, which streams need to accept a single file."""
@@ -72,6 +76,26 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_parallel_jobs(spark, tables_dir)[0]
 
 
+def order_wide_refresh(spark: SparkSession, messages: DataFrame, tables_dir: str, run_dir: str,
+                       version: str = "v1", trigger: dict | None = None):
+    """Start the continuous refresh of the wide orders: each order with its user's details.
+
+    A change of an order refreshes its row, and a change of a user the rows of
+    all their orders.  The table starts empty; a restart with the same
+    ``version`` goes on from its checkpoint.  Returns the running refresh and
+    the table.
+    """
+    job = JobDefinition(name="order_wide", topic_prefix=PREFIX, handlers=WIDE_ORDERS,
+                        mode="earliest", version=version, on_error="fail").validate()
+    table = KeyedTable(spark, f"{run_dir}/order_wide", ["id"])
+    if not table.exists():
+        orders = read_table(spark, tables_dir, "ods_order")
+        table.create(spark.createDataFrame([], WIDE_ORDER), expected_rows=orders)
+    setup = StreamSetup(checkpoint_root=f"{run_dir}/checkpoints", rejects_path=f"{run_dir}/rejects")
+    return start_refresh(spark, job, messages, source_reader(spark, tables_dir),
+                         {"order_wide": table}, setup, trigger=trigger), table
+
+
 def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str,
                        run_dir: str, version: str = "v1", mode: str = "earliest",
                        trigger: dict | None = None, fail_after_write=None,

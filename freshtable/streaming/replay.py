@@ -16,7 +16,7 @@ from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
 from freshtable.session import estimated_bytes, new_run_dir
 from freshtable.shared_files import hadoop_path
 from freshtable.sources.tables import read_table
-from freshtable.streaming.jobs import user_income_stream
+from freshtable.streaming.jobs import order_wide_refresh, user_income_stream
 from freshtable.streaming.refresh import start_batch_report
 from freshtable.streaming.sources import read_change_files
 
@@ -73,6 +73,16 @@ def user_income_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select("name", "phone", "address")
 
 
+def order_wide_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide orders after the replayed stream: every order that a change touched."""
+    run_dir = new_run_dir(spark, "order_wide_stream")
+    stream = read_change_files(spark, _landed(spark, tables_dir, run_dir), FILES_PER_BATCH)
+    refresh, table = order_wide_refresh(spark, stream, tables_dir, run_dir,
+                                        trigger={"availableNow": True})
+    refresh.awaitTermination()
+    return table.read().drop("_version")
+
+
 def user_income_sync_resume(spark: SparkSession, tables_dir: str, stop_at: int = 1) -> DataFrame:
     """Stop the streaming refresh after micro-batch ``stop_at`` wrote but before it
     was recorded as done, restart it from its checkpoint and run to the end."""

@@ -41,8 +41,8 @@ def _norm(value):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value
-    if isinstance(value, dt.date):
-        return value.isoformat()
+    if isinstance(value, dt.date):          # DuckDB's frames hold dates as timestamps
+        return pd.Timestamp(value).value
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, (list, tuple)):

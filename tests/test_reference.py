@@ -62,6 +62,10 @@ JOBS = {
                                      ref.COUNT_OR_TIME_BATCHES),
     "user_income_sync_stream": (replay.user_income_sync_stream, ref.USER_INCOME_SYNC_STREAM),
     "custom_batch_handler": (sync.custom_batch_handler, ref.CUSTOM_BATCH_HANDLER),
+    "message_field_profile": (reports.message_field_profile, ref.MESSAGE_FIELD_PROFILE),
+    "change_commit_delay": (reports.change_commit_delay, ref.CHANGE_COMMIT_DELAY),
+    "user_tags_sync": (sync.user_tags_sync, ref.USER_TAGS_SYNC),
+    "order_wide_stream": (replay.order_wide_stream, ref.ORDER_WIDE_STREAM),
 }
 
 
