@@ -9,16 +9,16 @@ stated confidence no stratum loses more good documents than allowed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshtable.llm.sampling import labelled_ids
 from freshtable.llm.storage import stored
 from freshtable.session import table_path
 
 MAX_FALSE_REJECTS = 0.05
 CONFIDENCE = 0.95
-MAX_LABELLED = 200_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -80,24 +80,30 @@ def base_failed() -> Column:
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
+def _log_factorial(n: Column) -> Column:
+    """Logarithm of n!, by Stirling's series from 21 on."""
+    series = ((n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2
+              + 1 / (12 * n) - 1 / (360 * F.pow(n, 3)) + 1 / (1260 * F.pow(n, 5)))
+    return F.when(n <= 20, F.log(F.factorial(F.least(n, F.lit(20)).cast("int")))).otherwise(series)
+
+
 def chance_of_at_most(rejected: Column, total: Column, share: float) -> Column:
     """Chance of at most ``rejected`` of ``total`` when each is rejected with ``share``.
 
-    Sums the binomial terms downwards from the largest, whose logarithm is
-    built factor by factor; 1 where ``rejected`` is not below the mean.
+    Sums the binomial terms downwards from the largest; 1 where ``rejected`` is
+    not below the mean.  Terms more than ten standard deviations down are too
+    small to change the sum, so the work stays small for any ``total``.
     """
-    odds = F.log(F.lit(share))
-    top = F.aggregate(
-        F.when(rejected > 0, F.sequence(F.lit(1), rejected)).otherwise(F.array().cast("array<int>")),
-        F.lit(0.0), lambda acc, i: acc + F.log((total - rejected + i) / i) + odds)
-    top = top + (total - rejected) * F.log(F.lit(1 - share))
+    top = (_log_factorial(total) - _log_factorial(rejected) - _log_factorial(total - rejected)
+           + rejected * math.log(share) + (total - rejected) * math.log(1 - share))
     first = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
 
     def add(acc: Column, i: Column) -> Column:
         term = acc["term"] * (rejected - i) * (1 - share) / ((total - rejected + i + 1) * share)
         return F.struct(term.alias("term"), (acc["sum"] + term).alias("sum"))
 
-    terms = F.aggregate(F.sequence(F.lit(0), rejected), first, add, lambda acc: acc["sum"])
+    last = F.least(rejected.cast("long"), F.ceil(10 * F.sqrt(total * share)) + 1)
+    terms = F.aggregate(F.sequence(F.lit(0).cast("long"), last), first, add, lambda acc: acc["sum"])
     return F.when(rejected >= total * share, 1.0).otherwise(F.exp(top) * terms)
 
 
@@ -113,9 +119,9 @@ def choose_cutoffs(good: DataFrame, *, max_false: float = MAX_FALSE_REJECTS,
                                  (F.expr(figure) > cut).cast("int").alias("rejected"))
                         for name, (figure, cuts) in RULES.items() for cut in cuts))
     tries = sum(len(cuts) for _, cuts in RULES.values())
-    counts = (good.select("stratum", F.inline(options)).groupBy("stratum", "rule", "cutoff")
-              .agg(F.sum("rejected").cast("int").alias("rejected"), F.count("*").cast("int").alias("total")))
-    strata = good.agg(F.count_distinct(F.struct("stratum")).alias("strata"))
+    counts = stored(good.select("stratum", F.inline(options)).groupBy("stratum", "rule", "cutoff")
+                    .agg(F.sum("rejected").alias("rejected"), F.count("*").alias("total")), "rule-counts")
+    strata = counts.agg(F.count_distinct(F.struct("stratum")).alias("strata"))
     level = (1 - confidence) / (tries * F.greatest(F.col("strata"), F.lit(1)))
     safe = counts.crossJoin(F.broadcast(strata)).where(
         chance_of_at_most(F.col("rejected"), F.col("total"), share) <= level)
@@ -123,25 +129,21 @@ def choose_cutoffs(good: DataFrame, *, max_false: float = MAX_FALSE_REJECTS,
         F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"max_{name}") for name in RULES))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang",
-                    max_labelled: int = MAX_LABELLED) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang") -> DataFrame:
     """Figures and verdict of every document.
 
-    The cutoffs rest on at most ``max_labelled`` labelled documents, those with
-    the smallest hash of their id.  A stratum needs hundreds of them for any
-    cutoff, which bounds the table of cutoffs, so it is broadcast.  Strata
-    without cutoffs are judged by the base rules alone.  Repeated rows are
-    judged alike; a null stratum is one of its own.
+    The cutoffs rest on all documents labelled as good.  A stratum needs hundreds
+    of them for any cutoff; strata without cutoffs are judged by the base rules
+    alone.  Repeated rows are judged alike; a null stratum is one of its own.
     """
     figures = stored(text_figures(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")),
                      "text-figures")
-    picked = labelled_ids(labels, "quality", max_labelled).where("quality = 1").select("doc_id")
-    good = figures.join(F.broadcast(picked), "doc_id").where(~base_failed())
-    cutoffs = choose_cutoffs(good).withColumnRenamed("stratum", "_stratum")
+    good = figures.where(~base_failed()).join(labels.where("quality = 1"), "doc_id", "left_semi")
+    cutoffs = stored(choose_cutoffs(good), "rule-cutoffs").withColumnRenamed("stratum", "_stratum")
     passed = F.lit(True)
     for name, (figure, _) in RULES.items():
         passed = passed & F.coalesce(F.expr(figure) <= F.col(f"max_{name}"), F.lit(True))
-    judged = figures.join(F.broadcast(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+    judged = figures.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed().alias("base_failed"),

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -104,11 +105,11 @@ def test_text_figures_match_plain_counts(spark):
 
 
 def test_binomial_bound_is_exact(spark):
-    cases = [(k, n) for n in (1, 7, 400) for k in range(min(n, 9) + 1)]
+    cases = [(k, n) for n in (1, 7, 400) for k in range(min(n, 9) + 1)] + [(930, 20_000), (999, 20_000)]
     rows = spark.createDataFrame(cases, "k int, n int").select(
         "k", "n", rules.chance_of_at_most(F.col("k"), F.col("n"), 0.05).alias("p")).collect()
     for k, n, p in rows:
-        exact = sum(math.comb(n, i) * 0.05 ** i * 0.95 ** (n - i) for i in range(k + 1))
+        exact = float(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)) / Fraction(20 ** n))
         assert math.isclose(p, exact if k < n * 0.05 else 1.0, rel_tol=1e-9)
 
 
@@ -123,3 +124,16 @@ def test_rules_keep_good_documents(spark):
     assert sum(row.kept for row in rows if row.doc_id % 4) >= 0.95 * sum(row.doc_id % 4 > 0 for row in rows)
     assert not any(row.kept for row in rows if row.doc_id % 4 == 0)
     assert rules.judge_documents(docs.limit(0), labels).count() == 0
+
+
+def test_rules_count_every_label(spark):
+    rng = random.Random(6)
+    texts = [_prose(rng, 80) if k % 4 else " ".join(w + "###" for w in _prose(rng, 80).split())
+             for k in range(1600)]
+    docs = spark.createDataFrame([(k, "rare", text) for k, text in enumerate(texts)],
+                                 "doc_id long, lang string, text string")
+    # The documents' labels are few among those of a large table.
+    labels = spark.range(2_000_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4 > 0).cast("int").alias("quality"))
+    rows = [row for row in rules.judge_documents(docs, labels).collect() if not row.base_failed]
+    assert not any(row.kept for row in rows if row.doc_id % 4 == 0)
+    assert sum(row.kept for row in rows) >= 0.95 * sum(row.doc_id % 4 > 0 for row in rows)
