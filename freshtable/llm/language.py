@@ -53,6 +53,17 @@ def text_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row[inside], grams[at[inside]].astype(np.int64)
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    """Whether each text holds a letter of any script."""
+    data, bounds = text_bytes(texts)
+    small = _LOWER[data]
+    plain = np.flatnonzero((small >= ord("a")) & (small <= ord("z")))
+    found = np.diff(np.searchsorted(plain, bounds)) > 0
+    for k in np.flatnonzero(~found):
+        found[k] = any(map(str.isalpha, texts[int(k)].as_py() or ""))
+    return found
+
+
 @dataclass
 class LanguageFilter:
     """Cells with a bit per language; ``false_share`` is each language's error rate."""
@@ -105,10 +116,8 @@ class LanguageFilter:
         best = known.argmax(1)
         score = known[np.arange(count), best] / np.maximum(total, 1)
         names = [self.names[k] for k in best]
-        for k in np.flatnonzero(total == 0):
-            text = texts[int(k)].as_py()
-            if not any(map(str.isalpha, text or "")):
-                names[k] = UNKNOWN
+        for k in np.flatnonzero(~has_letter(texts)):
+            names[k], score[k] = UNKNOWN, 0
         return names, np.clip(score, 0, 1)
 
 

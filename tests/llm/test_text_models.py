@@ -78,6 +78,7 @@ def test_language_of_held_out_texts(spark):
                                  "doc_id long, lang string, text string")
     model = language.train_languages(docs.where("doc_id % 4 != 0 OR doc_id IS NULL"))
     tests = [(rows[k][0], rows[k][1]) for k in range(0, 90, 4)] + [("und", None), ("und", "12 !? 7"), ("und", "")]
+    tests += [("und", text) for text in ("\u2014", "\u2026 \u00ab\u00bb", "\U0001f600\U0001f680", "\u0661\u0662\u0663 12")]
     found = (spark.createDataFrame(tests, "want string, text string")
              .select("want", language.language_of(spark, model).alias("f")).collect())
     assert all(row.want == row.f.lang_pred and 0 <= row.f.score <= 1 for row in found)
