@@ -3,7 +3,8 @@
 Two 64-bit fingerprints that differ in at most four bits differ in at most four
 of their eight bytes, so they share at least four bytes in place.  The index
 lists fingerprints by what they hold at three byte positions; the position sets
-are chosen so that any four shared bytes contain one of them.  Every pair that
+are chosen so that any four shared bytes contain one of them.  Where more bits
+may differ, up to seven, fewer bytes are shared and the lists go by all of those.  Every pair that
 meets in a list has its shared bytes counted, pairs under the guaranteed number
 are dropped, and the rest are verified bit by bit.
 """
@@ -31,15 +32,18 @@ COUNTED_AT_ONCE = 1 << 16
 
 
 def covering_positions(shared: int = FINGERPRINT_BYTES - MAX_BITS) -> list[tuple[int, ...]]:
-    """Sets of ``shared - 1`` byte positions, one inside any ``shared`` positions.
+    """Sets of byte positions, one inside any ``shared`` positions.
 
-    The positions form rings of groups; a set is taken when it lies within one
-    group, or spans a group and its successor with all but one in the first.
+    Below four shared positions these are all sets of that size.  From four on
+    they have three positions, which form a ring of groups; a set is taken when it
+    lies within one group, or has two in a group and one in its successor.
     """
+    if shared < 4:
+        return list(combinations(range(FINGERPRINT_BYTES), shared))
     groups = [range(0, 3), range(3, 6), range(6, FINGERPRINT_BYTES)]
     of = {at: k for k, group in enumerate(groups) for at in group}
     chosen = []
-    for places in combinations(range(FINGERPRINT_BYTES), shared - 1):
+    for places in combinations(range(FINGERPRINT_BYTES), 3):
         held = sorted(of[at] for at in places)
         inner = held[0] == held[-1]
         ring = any(held.count(k) == 2 and held.count((k + 1) % 3) == 1 for k in range(3))
@@ -89,8 +93,11 @@ def fingerprint(spark: SparkSession, text: str | Column = "text") -> Column:
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a < b`` of the distinct values in ``fp`` that differ in few bits.
 
-    A pair that shares several lists is kept in the first of them only.
+    A pair that shares several lists is kept in the first of them only.  From
+    eight bits on a pair may share no byte, so ``max_bits`` must be below that.
     """
+    if not 0 <= max_bits < FINGERPRINT_BYTES:
+        raise ValueError(f"max_bits must be from 0 to {FINGERPRINT_BYTES - 1}, not {max_bits}")
     needed = FINGERPRINT_BYTES - max_bits
     places = covering_positions(needed)
     masks = [sum(255 << (8 * at) for at in chosen) for chosen in places]

@@ -6,8 +6,10 @@ import re
 import string
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 from tokenizers import Tokenizer
 
@@ -122,6 +124,23 @@ def test_near_copies_link_all_close_fingerprints(spark):
     assert kept.columns == docs.columns
 
 
+def test_all_close_fingerprints_are_linked_for_any_distance(spark):
+    rng = random.Random(8)
+    prints = {0}
+    for bits in range(1, 8):     # one changed bit a byte, in every set of bytes
+        for at in combinations(range(8), bits):
+            prints.add(sum(1 << (8 * k + rng.randrange(8)) for k in at))
+    signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
+    frame = spark.createDataFrame([(p,) for p in signed], "fp long")
+    for most in range(8):
+        want = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % (1 << 64)).bit_count() <= most}
+        found = [tuple(row) for row in near_copies.linked_fingerprints(frame, most).collect()]
+        assert set(found) == want and len(found) == len(want)
+    for most in (-1, 8):
+        with pytest.raises(ValueError):
+            near_copies.linked_fingerprints(frame, most)
+
+
 def test_benchmark_items_found_in_documents(spark):
     rng = random.Random(4)
     items = [" ".join(f"t{rng.randint(0, 5000)}" for _ in range(size)) for size in (15, 30, 60, 3)]
