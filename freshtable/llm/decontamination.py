@@ -4,7 +4,10 @@ A document's windows are as long as the item they are held against.  Windows
 around words that the item shares get a SimHash fingerprint over 5-word
 shingles; an index on blocks of bits returns every item of that length whose
 fingerprint lies within the radius, and the exact similarity of the weighted
-shingles decides.  A shingle weighs as often as it occurs.
+shingles decides.  A shingle weighs as often as it occurs.  An item of fewer
+than five words is one shingle, found where a document has the same words in a row.
+
+In scripts that put no blanks between words, each character counts as a word.
 
 Items are taken in blocks of bounded size, each held against all documents, so
 what tasks keep in memory does not grow with the benchmark.
@@ -35,17 +38,39 @@ LEAK = "item_id long, first_word int, words int, similarity double"
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
+# Characters from each first to before each second: Thai to Burmese, Khmer, kana, Chinese.
+_UNSPACED = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3000, 0x3130), (0x31A0, 0xA000),
+             (0xF900, 0xFB00), (0xFF61, 0xFFA0), (0x20000, 0x40000))
+_UNSPACED_EDGES = np.array([int.from_bytes(chr(code).encode()[:3], "big") for pair in _UNSPACED for code in pair])
+
 
+def characters_apart(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with blanks around each character of a script without blanks."""
+    lead = np.flatnonzero(data >= 0xE0)        # all of them take three or four bytes
+    code = (data[lead].astype(np.int64) << 16) | (data[lead + 1].astype(np.int64) << 8) | data[lead + 2]
+    lead = lead[np.searchsorted(_UNSPACED_EDGES, code, "right") % 2 == 1]
+    if not len(lead):
+        return data, bounds
+    gaps = np.unique(np.concatenate([lead, lead + np.where(data[lead] >= 0xF0, 4, 3)]))
+    return np.insert(data, gaps, 32), bounds + np.searchsorted(gaps, bounds)
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the shingles, their first words, and the texts' word bounds.
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and the texts' word bounds.
 
     Capitals A-Z count as small letters and signs as blanks.
     """
-    data, bounds = text_bytes(texts)
+    data, bounds = characters_apart(*text_bytes(texts))
     words = split_words(_PLAIN[data], bounds)
-    hashes, at = ngrams(words.hashes(), words.first, SHINGLE_WORDS)
-    return hashes, at, words.first
+    return words.hashes(), words.first
+
+
+def matches(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``hashes`` and in the sorted ``known`` that hold the same hash."""
+    low = np.searchsorted(known, hashes, "left")
+    count = np.searchsorted(known, hashes, "right") - low
+    return (np.repeat(np.arange(len(hashes)), count),
+            np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
 
 
 def simhash(windows: np.ndarray) -> np.ndarray:
@@ -96,7 +121,8 @@ class BenchmarkIndex:
     """The shingles and fingerprints of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: pa.Array) -> None:
-        hashes, at, first = shingles(texts)
+        words, first = word_hashes(texts)
+        hashes, at = ngrams(words, first, SHINGLE_WORDS)
         self.ids, self.size = ids, np.diff(first)
         row = np.searchsorted(first, at, "right") - 1
         self.place = at - first[row]
@@ -112,6 +138,14 @@ class BenchmarkIndex:
             items = np.flatnonzero(self.size == size)
             windows = np.stack([hashes[cuts[k]:cuts[k + 1]] for k in items])
             self.by_size[size] = (items, HammingIndex(simhash(windows)))
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(1, SHINGLE_WORDS):
+            items = np.flatnonzero(self.size == size)
+            if len(items):
+                whole, at = ngrams(words, first, size)
+                whole = whole[np.searchsorted(at, first[items])]
+                order = np.argsort(whole, kind="stable")
+                self.short[size] = (whole[order], items[order])
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -124,15 +158,27 @@ class BenchmarkIndex:
         shared = sum(min(count, other.get(key, 0)) for key, count in own.items())
         return shared / (len(window) + sum(other.values()) - shared)
 
+    def short_leaks(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:
+        """Texts' rows with the items of less than a shingle's words, each where it comes first."""
+        for size, (known, items) in self.short.items():
+            hashes, at = ngrams(words, first, size)
+            hit, entry = matches(known, hashes)
+            row, item = np.searchsorted(first, at[hit], "right") - 1, items[entry]
+            _, once = np.unique(row * len(self.ids) + item, return_index=True)
+            for k in once.tolist():
+                yield int(row[k]), {"item_id": self.ids[item[k]], "first_word": int(at[hit[k]] - first[row[k]]),
+                                    "words": size, "similarity": 1.0}
+
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items found and the window most like each."""
-        hashes, at, first = shingles(texts)
+        words_here, first = word_hashes(texts)
+        hashes, at = ngrams(words_here, first, SHINGLE_WORDS)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
+        for text, leak in self.short_leaks(words_here, first):
+            out[text].append(leak)
         hit = np.flatnonzero(self.slots[self._slot(hashes)])
-        low = np.searchsorted(self.hashes, hashes[hit], "left")
-        count = np.searchsorted(self.hashes, hashes[hit], "right") - low
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        word = np.repeat(at[hit], count)
+        found, entry = matches(self.hashes, hashes[hit])
+        word = at[hit[found]]
         row = np.searchsorted(first, word, "right") - 1
         size = self.size[self.item[entry]]
         begin = word - self.place[entry] - first[row]
@@ -196,8 +242,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row per document and benchmark item found in it.
 
     ``first_word`` and ``words`` say where the most similar window lies.  Items
-    of fewer than five words have no shingle and are never found; neither are
-    any in a null text.
+    of fewer than five words are found where all their words stand in a row.  An
+    item without words is never found, nor is any in a null text.
     """
     found = [docs.select("doc_id", F.inline(leaks_in(docs.sparkSession, index)))
              for index in _indexes(benchmark)]

@@ -9,6 +9,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -148,15 +149,26 @@ def test_benchmark_items_found_in_documents(spark):
     changed = items[2].split()
     changed[-1] = "other"
     texts = [filler, f"{filler} {items[0].upper()}, {filler}", f"{items[1]}\n{filler}",
-             f"{filler} {' '.join(changed)}", " ".join(items[2].split()[:30]), items[3], None, ""]
+             f"{filler} {' '.join(changed)}", " ".join(items[2].split()[:30]), items[3], None, "",
+             f"{filler} {items[3]}. {items[3]}", " ".join(items[3].split()[:2])]
     bench = spark.createDataFrame([*enumerate(items), (9, None), (None, "x"), (0, items[0])],
                                   "item_id long, text string")
     found = decontamination.find_leaks(_docs(spark, texts), bench).collect()
-    assert {(row.doc_id, row.item_id) for row in found} == {(1, 0), (2, 1), (3, 2)}
-    assert all((row.similarity == 1) == (row.doc_id < 3) for row in found)
+    assert {(row.doc_id, row.item_id) for row in found} == {(1, 0), (2, 1), (3, 2), (5, 3), (8, 3)}
+    assert len(found) == 5 and all((row.similarity == 1) == (row.doc_id != 3) for row in found)
+    assert {(row.doc_id, row.first_word, row.words) for row in found if row.item_id == 3} == {(5, 0, 3), (8, 200, 3)}
     assert decontamination.find_leaks(_docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_scripts_without_blanks():
+    items = ["春天的花开在河边的小路上", "水星", "ดอกไม้", "𠀀𠀁"]
+    index = decontamination.BenchmarkIndex([*range(4)], pa.array(items))
+    texts = ["我们说春天的花开在河边的小路上。", None, "看见水星了", "", "abดอกไม้cd", "x𠀀𠀁", "水 river — 星", items[0]]
+    found = [[(leak["item_id"], leak["first_word"], leak["words"]) for leak in leaks]
+             for leaks in index.leaks(pa.array(texts))]
+    assert found == [[(0, 3, 12)], [], [(1, 2, 2)], [], [(2, 1, 6)], [(3, 1, 2)], [], [(0, 0, 12)]]
+
+
 def test_hamming_index_returns_everything_in_the_radius():
     rng = np.random.default_rng(5)
     prints = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
