@@ -147,3 +147,8 @@ def piece_tokenizer(path: str) -> PieceTokenizer:
     if path not in _open:
         _open[path] = PieceTokenizer(path)
     return _open[path]
+
+
+def release_tokenizers() -> None:
+    """Free what the worker process remembers of earlier tasks."""
+    _open.clear()
