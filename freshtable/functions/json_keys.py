@@ -10,7 +10,7 @@ unquoted field names and takes the key from several spellings:
   ``"1,000"``, ``"-3.9"``) gives the same;
 * a missing field, JSON ``null``, ``""`` or ``"null"`` gives NULL and is not an
   error;
-* anything else (other text, booleans, objects, arrays, values outside the
+* anything else (other text, booleans, objects, arrays, more text after the object, values outside the
   signed 64-bit range) makes the message corrupt.
 
 Fields are parsed into ``VARIANT`` values by ``from_json``.  A variant keeps
@@ -38,20 +38,35 @@ JSON_OPTIONS = {
 }
 
 # Text forms accepted as a key: optional sign, digits and commas, optional
-# fraction; at least one digit.
-_DIGITS_FORM = r"^[+-]?[0-9,]*(\.[0-9]*)?$"
+# fraction; at least one digit.  ``\z`` is the very end, where ``$`` would also
+# match before a line break.
+_DIGITS_FORM = r"^[+-]?[0-9,]*(\.[0-9]*)?\z"
+_END_MARK = "end of message"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def _stands_alone(value: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of a text.
+
+    Spark's parser stops after one value and ignores the rest.  A text whose
+    first closing brace is also its last character has no rest.  Any other is
+    read once more as the first element of a list, before an end mark.
+    """
+    text = F.btrim(value, F.lit(" \t\r\n"))
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit(f',"{_END_MARK}"]')), "array<string>", JSON_OPTIONS)
+    return (F.when(F.instr(text, "}") == F.length(text), F.lit(True))
+            .otherwise((F.size(listed) == 2) & (F.get(listed, F.lit(1)) == _END_MARK)))
+
+
 def parse_message(value: Column, fields: Iterable[str] = ("id",)) -> Column:
     """Parse a message into a struct of VARIANT ``fields`` plus the corrupt marker.
 
-    The struct is NULL for a NULL or blank value; ``_corrupt_record`` is set
+    The struct is NULL for a NULL or blank value and where more text follows the object; ``_corrupt_record`` is set
     when the text is not a readable JSON object (arrays, ``null``, truncated
     text).  Field names match exactly, case included.
     """
     ddl = ", ".join(f"`{name}` VARIANT" for name in fields)
-    return F.from_json(value, f"{ddl}, {CORRUPT_FIELD} STRING", JSON_OPTIONS)
+    return F.when(_stands_alone(value), F.from_json(value, f"{ddl}, {CORRUPT_FIELD} STRING", JSON_OPTIONS))
 
 
 def is_object(parsed: Column) -> Column:
@@ -108,7 +123,7 @@ def field_types(value: Column) -> Column:
     ``array``.  Of a repeated field name the first value counts.  NULL when the
     text is not a readable JSON object.
     """
-    fields = F.map_entries(F.from_json(value, "MAP<STRING, VARIANT>", JSON_OPTIONS))
+    fields = F.map_entries(F.when(_stands_alone(value), F.from_json(value, "MAP<STRING, VARIANT>", JSON_OPTIONS)))
     first = F.filter(fields, lambda one, at: F.array_position(
         F.transform(fields, lambda other: other["key"]), one["key"]) == at + 1)
 

@@ -43,6 +43,16 @@ CASES = [
     ('{"id":1.690000000131037369E18}', 1690000000131037369, None),
     ('{"id":-1690000000131037369.123456789012345678}', -1690000000131037369, None),
     ("{id:1690000000131037369000e-3}", 1690000000131037369, None),
+    ('{"id":"12\\n"}', None, "bad_id"),
+    ('{"id":1}{"id":2}', None, "not_object"),
+    ('{"id":1} x', None, "not_object"),
+    ('{"id":1},{"id":2}', None, "not_object"),
+    ('{"id":1}]', None, "not_object"),
+    ('{"id":1}}', None, "not_object"),
+    ('{"id":1}] }', None, "not_object"),
+    ('{"id":1, "after":{"id":2}}', 1, None),
+    ("{'remark':'a}{b', id:3} \n", 3, None),
+    ('\t{"id":4}\r\n', 4, None),
 ]
 
 
