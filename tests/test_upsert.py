@@ -126,6 +126,54 @@ def test_a_stop_before_the_switch_leaves_the_old_table(spark, run_dir, monkeypat
     assert {r["text"] for r in found.read().collect()} == {f"new{n}" for n in range(20)}
 
 
+def _versioned(rows, batch_no):
+    version = F.struct(F.lit("2026-02-01 00:00:00").cast("timestamp").alias("window_start"),
+                       F.lit(batch_no).alias("batch_no"))
+    kind = "struct<window_start:timestamp,batch_no:int>"
+    return rows.withColumn(VERSION, (F.lit(None) if batch_no is None else version).cast(kind))
+
+
+def test_small_batches_write_small_runs(spark, run_dir, monkeypatch):
+    table = KeyedTable(spark, run_dir, ["id"], bucket_bytes=1 << 16)
+    table.create(_numbers(spark, 0, 100_000, "old"))
+    written = []
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, *by: written.append(write(rows, *by)) or written[-1])
+    want = {n: f"old{n}" for n in range(100_000)}
+    for batch_no in range(20):           # keys all over the table
+        ids = spark.range(batch_no, 100_000, 997)
+        table.upsert_latest(_versioned(ids.select("id", F.format_string("new%d-%d", F.lit(batch_no), "id").alias("text")),
+                                       batch_no))
+        want |= {n: f"new{batch_no}-{n}" for n in range(batch_no, 100_000, 997)}
+        if batch_no in (0, 6, 7, 19):
+            found = KeyedTable(spark, run_dir, ["id"]).read().collect()
+            assert {r["id"]: r["text"] for r in found} == want and len(found) == len(want)
+    assert table.runs == 2 + 4 and len(written) == 20 + 2           # every eighth batch merges eight runs
+    assert max(size for _, size in written) < 20_000
+    table.upsert_latest(_versioned(_numbers(spark, 0, 60_000, "last").drop(VERSION), 20))
+    assert table.runs == 0
+    assert {r["id"]: r["text"] for r in table.read().collect()} == want | {n: f"last{n}" for n in range(60_000)}
+
+
+def test_runs_equal_upserts_one_by_one(spark, run_dir):
+    """Random upserts with NULL and repeated keys, in and out of order, against a plain list."""
+    import random
+    rng = random.Random(5)
+    schema = "name string, phone string, address string"
+    start = [(rng.choice("abcdefgh"), rng.choice("123"), f"first{k}") for k in range(5000)]
+    table = KeyedTable(spark, run_dir, ["name", "phone"])
+    table.create(_versioned(spark.createDataFrame(start, schema), None))
+    rows = [(*row, None) for row in start]
+    for turn, version in enumerate([3, 5, 4, None, 2, 6, 6, 1]):
+        fresh = {(rng.choice([*"abcdefghij", None]), rng.choice(["1", "2", "3", None])): f"t{turn}-{k}" for k in range(6)}
+        table.upsert_latest(_versioned(spark.createDataFrame([(*k, v) for k, v in fresh.items()], schema), version))
+        for key, address in fresh.items():
+            same = [row for row in rows if row[:2] == key] if None not in key else []
+            if version is None or all(row[3] is None or row[3] <= version for row in same):
+                rows = [row for row in rows if row not in same] + [(*key, address, version)]
+    assert Counter(tuple(r)[:3] for r in table.read().collect()) == Counter(row[:3] for row in rows)
+
+
 def test_rejected_user_changes_are_replayed(spark, run_dir):
     from freshtable.plans import sync_jobs as sync
 
