@@ -25,6 +25,7 @@ from freshtable.operators.upsert import VERSION, all_present
 from freshtable.plans.definitions import Handler, JobDefinition
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
+from freshtable.sources.key_index import KeyIndex
 
 USER_KEY = ["name", "phone"]
 USER_FIELDS = ["name", "phone", "address"]
@@ -40,6 +41,17 @@ class HandlerContext:
     targets: dict[str, KeyedTable]
     batch_id: int | str | None = None
     extra: dict = field(default_factory=dict)
+    indexes: dict[str, KeyIndex] = field(default_factory=dict)
+
+    def rows_of(self, name: str, ids: DataFrame) -> DataFrame:
+        """Source rows as they are now, with at least those whose id is in ``ids``.
+
+        With an index on the table only the files that may hold the ids are
+        read; without one these are all its rows.
+        """
+        if name in self.indexes:
+            return self.indexes[name].lookup(ids).rows
+        return self.read_source(name)
 
 
 def batch_version(batch: DataFrame):
@@ -74,7 +86,7 @@ def fresh_user_rows(batch: DataFrame, users: DataFrame) -> DataFrame:
 def user_income_process(batch: DataFrame, ctx: HandlerContext) -> None:
     """Refresh the user table from a batch of ``t_user`` changes."""
     ctx.targets["ads_user_income"].upsert_latest(
-        fresh_user_rows(batch, ctx.read_source("ods_user")))
+        fresh_user_rows(batch, ctx.rows_of("ods_user", batch.select("id"))))
 
 
 def order_mirror_rows(batch: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,7 +99,7 @@ def order_mirror_rows(batch: DataFrame, orders: DataFrame) -> DataFrame:
 def order_mirror_process(batch: DataFrame, ctx: HandlerContext) -> None:
     """Refresh the order mirror from a batch of ``t_order`` changes."""
     ctx.targets["order_mirror"].upsert_latest(
-        order_mirror_rows(batch, ctx.read_source("ods_order")))
+        order_mirror_rows(batch, ctx.rows_of("ods_order", batch.select("id"))))
 
 
 def wide_order_process(match: str) -> Callable[[DataFrame, HandlerContext], None]:
@@ -98,8 +110,9 @@ def wide_order_process(match: str) -> Callable[[DataFrame, HandlerContext], None
     """
     def process(batch: DataFrame, ctx: HandlerContext) -> None:
         changed = batch.where(F.col("id").isNotNull()).select(F.col("id").alias(match)).distinct()
-        orders = ctx.read_source("ods_order").join(changed, on=match, how="left_semi")
-        users = ctx.read_source("ods_user").select(
+        source = (ctx.rows_of("ods_order", changed) if match == "id" else ctx.read_source("ods_order"))
+        orders = source.join(changed, on=match, how="left_semi")
+        users = ctx.rows_of("ods_user", orders.select("user_id")).select(
             F.col("id").alias("user_id"), *(F.col(name).alias(f"user_{name}") for name in USER_FIELDS))
         ctx.targets["order_wide"].upsert_latest(
             orders.join(users, on="user_id", how="left")

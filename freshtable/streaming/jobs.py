@@ -10,8 +10,10 @@ from freshtable.plans.estate import PREFIX
 from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME, USER_KEY, WIDE_ORDERS
 from freshtable.plans.sync_jobs import (order_mirror_target, source_reader,
                                         user_target)
+from freshtable.schemas import TABLE_SCHEMAS
 from freshtable.session import new_run_dir, table_path
 from freshtable.sinks.keyed_table import KeyedTable
+from freshtable.sources.key_index import KeyIndex
 from freshtable.sources.tables import read_table
 from freshtable.streaming.refresh import StreamSetup, apply_start_mode, start_refresh
 from freshtable.streaming.sources import read_change_files
@@ -76,6 +78,12 @@ def parallel_jobs_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_parallel_jobs(spark, tables_dir)[0]
 
 
+def source_indexes(spark: SparkSession, tables_dir: str, run_dir: str, *tables: str) -> dict[str, KeyIndex]:
+    """Indexes on the ids of source tables, kept in ``run_dir``."""
+    return {name: KeyIndex(spark, f"{run_dir}/indexes/{name}", table_path(tables_dir, name), "id", TABLE_SCHEMAS[name])
+            for name in tables}
+
+
 def order_wide_refresh(spark: SparkSession, messages: DataFrame, tables_dir: str, run_dir: str,
                        version: str = "v1", trigger: dict | None = None):
     """Start the continuous refresh of the wide orders: each order with its user's details.
@@ -93,7 +101,8 @@ def order_wide_refresh(spark: SparkSession, messages: DataFrame, tables_dir: str
         table.create(spark.createDataFrame([], WIDE_ORDER), expected_rows=orders)
     setup = StreamSetup(checkpoint_root=f"{run_dir}/checkpoints", rejects_path=f"{run_dir}/rejects")
     return start_refresh(spark, job, messages, source_reader(spark, tables_dir),
-                         {"order_wide": table}, setup, trigger=trigger), table
+                         {"order_wide": table}, setup, trigger=trigger,
+                         indexes=source_indexes(spark, tables_dir, run_dir, "ods_order", "ods_user")), table
 
 
 def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str,
@@ -124,5 +133,6 @@ def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str
         messages = apply_start_mode(spark, messages, job, setup, existing, committed)
     query = start_refresh(spark, job, messages, source_reader(spark, tables_dir),
                           {"ads_user_income": table}, setup, cut_batches=True,
-                          trigger=trigger, fail_after_write=fail_after_write)
+                          trigger=trigger, fail_after_write=fail_after_write,
+                          indexes=source_indexes(spark, tables_dir, run_dir, "ods_user"))
     return query, table

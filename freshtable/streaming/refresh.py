@@ -30,6 +30,7 @@ from freshtable.shared_files import exists
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
 from freshtable.sources import offsets as progress
+from freshtable.sources.key_index import KeyIndex
 from freshtable.streaming.open_windows import RECORD_COLUMNS, OpenWindows
 
 # Gets the records of the batches that closed, their number per table, and an id.
@@ -167,7 +168,8 @@ def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame, checkpo
 def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
                   read_source: Callable[[str], DataFrame], targets: dict[str, KeyedTable],
                   setup: StreamSetup, cut_batches: bool = True, trigger: dict | None = None,
-                  fail_after_write: Callable[[int], bool] | None = None) -> RunningRefresh:
+                  fail_after_write: Callable[[int], bool] | None = None,
+                  indexes: dict[str, KeyIndex] | None = None) -> RunningRefresh:
     """Start the streaming refresh of ``job`` over raw topic ``messages``.
 
     ``cut_batches`` cuts count-or-time batches across micro-batches; otherwise
@@ -175,7 +177,8 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
     ``DataStreamWriter.trigger`` (default: every ``job.window_seconds``
     seconds).  ``fail_after_write(batch_id)`` lets an operator stop the job
     after a batch was written but before it is recorded as done, to check
-    recovery.
+    recovery.  ``indexes`` hold key indexes of source tables, so that handlers
+    read only the files that may have their keys.
     """
 
     def on_messages(batch: DataFrame, tally: list, batch_id: int) -> None:
@@ -194,7 +197,7 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
 
     def on_batches(ready: DataFrame, counts: dict[str, int], batch_id: int | str) -> None:
         if any(counts.values()):
-            ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id)
+            ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id, indexes=indexes or {})
             run_handlers(ready, job, ctx, setup.rejects(job), counts=counts)
 
     def after_write(batch_id: int) -> None:
