@@ -42,6 +42,12 @@ class HandlerContext:
     batch_id: int | str | None = None
     extra: dict = field(default_factory=dict)
     indexes: dict[str, KeyIndex] = field(default_factory=dict)
+    job: str = ""
+
+    @property
+    def write_name(self) -> str | None:
+        """What this batch's upserts are called, so that a rerun does not insert rows again."""
+        return None if self.batch_id is None else f"{self.job}/{self.batch_id}"
 
     def rows_of(self, name: str, ids: DataFrame) -> DataFrame:
         """Source rows as they are now, with at least those whose id is in ``ids``.
@@ -86,7 +92,7 @@ def fresh_user_rows(batch: DataFrame, users: DataFrame) -> DataFrame:
 def user_income_process(batch: DataFrame, ctx: HandlerContext) -> None:
     """Refresh the user table from a batch of ``t_user`` changes."""
     ctx.targets["ads_user_income"].upsert_latest(
-        fresh_user_rows(batch, ctx.rows_of("ods_user", batch.select("id"))))
+        fresh_user_rows(batch, ctx.rows_of("ods_user", batch.select("id"))), ctx.write_name)
 
 
 def order_mirror_rows(batch: DataFrame, orders: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from freshtable.shared_files import exists, hadoop_path, read_text, replace_text
 BUCKET = "_bucket"
 WRITTEN_IN = "_written_in"
 MERGED_RUNS = 8                  # as many runs of one level become one run of the next
+REMEMBERED = 100                 # names of the last upserts, so that none is done twice
 FOLDED_SHARE = 4                 # runs stay below the table's size divided by this
 
 
@@ -141,7 +142,7 @@ class KeyedTable:
             newest = _as_numbers(self._scan({"schema": rows.schema.jsonValue(), "writes": writes})
                                  .agg(F.max(_numbers(VERSION))).first()[0])
         self._switch(None, {"schema": rows.schema.jsonValue(), "buckets": buckets, "writes": writes,
-                            "bytes": size, "runs": [], "newest": newest})
+                            "bytes": size, "runs": [], "newest": newest, "done": []})
 
     def _scan(self, current: dict, buckets: set[str] | None = None) -> DataFrame:
         """The rows in the buckets."""
@@ -183,15 +184,24 @@ class KeyedTable:
         changed = self._latest(stored.schema, self._run_rows(current))
         return stored.join(changed.select(*self.keys), self.keys, "left_anti").select(*stored.columns).union(changed)
 
-    def upsert_latest(self, fresh: DataFrame) -> None:
+    def has_done(self, name: str | None) -> bool:
+        """Whether the upsert called ``name`` is one of the last that the table took in."""
+        return name is not None and name in self._current()["done"]
+
+    def upsert_latest(self, fresh: DataFrame, name: str | None = None) -> None:
         """Put each row of ``fresh`` in place of those with its key, unless they are newer.
 
+        An upsert with a ``name`` is done once: the name is saved in the same step
+        as its rows, so a job that was stopped after the write can repeat it.
+
         ``fresh`` holds one row per full key.  Rows with a NULL key part always
         insert.  A batch that comes again, or too late, meets rows of later
         batches; only then the table is read to compare versions (see
         :func:`freshtable.operators.upsert.keep_latest`).
         """
         current = self._current()
+        if name is not None and name in current["done"]:
+            return
         schema = StructType.fromJson(current["schema"])
         fresh = fresh.select(*schema.names).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -206,7 +216,8 @@ class KeyedTable:
                 rows = keep_latest(held.select(*schema.names).withColumn("_fresh", F.lit(False)).union(
                     fresh.withColumn("_fresh", F.lit(True))), self.keys).where("_fresh").drop("_fresh")
             size = estimated_bytes(fresh, unknown=0)
-            after = current | {"newest": max(filter(None, (newest, current["newest"])), default=None)}
+            after = current | {"newest": max(filter(None, (newest, current["newest"])), default=None),
+                               "done": [*current["done"], *([name] if name is not None else [])][-REMEMBERED:]}
             waiting = sum(run["bytes"] for run in current["runs"])
             if (waiting + size) * FOLDED_SHARE > current["bytes"]:
                 after |= self._fold(current, schema, rows, waiting + size)

@@ -7,8 +7,8 @@ them to the job's handlers.  Progress lives in the job's own checkpoint folder,
 ``<checkpoint_root>/<job>.<version>``, and what waits in an open window beside
 it: a new version starts afresh, and a restart with the same version resumes
 after the last finished micro-batch.  An interrupted micro-batch is run again
-with the same records and the same batch id; the versioned upsert makes that
-rerun harmless for keyed rows.
+with the same records and the same batch id, by which the target knows whether
+it has the batch already.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
 from freshtable.sources import offsets as progress
 from freshtable.sources.key_index import KeyIndex
+from freshtable.streaming.landed import LandedTopics
 from freshtable.streaming.open_windows import RECORD_COLUMNS, OpenWindows
 
 # Gets the records of the batches that closed, their number per table, and an id.
@@ -92,17 +93,22 @@ def apply_start_mode(spark: SparkSession, stream: DataFrame, job: JobDefinition,
 class RunningRefresh:
     """A started stream and the windows it holds open."""
 
-    def __init__(self, query: StreamingQuery, at_end: Callable[[], None] | None):
+    def __init__(self, query: StreamingQuery, at_end: Callable[[], None] | None, replay: bool = False):
         self.query = query
         self._at_end = at_end
+        self._replay = replay
 
     def awaitTermination(self) -> None:
         """Wait for the stream to end, then close the windows it left open.
 
-        Only a run over a fixed input (``availableNow``) has an end; a stream
-        that was stopped keeps its open windows for the next start.
+        Only a run over a fixed input (``availableNow``, or a landed table) has an
+        end; a stream that was stopped keeps its open windows for the next start.
         """
-        self.query.awaitTermination()
+        if self._replay:
+            self.query.processAllAvailable()
+            self.query.stop()
+        else:
+            self.query.awaitTermination()
         if self._at_end is not None:
             self._at_end()
             self._at_end = None
@@ -112,26 +118,34 @@ class RunningRefresh:
         self.query.stop()
 
 
-def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame, checkpoint: str,
+def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame | LandedTopics, checkpoint: str,
            on_batches: BatchSink, on_messages: Callable[[DataFrame, list, int], None] | None = None,
            cut_batches: bool = True, trigger: dict | None = None,
            after_write: Callable[[int], None] | None = None) -> RunningRefresh:
     """Parse ``messages`` and give ``on_batches`` what closes in each micro-batch."""
-    trigger = trigger or {"processingTime": f"{job.window_seconds} seconds"}
-    has_end = bool(trigger.get("availableNow") or trigger.get("once"))
-    topics = rec.select_tables(messages, job.topic_prefix, list(job.routes()))
-    parsed = rec.extract_keys(topics).select(
-        *RECORD_COLUMNS, "corrupt", "reason", F.when(F.col("corrupt"), F.col("value")).alias("value"))
+    landed = messages if isinstance(messages, LandedTopics) else None
+    trigger = {"processingTime": "0 seconds"} if landed else (
+        trigger or {"processingTime": f"{job.window_seconds} seconds"})
+    has_end = bool(landed or trigger.get("availableNow") or trigger.get("once"))
+
+    def parse(records: DataFrame) -> DataFrame:
+        topics = rec.select_tables(records, job.topic_prefix, list(job.routes()))
+        return rec.extract_keys(topics).select(
+            *RECORD_COLUMNS, "corrupt", "reason", F.when(F.col("corrupt"), F.col("value")).alias("value"))
+
+    stream = landed.ranges(spark) if landed else parse(messages)
     windows = None
     if cut_batches:
         windows = OpenWindows(spark, checkpoint + "_windows", job.window_seconds, job.max_count)
         if not has_end:
             # a row a second keeps micro-batches coming, so quiet windows end by the clock
             clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-            parsed = parsed.unionByName(clock.select(F.lit(False).alias("corrupt")),
+            stream = stream.unionByName(clock.select(F.lit(False).alias("corrupt")),
                                         allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if landed:
+            batch = parse(landed.read(batch))
         batch.persist()
         try:
             # tables are a handful, so this is a few rows
@@ -159,19 +173,22 @@ def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame, checkpo
             with windows.close() as closed:
                 on_batches(*closed, f"{last.batch_id}-end")
 
-    query = (parsed.writeStream.queryName(f"{job.name}_{job.version}")
+    query = (stream.writeStream.queryName(f"{job.name}_{job.version}")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(**trigger).start())
-    return RunningRefresh(query, close_windows if windows is not None and has_end else None)
+    return RunningRefresh(query, close_windows if windows is not None and has_end else None,
+                          replay=landed is not None)
 
 
-def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
+def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame | LandedTopics,
                   read_source: Callable[[str], DataFrame], targets: dict[str, KeyedTable],
                   setup: StreamSetup, cut_batches: bool = True, trigger: dict | None = None,
                   fail_after_write: Callable[[int], bool] | None = None,
                   indexes: dict[str, KeyIndex] | None = None) -> RunningRefresh:
     """Start the streaming refresh of ``job`` over raw topic ``messages``.
 
+    A landed table (:class:`freshtable.streaming.landed.LandedTopics`) is read as
+    fast as it can be, whatever the ``trigger``, and the run ends with it.
     ``cut_batches`` cuts count-or-time batches across micro-batches; otherwise
     each micro-batch is one batch.  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: every ``job.window_seconds``
@@ -197,7 +214,8 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
 
     def on_batches(ready: DataFrame, counts: dict[str, int], batch_id: int | str) -> None:
         if any(counts.values()):
-            ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id, indexes=indexes or {})
+            ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id,
+                                 indexes=indexes or {}, job=job.consumer_group)
             run_handlers(ready, job, ctx, setup.rejects(job), counts=counts)
 
     def after_write(batch_id: int) -> None:
@@ -208,7 +226,7 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame,
                   cut_batches, trigger, after_write)
 
 
-def start_batch_report(spark: SparkSession, job: JobDefinition, messages: DataFrame,
+def start_batch_report(spark: SparkSession, job: JobDefinition, messages: DataFrame | LandedTopics,
                        output_path: str, checkpoint: str,
                        trigger: dict | None = None) -> RunningRefresh:
     """Stream the count-or-time batches of ``job``'s tables into a Parquet table.

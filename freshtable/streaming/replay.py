@@ -1,52 +1,29 @@
 """Landed change messages replayed through the streaming jobs, as if they arrived now.
 
 A replay rebuilds a target from history with the batches the live stream would
-have cut.  File streams read the oldest file first, so the landed table is
-written again in arrival order and its files are dated in that order.
+have cut.  The landed table is read in place, in the order of arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freshtable.operators.records import ORDER
 from freshtable.plans.definitions import JobDefinition
-from freshtable.plans.estate import PREFIX
+from freshtable.plans.estate import PREFIX, USER_GROUP, USER_TABLE
 from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
-from freshtable.session import estimated_bytes, new_run_dir
-from freshtable.shared_files import hadoop_path
+from freshtable.session import new_run_dir
+from freshtable.sources.offsets import current_offsets
 from freshtable.sources.tables import read_table
 from freshtable.streaming.jobs import order_wide_refresh, user_income_stream
+from freshtable.streaming.landed import LandedTopics, between_offsets, copy_stream, in_arrival_order
 from freshtable.streaming.refresh import start_batch_report
-from freshtable.streaming.sources import read_change_files
 
-FILES_PER_BATCH = 4
+BEHIND_GROUP = "user_handle.v2"
 
 
-def land_in_arrival_order(spark: SparkSession, messages: DataFrame, folder: str,
-                          file_bytes: int = 128 << 20, least_files: int = 12) -> str:
-    """Write ``messages`` to ``folder`` so that a file stream reads them as they arrived.
-
-    Each file holds about ``file_bytes`` and its own range of arrivals.  The
-    dates are set through Hadoop's file system; a store that keeps its own
-    dates needs the files copied one after the other instead.
-    """
-    files = max(least_files, -(-estimated_bytes(messages, unknown=0) // file_bytes))
-    (messages.repartitionByRange(files, *ORDER).sortWithinPartitions(*ORDER)
-     .write.parquet(folder))
-    root, system = hadoop_path(spark, folder)
-    parts = sorted((status for status in system.listStatus(root)
-                    if status.getPath().getName().startswith("part-")),
-                   key=lambda status: status.getPath().getName())
-    first = min((status.getModificationTime() for status in parts), default=0)
-    for position, status in enumerate(parts):
-        system.setTimes(status.getPath(), first - 1000 * (len(parts) - position), -1)
-    return folder
-
-
-def _landed(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
-    return land_in_arrival_order(spark, read_table(spark, tables_dir, "change_messages"),
-                                 f"{run_dir}/landed")
+def _landed(spark: SparkSession, tables_dir: str) -> LandedTopics:
+    return in_arrival_order(read_table(spark, tables_dir, "change_messages"))
 
 
 def count_or_time_batches_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +31,8 @@ def count_or_time_batches_stream(spark: SparkSession, tables_dir: str) -> DataFr
     run_dir = new_run_dir(spark, "count_or_time_batches_stream")
     job = JobDefinition(name="crm_batches", topic_prefix=PREFIX,
                         handlers=(USER_INCOME, ORDER_MIRROR)).validate()
-    stream = read_change_files(spark, _landed(spark, tables_dir, run_dir), FILES_PER_BATCH)
-    start_batch_report(spark, job, stream, f"{run_dir}/batches", f"{run_dir}/checkpoint",
-                       trigger={"availableNow": True}).awaitTermination()
+    start_batch_report(spark, job, _landed(spark, tables_dir), f"{run_dir}/batches",
+                       f"{run_dir}/checkpoint").awaitTermination()
     return spark.read.schema(
         "table_name string, window_start timestamp, batch_no int, n long, "
         "first_arrival timestamp, last_arrival timestamp, fired_by string"
@@ -66,9 +42,7 @@ def count_or_time_batches_stream(spark: SparkSession, tables_dir: str) -> DataFr
 def user_income_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user refresh run continuously over the replayed stream."""
     run_dir = new_run_dir(spark, "user_income_sync_stream")
-    stream = read_change_files(spark, _landed(spark, tables_dir, run_dir), FILES_PER_BATCH)
-    refresh, table = user_income_stream(spark, stream, tables_dir, run_dir,
-                                        trigger={"availableNow": True})
+    refresh, table = user_income_stream(spark, _landed(spark, tables_dir), tables_dir, run_dir)
     refresh.awaitTermination()
     return table.read().select("name", "phone", "address")
 
@@ -76,9 +50,7 @@ def user_income_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_wide_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide orders after the replayed stream: every order that a change touched."""
     run_dir = new_run_dir(spark, "order_wide_stream")
-    stream = read_change_files(spark, _landed(spark, tables_dir, run_dir), FILES_PER_BATCH)
-    refresh, table = order_wide_refresh(spark, stream, tables_dir, run_dir,
-                                        trigger={"availableNow": True})
+    refresh, table = order_wide_refresh(spark, _landed(spark, tables_dir), tables_dir, run_dir)
     refresh.awaitTermination()
     return table.read().drop("_version")
 
@@ -87,16 +59,34 @@ def user_income_sync_resume(spark: SparkSession, tables_dir: str, stop_at: int =
     """Stop the streaming refresh after micro-batch ``stop_at`` wrote but before it
     was recorded as done, restart it from its checkpoint and run to the end."""
     run_dir = new_run_dir(spark, "user_income_sync_resume")
-    landed = _landed(spark, tables_dir, run_dir)
-    refresh, _ = user_income_stream(spark, read_change_files(spark, landed, FILES_PER_BATCH),
-                                    tables_dir, run_dir, trigger={"availableNow": True},
+    landed = _landed(spark, tables_dir)
+    refresh, _ = user_income_stream(spark, landed, tables_dir, run_dir,
                                     fail_after_write=lambda batch_id: batch_id == stop_at)
     try:
         refresh.awaitTermination()
     except Exception as stop:
         if f"stopped after writing batch {stop_at}" not in str(stop):
             raise
-    refresh, table = user_income_stream(spark, read_change_files(spark, landed, FILES_PER_BATCH),
-                                        tables_dir, run_dir, trigger={"availableNow": True})
+    refresh, table = user_income_stream(spark, landed, tables_dir, run_dir)
     refresh.awaitTermination()
     return table.read().select("name", "phone", "address")
+
+
+def version_catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user changes that version 2 of the user job must still read to reach version 1.
+
+    They run from the committed offset of one group to that of the other, for
+    every partition that both have committed.
+    """
+    run_dir = new_run_dir(spark, "version_catch_up_stream")
+    topic = f"{PREFIX}.{USER_TABLE}"
+    current = current_offsets(read_table(spark, tables_dir, "offset_commits").where(F.col("topic") == topic))
+    low, high = (current.where(F.col("group_id") == group).select("topic", "kpartition", F.col("committed_offset").alias(name))
+                 for group, name in ((BEHIND_GROUP, "low"), (USER_GROUP, "high")))
+    topics = between_offsets(read_table(spark, tables_dir, "change_messages"), low.join(high, ["topic", "kpartition"]))
+    columns = "kpartition int, koffset long, arrival_ts timestamp, value string"
+    if not topics.steps:
+        return spark.createDataFrame([], columns)
+    copy_stream(spark, topics, f"{run_dir}/changes", f"{run_dir}/checkpoint",
+                ["kpartition", "koffset", "arrival_ts", "value"])
+    return spark.read.schema(columns).option("recursiveFileLookup", "true").parquet(f"{run_dir}/changes")

@@ -77,18 +77,9 @@ def test_job_matches_its_sql(spark, name, scale):
     assert_same_rows(job(spark, tables), sql, tables)
 
 
-def test_resumed_refresh_repeats_at_most_one_batch(spark):
+def test_a_resumed_refresh_equals_one_without_a_stop(spark):
     tables = data_dir("sf0.001")
-    columns, rows = spark_rows(replay.user_income_sync_resume(spark, tables))
-    got = Counter(rows)
-    want = Counter(rows_of(run_reference(ref.USER_INCOME_SYNC_STREAM, tables), columns))
-    assert set(got) == set(want)
-    for row, times in got.items():
-        if None in row[:2]:
-            # one interruption: every batch that it held may insert such a row once more
-            assert want[row] <= times <= 2 * want[row]
-        else:
-            assert times == want[row]
+    assert_same_rows(replay.user_income_sync_resume(spark, tables), ref.USER_INCOME_SYNC_STREAM, tables)
 
 
 @pytest.mark.parametrize("run", [sync.refresh_both_tables, streams.run_parallel_jobs])
