@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from freshtable.operators.upsert import VERSION, all_present
 from freshtable.plans.definitions import Handler, JobDefinition
+from freshtable.session import materialize
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sinks.rejects import append_rejects
 from freshtable.sources.key_index import KeyIndex
@@ -42,12 +43,12 @@ class HandlerContext:
     batch_id: int | str | None = None
     extra: dict = field(default_factory=dict)
     indexes: dict[str, KeyIndex] = field(default_factory=dict)
-    job: str = ""
+    job_definition: JobDefinition | None = None
 
     @property
     def write_name(self) -> str | None:
         """What this batch's upserts are called, so that a rerun does not insert rows again."""
-        return None if self.batch_id is None else f"{self.job}/{self.batch_id}"
+        return None if self.batch_id is None else f"{self.job_definition.consumer_group}/{self.batch_id}"
 
     def rows_of(self, name: str, ids: DataFrame) -> DataFrame:
         """Source rows as they are now, with at least those whose id is in ``ids``.
@@ -108,6 +109,47 @@ def order_mirror_process(batch: DataFrame, ctx: HandlerContext) -> None:
         order_mirror_rows(batch, ctx.rows_of("ods_order", batch.select("id"))))
 
 
+def order_history_process(batch: DataFrame, ctx: HandlerContext) -> None:
+    """Add the orders of each batch to their history, as they are when the batch is written.
+
+    A batch is written with its last record when it is full, else when its
+    window ends.
+    """
+    job = ctx.job_definition
+    full = F.count("*") == job.max_count
+    end = F.col("window_start") + F.expr(f"INTERVAL {job.window_seconds} SECONDS")
+    written = (batch.groupBy("window_start", "batch_no").agg(full.alias("full"), F.max("arrival_ts").alias("last"))
+               .select("window_start", "batch_no", F.when(F.col("full"), F.col("last")).otherwise(end).alias("written_at")))
+    ids = (batch.where("id IS NOT NULL").select("window_start", "batch_no", "id").distinct()
+           .join(written, ["window_start", "batch_no"]).select("id", "written_at").distinct())
+    orders = ctx.rows_of("ods_order", ids.select("id")).select(*ORDER_FIELDS)
+    ctx.targets["order_history"].upsert_latest(orders.join(ids, "id"), ctx.write_name)
+
+
+def order_totals_process(batch: DataFrame, ctx: HandlerContext) -> None:
+    """Refresh the order mirror and move each changed order from its old status total to its new one.
+
+    Both tables remember the batch, so a rerun goes on where the job was stopped.
+    """
+    mirror, totals = ctx.targets["order_mirror"], ctx.targets["order_totals"]
+    rows = materialize(order_mirror_rows(batch, ctx.rows_of("ods_order", batch.select("id"))))
+    if not totals.has_done(ctx.write_name):
+        before = mirror.read().join(rows.select("id"), "id", "left_semi")
+        moved = status_totals(rows).union(status_totals(before).select(
+            "status", (-F.col("orders")).alias("orders"), (-F.col("total_amount")).alias("total_amount")))
+        totals.create(totals.read().union(moved).groupBy("status")
+                      .agg(F.sum("orders").alias("orders"), F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"))
+                      .where("orders > 0"), name=ctx.write_name)
+    mirror.upsert_latest(rows, ctx.write_name)
+
+
+def status_totals(orders: DataFrame) -> DataFrame:
+    """Number and whole amount of the orders of each status, NULL being one of them."""
+    return orders.groupBy("status").agg(
+        F.count("*").alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,2)").alias("total_amount"))
+
+
 def wide_order_process(match: str) -> Callable[[DataFrame, HandlerContext], None]:
     """Refresh the wide orders whose ``match`` column is among the changed ids.
 
@@ -127,9 +169,12 @@ def wide_order_process(match: str) -> Callable[[DataFrame, HandlerContext], None
     return process
 
 
-def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:
-    """Batches holding a record with a NULL id, with the error to record."""
-    keys = [c for c in ("table_name", "window_start", "batch_no") if c in batch.columns]
+def refuse_batches_with_null_ids(batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Batches holding a record with a NULL id, with the error to record.
+
+    ``keys`` tell the batches, or parts of them, apart.
+    """
+    keys = keys or [c for c in ("table_name", "window_start", "batch_no") if c in batch.columns]
     return (batch.groupBy(*keys)
             .agg(F.count(F.when(F.col("id").isNull(), 1)).alias("_nulls"))
             .where(F.col("_nulls") > 0)
@@ -139,6 +184,8 @@ def refuse_batches_with_null_ids(batch: DataFrame) -> DataFrame:
 
 USER_INCOME = Handler("user_income", ("t_user",), user_income_process)
 ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process)
+ORDER_HISTORY = Handler("order_history", ("t_order",), order_history_process)
+ORDER_TOTALS = Handler("order_totals", ("t_order",), order_totals_process)
 WIDE_ORDERS = (Handler("wide_orders_of_users", ("t_user",), wide_order_process("user_id")),
                Handler("wide_orders", ("t_order",), wide_order_process("id")))
 STRICT_ORDER_MIRROR = Handler("order_mirror", ("t_order",), order_mirror_process,

@@ -435,3 +435,65 @@ SELECT o.id, o.user_id, o.amount, o.status, o.updated_at,
 FROM ods_order o LEFT JOIN ods_user u ON u.id = o.user_id
 WHERE o.id IN (SELECT id FROM handled WHERE table_name = 't_order')
    OR o.user_id IN (SELECT id FROM handled WHERE table_name = 't_user')"""
+
+INDEXED_USER_LOOKUP = WITH_RECORDS + BATCHED + """
+SELECT DISTINCT b.window_start, b.batch_no, u.id, u.name, u.phone, u.address
+FROM batched b JOIN ods_user u ON u.id = b.id WHERE b.table_name = 't_user'"""
+
+ORDER_MIRROR_AS_OF = WITH_RECORDS + BATCHED + """,
+sizes AS (
+  SELECT window_start, batch_no,
+         CASE WHEN count(*) = 100 THEN max(arrival_ts) ELSE window_start + INTERVAL 10 SECOND END AS written_at
+  FROM batched WHERE table_name = 't_order' GROUP BY window_start, batch_no)
+SELECT o.id, o.user_id, o.amount, o.status, o.created_at, o.updated_at, max(s.written_at) AS written_at
+FROM batched b JOIN sizes s USING (window_start, batch_no) JOIN ods_order o ON o.id = b.id
+WHERE b.table_name = 't_order' AND s.written_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00'
+GROUP BY ALL"""
+
+VERSION_CATCH_UP_STREAM = f"""
+WITH latest AS (
+  SELECT group_id, kpartition, arg_max(committed_offset, (committed_at, committed_offset)) AS at
+  FROM offset_commits WHERE topic = '{PREFIX}.t_user' GROUP BY ALL)
+SELECT m.kpartition, m.koffset, m.arrival_ts, m.value
+FROM change_messages m
+JOIN latest low ON low.kpartition = m.kpartition AND low.group_id = 'user_handle.v2'
+JOIN latest high ON high.kpartition = m.kpartition AND high.group_id = 'user_handle.v1'
+WHERE m.topic = '{PREFIX}.t_user' AND m.koffset >= low.at AND m.koffset < high.at"""
+
+CONSISTENT_SYNC_POINT = """
+WITH groups AS (SELECT DISTINCT group_id, topic, regexp_extract(group_id, '[^.]*$') AS version FROM offset_commits),
+todo AS (
+  SELECT DISTINCT g.version, m.topic, m.kpartition, m.koffset, m.arrival_ts
+  FROM change_messages m JOIN groups g USING (topic)
+  WHERE NOT EXISTS (SELECT 1 FROM offset_commits c WHERE c.group_id = g.group_id AND c.topic = m.topic
+                    AND c.kpartition = m.kpartition AND c.committed_offset > m.koffset))
+SELECT v.version, v.groups, count(t.koffset) AS pending, min(t.arrival_ts) AS consistent_at
+FROM (SELECT version, list(DISTINCT group_id ORDER BY group_id) AS groups FROM groups GROUP BY version) v
+LEFT JOIN todo t ON t.version = v.version GROUP BY v.version, v.groups"""
+
+START_OFFSETS_BY_TIME = f"""
+WITH handled AS (SELECT * FROM change_messages WHERE topic IN ('{PREFIX}.t_user', '{PREFIX}.t_order')),
+hours AS (SELECT DISTINCT topic, kpartition, time_bucket(INTERVAL 1 HOUR, created_ts) AS start_time FROM handled)
+SELECT h.topic, h.kpartition, h.start_time, min(m.koffset) AS start_offset
+FROM hours h JOIN handled m ON m.topic = h.topic AND m.kpartition = h.kpartition AND m.created_ts >= h.start_time
+GROUP BY ALL"""
+
+USER_TAG_HISTORY = USER_TAGS_SYNC.split("current_rows AS")[0] + """
+steps AS (
+  SELECT *, lag(user_id) OVER w AS user_before, lag(tag) OVER w AS tag_before
+  FROM (SELECT DISTINCT * FROM described) WINDOW w AS (PARTITION BY id ORDER BY arrival_ts, kpartition, koffset)),
+periods AS (
+  SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, user_id, tag, arrival_ts AS valid_from,
+         lead(arrival_ts) OVER w AS valid_to
+  FROM steps WHERE user_before IS DISTINCT FROM user_id OR tag_before IS DISTINCT FROM tag
+  WINDOW w AS (PARTITION BY id ORDER BY arrival_ts, kpartition, koffset))
+SELECT * FROM periods"""
+
+TAG_ORDER_TOTALS_DAILY = USER_TAG_HISTORY.rsplit("SELECT", 1)[0].rstrip() + """,
+tagged AS (
+  SELECT DISTINCT o.id, o.created_at, o.amount, p.tag
+  FROM ods_order o LEFT JOIN periods p
+    ON p.user_id = o.user_id AND p.valid_from <= o.created_at AND (p.valid_to > o.created_at OR p.valid_to IS NULL))
+SELECT CAST(created_at AS DATE) AS day, tag, count(*) AS orders,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(24,2)) AS total_amount
+FROM tagged GROUP BY ALL"""

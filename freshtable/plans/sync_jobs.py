@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshtable.operators import records as rec
-from freshtable.operators.batching import assign_batches
+from freshtable.operators.batching import BATCH, MAX_COUNT, assign_batches
 from freshtable.operators.lookup import changed_keys, lookup_changed, project_entity
+from freshtable.operators.poison import find_poison
 from freshtable.operators.upsert import (VERSION, all_present, keep_winner_per_key,
                                          upsert_outcomes)
 from freshtable.plans.definitions import Database, Handler, JobDefinition
@@ -26,7 +27,8 @@ from freshtable.plans.estate import (ORDER_TABLE, PREFIX, TAG_TABLE, USER_GROUP,
                                      USER_TABLE, handled_records, messages)
 from freshtable.plans.handlers import (ORDER_FIELDS, ORDER_MIRROR, STRICT_ORDER_MIRROR,
                                        USER_FIELDS, USER_INCOME, USER_KEY,
-                                       HandlerContext, fresh_user_rows, run_handlers)
+                                       HandlerContext, fresh_user_rows,
+                                       refuse_batches_with_null_ids, run_handlers)
 from freshtable.schemas import SOURCE_ORDER, SOURCE_USER
 from freshtable.session import materialize, new_run_dir, table_path
 from freshtable.shared_files import exists
@@ -38,6 +40,8 @@ from freshtable.sources.tables import key_range_scan, read_table
 VERSION_TYPE = "struct<window_start:timestamp,batch_no:int>"
 REPLAYED = ("table_name string, kpartition int, koffset long, id long, "
             "rejected_at timestamp")
+POISON = ("window_start timestamp, batch_no int, kpartition int, koffset long, value string, "
+          "error string, calls long")
 REJECT_COLUMNS = ["table_name", "kpartition", "koffset", "value", "reason"]
 
 
@@ -314,6 +318,29 @@ def handler_failure_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
         "kpartition", "koffset", "id", "error")
 
 
+def poison_record_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The very records that make the order handler fail, found batch by batch.
+
+    They are stored as rejects with their message, and all other records are
+    written to the order mirror.  ``calls`` is how often the handler was tried
+    on parts of the record's batch.
+    """
+    run_dir = new_run_dir(spark, "poison_record_search")
+    mirror = order_mirror_target(spark, run_dir, read_table(spark, tables_dir, "ods_order"))
+    parsed = parse_and_quarantine(handled_records(spark, tables_dir, [ORDER_TABLE]), f"{run_dir}/rejects")
+    batches = materialize(assign_batches(parsed.where("NOT corrupt").drop("corrupt", "reason", "value")))
+    poison, fine = find_poison(batches, BATCH, refuse_batches_with_null_ids, MAX_COUNT)
+    # the few rejects fetch their messages; copies of a record hold the same
+    topic = messages(spark, tables_dir).where(F.col("topic") == f"{PREFIX}.{ORDER_TABLE}")
+    values = (topic.select("kpartition", "koffset", "value")
+              .join(poison.select("kpartition", "koffset").distinct(), ["kpartition", "koffset"], "left_semi")
+              .dropDuplicates(["kpartition", "koffset"]))
+    append_rejects(poison.join(values, ["kpartition", "koffset"], "left"), f"{run_dir}/rejects", "handler")
+    run_handlers(fine, user_job((ORDER_MIRROR,)), HandlerContext(
+        spark, source_reader(spark, tables_dir), {"order_mirror": mirror}))
+    return spark.read.schema(POISON).option("recursiveFileLookup", "true").parquet(f"{run_dir}/rejects/stage=handler")
+
+
 def replay_rejects(spark: SparkSession, tables_dir: str, run_dir: str,
                    targets: dict[str, KeyedTable], rejects_path: str) -> int:
     """Replay rejected records through the handlers of their tables; mark them done.

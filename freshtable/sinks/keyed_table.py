@@ -128,10 +128,11 @@ class KeyedTable:
         self._replaced = [place for place, write in (self._places(before) if before else {}).items()
                           if place not in kept and write in self._own_writes]
 
-    def create(self, rows: DataFrame, expected_rows: DataFrame | None = None) -> None:
+    def create(self, rows: DataFrame, expected_rows: DataFrame | None = None, name: str | None = None) -> None:
         """Write the whole table, replacing any earlier version in one step.
 
         The bucket count follows the size of ``expected_rows`` (default: ``rows``).
+        ``name`` is remembered like that of an upsert.
         """
         sized = expected_rows if expected_rows is not None else rows
         buckets = self._needed(estimated_bytes(sized, unknown=8 * self.bucket_bytes))
@@ -141,8 +142,10 @@ class KeyedTable:
         if VERSION in rows.columns and writes:
             newest = _as_numbers(self._scan({"schema": rows.schema.jsonValue(), "writes": writes})
                                  .agg(F.max(_numbers(VERSION))).first()[0])
-        self._switch(None, {"schema": rows.schema.jsonValue(), "buckets": buckets, "writes": writes,
-                            "bytes": size, "runs": [], "newest": newest, "done": []})
+        before = self._current() if self.exists() else None
+        self._switch(before, {"schema": rows.schema.jsonValue(), "buckets": buckets, "writes": writes,
+                            "bytes": size, "runs": [], "newest": newest,
+                              "done": [] if name is None else [name]})
 
     def _scan(self, current: dict, buckets: set[str] | None = None) -> DataFrame:
         """The rows in the buckets."""

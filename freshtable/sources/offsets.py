@@ -104,12 +104,13 @@ def commit_times(records: DataFrame, commits: DataFrame, stretch: int = 10_000)
     topic is handled by one task.
     """
     groups = commits.select("group_id", "topic").distinct()          # configured by hand
-    ends = records.groupBy("topic", "kpartition").agg((F.max("koffset") + 1).alias("_end"))
+    ends = records.groupBy("topic", "kpartition").agg(F.min("koffset").alias("_least"),
+                                                      (F.max("koffset") + 1).alias("_end"))
     steps = (commit_steps(commits).join(F.broadcast(ends), on=["topic", "kpartition"])
-             .withColumn("high", F.least("high", "_end")).where("low < high")
+             .withColumns({"low": F.greatest("low", "_least"), "high": F.least("high", "_end")}).where("low < high")
              .withColumn("_stretch", F.explode(F.sequence(
                  F.floor(F.col("low") / stretch), F.floor((F.col("high") - 1) / stretch))))
-             .drop("_end"))
+             .drop("_least", "_end"))
     wanted = (records.join(F.broadcast(groups), on="topic")
               .withColumn("_stretch", F.floor(F.col("koffset") / stretch)))
     keys = [*PARTITION, "_stretch"]
@@ -119,6 +120,45 @@ def commit_times(records: DataFrame, commits: DataFrame, stretch: int = 10_000)
         *(wanted[name] for name in wanted.columns if name != "_stretch"), steps["done_at"])
 
 
+def first_open_records(messages: DataFrame, commits: DataFrame, together: str) -> DataFrame:
+    """Records that some group of a set has not read yet: their number and earliest arrival.
+
+    ``together`` names the column of ``commits`` that tells the sets apart.  What
+    a group once committed stays read after a reset, so its furthest offset
+    counts.  A group reads all partitions of the topics that it commits.
+    """
+    readers = commits.select(together, "group_id", "topic").distinct()
+    furthest = commits.groupBy(*PARTITION).agg(F.max("committed_offset").alias("done"))
+    parts = messages.select("topic", "kpartition").distinct()
+    # a set has a partition's record once its slowest group has it
+    reached = (parts.join(readers, "topic").join(furthest, PARTITION, "left")
+               .groupBy(together, "topic", "kpartition")
+               .agg(F.min(F.coalesce("done", F.lit(-1 << 63))).alias("done")))
+    waiting = (messages.select("topic", "kpartition", "koffset", "arrival_ts")
+               .join(F.broadcast(reached), ["topic", "kpartition"]).where("koffset >= done")
+               .groupBy(together, "topic", "kpartition", "koffset").agg(F.min("arrival_ts").alias("arrival_ts")))
+    return waiting.groupBy(together).agg(F.count("*").alias("pending"), F.min("arrival_ts").alias("consistent_at"))
+
+
+def least_offsets_per_hour(messages: DataFrame) -> DataFrame:
+    """The least offset of the records created in each hour, per topic partition."""
+    micros = F.unix_micros("created_ts")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return messages.groupBy("topic", "kpartition", hour.alias("start_time")).agg(F.min("koffset").alias("least"))
+
+
+def start_offsets(hours: DataFrame) -> DataFrame:
+    """From which offset on every record lies that was created at or after each hour.
+
+    ``hours`` comes from :func:`least_offsets_per_hour`; rows of the same hour may
+    repeat, as when later records were added.  A partition has a row an hour, so
+    its window is small.
+    """
+    later = Window.partitionBy("topic", "kpartition").orderBy(F.desc("start_time"))
+    return (hours.groupBy("topic", "kpartition", "start_time").agg(F.min("least").alias("least"))
+            .select("topic", "kpartition", "start_time", F.min("least").over(later).alias("start_offset")))
+
+
 def lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group is behind the landed topics, per topic partition.
 

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshtable.operators.upsert import VERSION
 from freshtable.plans.definitions import JobDefinition, validate_all
 from freshtable.plans.estate import PREFIX
-from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME, USER_KEY, WIDE_ORDERS
-from freshtable.plans.sync_jobs import (order_mirror_target, source_reader,
+from freshtable.plans.handlers import (ORDER_FIELDS, ORDER_HISTORY, ORDER_MIRROR, ORDER_TOTALS, USER_INCOME,
+                                       USER_KEY, WIDE_ORDERS, status_totals)
+from freshtable.plans.sync_jobs import (VERSION_TYPE, order_mirror_target, source_reader,
                                         user_target)
 from freshtable.schemas import TABLE_SCHEMAS
 from freshtable.session import new_run_dir, table_path
 from freshtable.sinks.keyed_table import KeyedTable
 from freshtable.sources.key_index import KeyIndex
 from freshtable.sources.tables import read_table
+from freshtable.streaming.landed import LandedTopics
 from freshtable.streaming.refresh import StreamSetup, apply_start_mode, start_refresh
 from freshtable.streaming.sources import read_change_files
 
@@ -105,6 +108,45 @@ def order_wide_refresh(spark: SparkSession, messages: DataFrame, tables_dir: str
                          indexes=source_indexes(spark, tables_dir, run_dir, "ods_order", "ods_user")), table
 
 
+def order_history_refresh(spark: SparkSession, messages: DataFrame | LandedTopics, tables_dir: str, run_dir: str,
+                          trigger: dict | None = None):
+    """Start the continuous history of the orders: each batch adds its orders as they are then.
+
+    Returns the running refresh and the table, keyed on ``id`` and ``written_at``.
+    """
+    job = JobDefinition(name="order_history", topic_prefix=PREFIX, handlers=(ORDER_HISTORY,),
+                        mode="earliest", on_error="fail").validate()
+    orders = read_table(spark, tables_dir, "ods_order")
+    table = KeyedTable(spark, f"{run_dir}/order_history", ["id", "written_at"])
+    if not table.exists():
+        table.create(orders.limit(0).withColumn("written_at", F.lit(None).cast("timestamp")), expected_rows=orders)
+    setup = StreamSetup(checkpoint_root=f"{run_dir}/checkpoints", rejects_path=f"{run_dir}/rejects")
+    return start_refresh(spark, job, messages, source_reader(spark, tables_dir), {"order_history": table}, setup,
+                         trigger=trigger, indexes=source_indexes(spark, tables_dir, run_dir, "ods_order")), table
+
+
+def order_totals_refresh(spark: SparkSession, messages: DataFrame | LandedTopics, tables_dir: str, run_dir: str,
+                         mirror_start: DataFrame, trigger: dict | None = None, fail_after_write=None):
+    """Start the continuous refresh of an order mirror and of its totals per status.
+
+    The mirror begins with the orders in ``mirror_start``, which are counted once;
+    from then on only changed orders are.  Returns the running refresh, the mirror
+    and the totals.
+    """
+    job = JobDefinition(name="order_totals", topic_prefix=PREFIX, handlers=(ORDER_TOTALS,),
+                        mode="earliest", on_error="fail").validate()
+    mirror = KeyedTable(spark, f"{run_dir}/order_mirror", ["id"])
+    totals = KeyedTable(spark, f"{run_dir}/order_totals", ["status"])
+    if not totals.exists():
+        mirror.create(mirror_start.select(*ORDER_FIELDS, F.lit(None).cast(VERSION_TYPE).alias(VERSION)))
+        totals.create(status_totals(mirror.read()))
+    setup = StreamSetup(checkpoint_root=f"{run_dir}/checkpoints", rejects_path=f"{run_dir}/rejects")
+    return start_refresh(spark, job, messages, source_reader(spark, tables_dir),
+                         {"order_mirror": mirror, "order_totals": totals}, setup, trigger=trigger,
+                         fail_after_write=fail_after_write,
+                         indexes=source_indexes(spark, tables_dir, run_dir, "ods_order")), mirror, totals
+
+
 def user_income_stream(spark: SparkSession, messages: DataFrame, tables_dir: str,
                        run_dir: str, version: str = "v1", mode: str = "earliest",
                        trigger: dict | None = None, fail_after_write=None,

@@ -215,7 +215,7 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame |
     def on_batches(ready: DataFrame, counts: dict[str, int], batch_id: int | str) -> None:
         if any(counts.values()):
             ctx = HandlerContext(spark, read_source, targets, batch_id=batch_id,
-                                 indexes=indexes or {}, job=job.consumer_group)
+                                 indexes=indexes or {}, job_definition=job)
             run_handlers(ready, job, ctx, setup.rejects(job), counts=counts)
 
     def after_write(batch_id: int) -> None:

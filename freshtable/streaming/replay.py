@@ -6,16 +6,19 @@ have cut.  The landed table is read in place, in the order of arrival.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.plans.definitions import JobDefinition
 from freshtable.plans.estate import PREFIX, USER_GROUP, USER_TABLE
-from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
+from freshtable.plans.handlers import ORDER_FIELDS, ORDER_MIRROR, USER_INCOME
 from freshtable.session import new_run_dir
 from freshtable.sources.offsets import current_offsets
 from freshtable.sources.tables import read_table
-from freshtable.streaming.jobs import order_wide_refresh, user_income_stream
+from freshtable.streaming.jobs import (order_history_refresh, order_totals_refresh, order_wide_refresh,
+                                       user_income_stream)
 from freshtable.streaming.landed import LandedTopics, between_offsets, copy_stream, in_arrival_order
 from freshtable.streaming.refresh import start_batch_report
 
@@ -72,6 +75,28 @@ def user_income_sync_resume(spark: SparkSession, tables_dir: str, stop_at: int =
     return table.read().select("name", "phone", "address")
 
 
+def order_mirror_as_of(spark: SparkSession, tables_dir: str, at: str = "2026-02-15 00:00:00") -> DataFrame:
+    """The order mirror as it stood at ``at`` (UTC), read from the orders' history.
+
+    ``written_at`` is when the latest batch up to then wrote the order.
+    """
+    run_dir = new_run_dir(spark, "order_mirror_as_of")
+    refresh, table = order_history_refresh(spark, _landed(spark, tables_dir), tables_dir, run_dir)
+    refresh.awaitTermination()
+    moment = F.timestamp_micros(F.lit(int(datetime.fromisoformat(at).replace(tzinfo=UTC).timestamp()) * 1_000_000))
+    rest = [name for name in ORDER_FIELDS if name != "id"]
+    latest = F.max_by(F.struct(*rest, "written_at"), "written_at").alias("latest")
+    return table.read().where(F.col("written_at") <= moment).groupBy("id").agg(latest).select("id", "latest.*")
+
+
+def replay_order_totals(spark: SparkSession, tables_dir: str, mirror_start: DataFrame) -> DataFrame:
+    """Order totals per status after the replayed stream, for a mirror that begins as ``mirror_start``."""
+    refresh, _, totals = order_totals_refresh(spark, _landed(spark, tables_dir), tables_dir,
+                                              new_run_dir(spark, "order_totals"), mirror_start)
+    refresh.awaitTermination()
+    return totals.read()
+
+
 def version_catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user changes that version 2 of the user job must still read to reach version 1.
 

@@ -7,12 +7,20 @@ import pytest
 
 from compare import assert_same_rows, data_dir, rows_of, run_reference, spark_rows
 from freshtable.plans import change_reports as reports
+from freshtable.plans import lookup_jobs, progress_reports, tag_history
 from freshtable.plans import reference_sql as ref
 from freshtable.plans import sync_jobs as sync
 from freshtable.streaming import jobs as streams
 from freshtable.streaming import replay
 
 JOBS = {
+    "indexed_user_lookup": (lookup_jobs.indexed_user_lookup, ref.INDEXED_USER_LOOKUP),
+    "order_mirror_as_of": (replay.order_mirror_as_of, ref.ORDER_MIRROR_AS_OF),
+    "version_catch_up_stream": (replay.version_catch_up_stream, ref.VERSION_CATCH_UP_STREAM),
+    "consistent_sync_point": (progress_reports.consistent_sync_point, ref.CONSISTENT_SYNC_POINT),
+    "start_offsets_by_time": (progress_reports.start_offsets_by_time, ref.START_OFFSETS_BY_TIME),
+    "user_tag_history": (tag_history.user_tag_history, ref.USER_TAG_HISTORY),
+    "tag_order_totals_daily": (tag_history.tag_order_totals_daily, ref.TAG_ORDER_TOTALS_DAILY),
     "user_income_sync": (sync.user_income_sync, ref.USER_INCOME_SYNC),
     "change_key_extract": (reports.change_key_extract, ref.CHANGE_KEY_EXTRACT),
     "change_table_tag": (reports.change_table_tag, ref.CHANGE_TABLE_TAG),
