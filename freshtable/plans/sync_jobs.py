@@ -430,7 +430,9 @@ def user_order_totals_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .unionByName(lookup_changed(orders, of_orders.select("id").distinct())
                              .select(F.col("user_id").alias("id")))
                 .where(F.col("id").isNotNull()).distinct())
-    totals = (orders.groupBy(F.col("user_id").alias("id"))
+    affected = materialize(affected)
+    totals = (lookup_changed(orders, affected.withColumnRenamed("id", "user_id"), "user_id")
+              .groupBy(F.col("user_id").alias("id"))
               .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"),
                    F.max("created_at").alias("last_order_at")))
     rows = lookup_changed(users, affected).join(totals, on="id", how="left").select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.schemas import TABLE_SCHEMAS
@@ -22,38 +22,40 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def balanced_bounds(rows: DataFrame, key: str, ranges: int) -> list[int]:
+    """Where to cut a whole-number key into ``ranges`` ranges of similar size.
+
+    Each bound belongs to the range above it.  They come from a KLL sketch, whose
+    tasks keep some hundred keys each, so it costs one pass over the key column
+    however unevenly the keys lie.  A table with fewer keys is cut into single ones.
+    """
+    sketch = F.kll_sketch_agg_bigint(key).alias("sketch")
+    found = rows.where(F.col(key).isNotNull()).agg(F.count(key).alias("rows"), sketch).first()
+    count = min(ranges, found.rows)
+    if count < 2:
+        return []
+    at = [(k * found.rows / count + 0.5) / found.rows for k in range(1, count)]
+    # the sketch travels as a literal, so the table is not read again
+    cuts = rows.sparkSession.range(1).select(F.kll_sketch_get_quantile_bigint(
+        F.lit(bytes(found.sketch)), F.array(*map(F.lit, at)))).first()[0]
+    return sorted(set(cuts))
+
+
+def range_number(key: str, bounds: list[int]) -> Column:
+    """The number of the range that a key lies in, from 0; NULL keys go with the first."""
+    below = F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda bound: bound <= F.col(key))
+    return F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.size(below))
+
+
 def key_range_scan(spark: SparkSession, path: str, key: str, num_ranges: int,
                    schema=None) -> DataFrame:
-    """Read a Parquet table as ``num_ranges`` disjoint ranges of an integer key.
-
-    The bounds come from the key's min and max (answered from Parquet footer
-    statistics).  Each range is its own scan with a pushed-down range filter,
-    so row groups outside the range are skipped; the ranges are half-open and
-    cover the whole key domain, so every row is read exactly once however the
-    read is split.  Rows with a NULL key form one more scan.  This is the
-    file-backed twin of a partitioned JDBC read.
+    """Read a Parquet table as ``num_ranges`` ranges of a key, one partition each.
+
+    The ranges have similar sizes and cover the whole key domain, so every row is
+    read exactly once.  The table is read in one scan, after one pass over the key
+    column.  This is the file-backed twin of a partitioned JDBC read.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     base = reader.parquet(path)
-    bounds = base.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    col = F.col(key)
-    if bounds is None or bounds["lo"] is None:
-        return base
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    num_ranges = max(1, min(num_ranges, hi - lo + 1))
-    step = (hi - lo + 1) // num_ranges
-    cuts = [lo + i * step for i in range(1, num_ranges)]
-    edges = [None, *cuts, None]
-    parts = []
-    for start, end in zip(edges[:-1], edges[1:]):
-        cond = col.isNotNull()
-        if start is not None:
-            cond = cond & (col >= F.lit(start))
-        if end is not None:
-            cond = cond & (col < F.lit(end))
-        parts.append(base.where(cond))
-    parts.append(base.where(col.isNull()))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    bounds = balanced_bounds(base, key, num_ranges)
+    return base.repartitionById(len(bounds) + 1, range_number(key, bounds))

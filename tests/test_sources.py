@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from freshtable.plans import lookup_jobs
 from freshtable.sources.offsets import current_offsets, kafka_starting_offsets
-from freshtable.sources.tables import key_range_scan
+from freshtable.sources.tables import balanced_bounds, key_range_scan, range_number
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 50])
@@ -18,6 +19,30 @@ def test_key_range_scan_reads_every_row_once(spark, run_dir, ranges):
     assert got == sorted(rows, key=repr)
 
 
+@pytest.mark.parametrize("ranges", [1, 2, 16])
+def test_ranges_hold_similar_numbers_of_rows(spark, ranges):
+    for count in (0, 1, 7, 16, 20_000):
+        keys = spark.range(count).selectExpr("CAST(pow(id, 4) AS BIGINT) AS id")      # made-up keys, mostly small ones
+        bounds = balanced_bounds(keys, "id", ranges)
+        sizes = {r[0]: r[1] for r in keys.groupBy(range_number("id", bounds)).count().collect()}
+        wanted = min(ranges, count)
+        assert sorted(sizes) == list(range(wanted)) and sum(sizes.values()) == count
+        assert max(sizes.values(), default=0) <= -(-2 * count // max(wanted, 1))
+
+
+def test_balanced_ranges_of_both_tables(spark, small_dir):
+    rows = lookup_jobs.balanced_scan_ranges(spark, small_dir).orderBy("table_name", "range_no").collect()
+    for table in ("ods_order", "ods_user"):
+        part = [row for row in rows if row.table_name == table]
+        assert [row.range_no for row in part] == list(range(16))
+        assert [row.lower_id for row in part[1:]] == [row.upper_id for row in part[:-1]]
+        assert part[0].lower_id is None and part[-1].upper_id is None
+        ids = [row.id for row in spark.read.parquet(f"{small_dir}/{table}.parquet").select("id").collect()]
+        for row in part:
+            assert row.rows == sum((row.lower_id is None or n >= row.lower_id)
+                                   and (row.upper_id is None or n < row.upper_id) for n in ids)
+
+
 def test_current_offsets_and_kafka_start(spark):
     commits = spark.createDataFrame(
         [("g", "t", 0, 10, "2026-02-01 00:00:00"), ("g", "t", 0, 7, "2026-02-02 00:00:00"),
