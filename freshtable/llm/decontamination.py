@@ -1,11 +1,12 @@
 """Finding passages of benchmark items in documents.
 
-A document's windows are as long as the item they are held against.  Windows
-around words that the item shares get a SimHash fingerprint over 5-word
-shingles; an index on blocks of bits returns every item of that length whose
-fingerprint lies within the radius, and the exact similarity of the weighted
-shingles decides.  A shingle weighs as often as it occurs.  An item of fewer
-than five words is one shingle, found where a document has the same words in a row.
+A document's windows are as long as the item they are held against.  A window
+gets a SimHash fingerprint over 5-word shingles unless it holds too few shingles
+of any item to be similar, wherever in the item they are.  An index on blocks of
+bits returns every item of that length whose fingerprint lies within the radius,
+and the exact similarity of the weighted shingles decides.  A shingle weighs as
+often as it occurs.  An item of fewer than five words is one shingle, found where
+a document has the same words in a row.
 
 In scripts that put no blanks between words, each character counts as a word.
 
@@ -15,6 +16,7 @@ what tasks keep in memory does not grow with the benchmark.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -29,9 +31,11 @@ from freshtable.session import ship_package, table_path
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 19
-BLOCKS = 10
+RADIUS = 25
+BLOCKS = 13
 ITEMS_PER_BLOCK = 20_000
+BYTES_PER_BLOCK = 64 << 20
+STARTS_AT_ONCE = 1 << 14
 SLOT_BITS = 22
 LEAK = "item_id long, first_word int, words int, similarity double"
 
@@ -73,11 +77,35 @@ def matches(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
             np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
 
 
-def simhash(windows: np.ndarray) -> np.ndarray:
-    """A fingerprint per row: the bits set in more than half of its hashes."""
-    count, size = windows.shape
-    bits = np.unpackbits(np.ascontiguousarray(windows).view(np.uint8).reshape(count, size, 8), axis=2)
-    return np.packbits(2 * bits.sum(1, dtype=np.int64) > size, axis=1).view(np.uint64)[:, 0]
+def simhash(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A fingerprint per window of ``width`` hashes: the bits set in more than half of them.
+
+    ``starts`` are sorted.  Sums over all hashes up to each place give any window's
+    sums at once, so the cost does not grow with the width.
+    """
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        low = int(starts[at])
+        stop = int(np.searchsorted(starts, low + STARTS_AT_ONCE))
+        bits = np.unpackbits(hashes[low:int(starts[stop - 1]) + width].view(np.uint8).reshape(-1, 8), axis=1)
+        sums = np.zeros((len(bits) + 1, 64), np.int32)
+        np.cumsum(bits, axis=0, out=sums[1:])
+        begin = starts[at:stop] - low
+        out[at:stop] = np.packbits(2 * (sums[begin + width] - sums[begin]) > width, axis=1).view(np.uint64)[:, 0]
+        at = stop
+    return out
+
+
+def dense_starts(places: np.ndarray, needed: int, width: int, last: int) -> np.ndarray:
+    """Starts from 0 to ``last`` whose window holds at least ``needed`` of the sorted ``places``."""
+    if len(places) < needed:
+        return np.zeros(0, np.int64)
+    low = np.maximum(places[needed - 1:] - width + 1, 0)
+    high = np.minimum(places[:len(places) - needed + 1], last) + 1
+    low = np.maximum(low, np.concatenate(([0], np.maximum.accumulate(high)[:-1])))        # no start twice
+    size = np.maximum(high - low, 0)
+    return np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 class HammingIndex:
@@ -124,20 +152,21 @@ class BenchmarkIndex:
         words, first = word_hashes(texts)
         hashes, at = ngrams(words, first, SHINGLE_WORDS)
         self.ids, self.size = ids, np.diff(first)
-        row = np.searchsorted(first, at, "right") - 1
-        self.place = at - first[row]
-        cuts = np.searchsorted(row, np.arange(len(ids) + 1))
-        self.weights = [dict(zip(*(x.tolist() for x in np.unique(hashes[low:high], return_counts=True)),
-                                 strict=True)) for low, high in zip(cuts, cuts[1:], strict=False)]
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.item, self.place = hashes[order], row[order], self.place[order]
+        cuts = np.searchsorted(at, first)
+        shingles = [np.unique(hashes[low:high], return_counts=True)
+                    for low, high in zip(cuts, cuts[1:], strict=False)]
+        self.weights = [dict(zip(keys.tolist(), counts.tolist(), strict=True)) for keys, counts in shingles]
+        known = np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _ in shingles)])
+        order = np.argsort(known, kind="stable")
+        self.hashes = known[order]
+        self.item = np.repeat(np.arange(len(ids)), [len(keys) for keys, _ in shingles])[order]
         self.slots = np.zeros(1 << SLOT_BITS, bool)
-        self.slots[self._slot(hashes)] = True
+        self.slots[self._slot(known)] = True
         self.by_size: dict[int, tuple[np.ndarray, HammingIndex]] = {}
         for size in np.unique(self.size[self.size >= SHINGLE_WORDS]).tolist():
             items = np.flatnonzero(self.size == size)
-            windows = np.stack([hashes[cuts[k]:cuts[k + 1]] for k in items])
-            self.by_size[size] = (items, HammingIndex(simhash(windows)))
+            whole = [simhash(hashes, cuts[k:k + 1], size - SHINGLE_WORDS + 1) for k in items]
+            self.by_size[size] = (items, HammingIndex(np.concatenate(whole)))
         self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in range(1, SHINGLE_WORDS):
             items = np.flatnonzero(self.size == size)
@@ -151,12 +180,29 @@ class BenchmarkIndex:
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
-    def similarity(self, window: np.ndarray, item: int) -> float:
-        """Shared weight of the shingles over the weight of all."""
-        own = dict(zip(*(x.tolist() for x in np.unique(window, return_counts=True)), strict=True))
-        other = self.weights[item]
-        shared = sum(min(count, other.get(key, 0)) for key, count in own.items())
-        return shared / (len(window) + sum(other.values()) - shared)
+    def similarities(self, hashes: list[int], starts: list[int], width: int, item: int) -> Iterator[float]:
+        """Similarity of each window: shared weight of the shingles over the weight of all.
+
+        ``starts`` are sorted, so the shared weight follows from the window before.
+        """
+        weights = self.weights[item]
+        total = width + sum(weights.values())
+        held: dict[int, int] = defaultdict(int)
+        shared, low, high = 0, starts[0], starts[0]
+        for start in starts:
+            if start > high:                     # a gap: nothing of the last window stays
+                held.clear()
+                shared, low, high = 0, start, start
+            for key in hashes[high:start + width]:
+                if key in weights:
+                    held[key] += 1
+                    shared += held[key] <= weights[key]
+            for key in hashes[low:start]:
+                if key in weights:
+                    shared -= held[key] <= weights[key]
+                    held[key] -= 1
+            low, high = start, start + width
+            yield shared / (total - shared)
 
     def short_leaks(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:
         """Texts' rows with the items of less than a shingle's words, each where it comes first."""
@@ -178,46 +224,54 @@ class BenchmarkIndex:
             out[text].append(leak)
         hit = np.flatnonzero(self.slots[self._slot(hashes)])
         found, entry = matches(self.hashes, hashes[hit])
-        word = at[hit[found]]
-        row = np.searchsorted(first, word, "right") - 1
-        size = self.size[self.item[entry]]
-        begin = word - self.place[entry] - first[row]
-        for text, length, starts in _grouped(row, size, begin):
-            words = int(first[text + 1] - first[text])
-            length_here = min(length, words)
-            drift = int(length * (1 - MIN_SIMILARITY)) + 1
-            starts = np.unique(starts[:, None] + np.arange(-drift, drift + 1))
-            starts = np.unique(np.clip(starts, 0, words - length_here))
-            base = int(np.searchsorted(at, first[text]))
-            width = length_here - SHINGLE_WORDS + 1
-            windows = hashes[base + starts[:, None] + np.arange(width)]
-            items, index = self.by_size[length]
-            best: dict[int, dict] = {}
-            for k, near in index.within(simhash(windows)):
-                item = int(items[near])
-                alike = self.similarity(windows[k], item)
-                if alike >= MIN_SIMILARITY and alike > best.get(item, {"similarity": 0})["similarity"]:
-                    best[item] = {"item_id": self.ids[item], "first_word": int(starts[k]),
-                                  "words": length_here, "similarity": alike}
-            out[text].extend(best.values())
+        place, item = hit[found], self.item[entry]
+        row = np.searchsorted(first, at[place], "right") - 1
+        begin = np.searchsorted(at, first)
+        starts: dict[tuple[int, int], list[np.ndarray]] = defaultdict(list)
+        for text, one, places in _grouped(row, item, place):
+            size = int(self.size[one])
+            width = min(size, int(first[text + 1] - first[text])) - SHINGLE_WORDS + 1
+            both = width + size - SHINGLE_WORDS + 1
+            needed = math.ceil(both * MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9)
+            starts[text, size].append(dense_starts(places - begin[text], needed, width,
+                                                   int(begin[text + 1] - begin[text]) - width))
+        for (text, size), parts in starts.items():
+            every = np.unique(np.concatenate(parts))
+            if len(every):
+                out[text].extend(self._similar(hashes[begin[text]:begin[text + 1]], every, size))
         return out
 
-
-def _grouped(row: np.ndarray, size: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Window starts by text and window length."""
+    def _similar(self, hashes: np.ndarray, starts: np.ndarray, size: int) -> Iterator[dict]:
+        """The items of ``size`` words like one of a text's windows, each with the window most like it."""
+        items, index = self.by_size[size]
+        width = min(size - SHINGLE_WORDS + 1, len(hashes))
+        near: dict[int, list[int]] = defaultdict(list)
+        for k, item in index.within(simhash(hashes, starts, width)):
+            near[int(items[item])].append(int(starts[k]))
+        own = hashes.tolist() if near else []
+        for item, at in near.items():
+            alike, start = max(zip(self.similarities(own, at, width, item), (-x for x in at), strict=True))
+            if alike >= MIN_SIMILARITY:
+                yield {"item_id": self.ids[item], "first_word": -start, "words": width + SHINGLE_WORDS - 1,
+                       "similarity": alike}
+
+
+def _grouped(row: np.ndarray, item: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Sorted places by text and item."""
     if not len(row):
         return
-    order = np.lexsort((begin, size, row))
-    row, size, begin = row[order], size[order], begin[order]
-    cuts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(size, prepend=-1))
-    for low, part in zip(cuts, np.split(begin, cuts[1:]), strict=True):
-        yield int(row[low]), int(size[low]), np.unique(part)
+    order = np.lexsort((place, item, row))
+    row, item, place = row[order], item[order], place[order]
+    cuts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=-1))
+    for low, part in zip(cuts, np.split(place, cuts[1:]), strict=True):
+        yield int(row[low]), int(item[low]), part
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """An index for each block of items; items without id or text are left out."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    blocks = items.count() // ITEMS_PER_BLOCK + 1
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(size.items // ITEMS_PER_BLOCK, size.bytes // BYTES_PER_BLOCK) + 1
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         yield BenchmarkIndex(part["item_id"].to_pylist(), part["text"].combine_chunks()

@@ -4,8 +4,9 @@ import os
 import random
 import re
 import string
+import tracemalloc
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -160,6 +161,47 @@ def test_benchmark_items_found_in_documents(spark):
     assert decontamination.find_leaks(_docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def _alike(window, item):
+    one, other = (Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4)) for words in (window, item))
+    shared = sum((one & other).values())
+    return shared / (sum(one.values()) + sum(other.values()) - shared)
+
+
+def test_benchmark_items_equal_a_search_of_every_window():
+    rng = random.Random(9)
+    items = [[f"t{rng.randint(0, 900)}" for _ in range(size)] for size in (15, 20, 33, 60, 120) for _ in range(3)]
+    items += [["again"] * 30, [*"abcabcabcabcabcabcabcabc"]]
+    texts = []
+    for item in items:
+        cut = rng.randint(5, len(item) - 5)
+        changed, longer = list(item), list(item)
+        changed[rng.randrange(len(item))] = "other"
+        longer[cut:cut] = ["put", "in"]
+        for words in (item, item[cut:] + item[:cut], changed, longer, item[:-2], item * 2):
+            around = [f"f{rng.randint(0, 99)}" for _ in range(rng.choice([0, 50]))]
+            texts.append([*around, *words, *around])
+    index = decontamination.BenchmarkIndex([*range(len(items))], pa.array([" ".join(item) for item in items]))
+    found = index.leaks(pa.array([" ".join(text) for text in texts]))
+    moved = 0
+    for number, (text, leaks) in enumerate(zip(texts, found, strict=True)):
+        best = {k: max(_alike(text[at:at + len(item)], item) for at in range(max(1, len(text) - len(item) + 1)))
+                for k, item in enumerate(items)}
+        assert {leak["item_id"]: pytest.approx(leak["similarity"]) for leak in leaks} == {
+            k: alike for k, alike in best.items() if alike >= 0.8}
+        moved += number % 6 == 1 and bool(leaks)
+    assert moved > 5
+
+
+@pytest.mark.parametrize("words", [[f"w{k}" for k in range(20_000)], ["same"] * 20_000])
+def test_long_and_repetitive_items_take_little_memory(words):
+    index = decontamination.BenchmarkIndex([1], pa.array([" ".join(words)]))
+    tracemalloc.start()
+    found = index.leaks(pa.array([" ".join([*words[:9000], "x", *words[9000:], *words[:5000]])]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [leak["item_id"] for leak in found[0]] == [1] and most < 100 << 20
+
+
 def test_benchmark_items_in_scripts_without_blanks():
     items = ["春天的花开在河边的小路上", "水星", "ดอกไม้", "𠀀𠀁"]
     index = decontamination.BenchmarkIndex([*range(4)], pa.array(items))
