@@ -25,7 +25,6 @@ GRAM_BYTES = 4
 FILTER_BITS = 20
 LOOKUPS = 3
 MAX_DOCS_PER_LANGUAGE = 2_000
-MAX_GRAMS_PER_LANGUAGE = 30_000
 MIN_DOC_SHARE = 0.02
 UNKNOWN = "und"
 
@@ -134,13 +133,13 @@ def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             "gram": keys & 0xFFFFFFFF, "docs": docs.astype(np.int64)})
 
 
-def train_languages(docs: DataFrame, *, max_docs: int = MAX_DOCS_PER_LANGUAGE,
-                    max_grams: int = MAX_GRAMS_PER_LANGUAGE) -> LanguageFilter:
+def train_languages(docs: DataFrame, *, max_docs: int = MAX_DOCS_PER_LANGUAGE) -> LanguageFilter:
     """Build the filter from at most ``max_docs`` documents of each language.
 
     The sample takes the smallest hashes of the id.  An n-gram joins a
     language's profile when at least one in fifty of its sampled documents use
-    it, the ``max_grams`` most used first.  Rows without a language are left out.
+    it, which leaves fifty times as many as an average document has at most.
+    Rows without a language are left out.
     """
     ship_package(docs.sparkSession)
     rows = docs.where("lang IS NOT NULL").select("lang", "doc_id")
@@ -150,16 +149,14 @@ def train_languages(docs: DataFrame, *, max_docs: int = MAX_DOCS_PER_LANGUAGE,
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_docs)
               .select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct())
     sample = (docs.select("doc_id", "lang", "text")
-              .join(picked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("lang") == F.col("_lang")))
+              .join(F.broadcast(picked), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("lang") == F.col("_lang")))
               .select("lang", "text"))
     sizes = picked.groupBy(F.col("_lang").alias("lang")).agg(F.count("*").alias("size"))
     grams = (sample.mapInArrow(_profile_rows, "lang string, gram long, docs long")
              .groupBy("lang", "gram").agg(F.sum("docs").alias("docs"))
              .join(F.broadcast(sizes), "lang")
              .where(F.col("docs") >= F.greatest(F.lit(2), F.col("size") * MIN_DOC_SHARE)))
-    top = Window.partitionBy("lang").orderBy(F.desc("docs"), "gram")
-    rows = (grams.withColumn("place", F.row_number().over(top)).where(F.col("place") <= max_grams)
-            .select("lang", "gram").toArrow().to_pandas())
+    rows = grams.select("lang", "gram").toArrow().to_pandas()
     return LanguageFilter.build({name: part.to_numpy() for name, part in rows.groupby("lang")["gram"]})
 
 

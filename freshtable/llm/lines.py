@@ -10,11 +10,16 @@ ids to the smallest, so a line stays with the largest id that holds it.
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.llm.storage import stored
-from freshtable.session import table_path
+from freshtable.session import new_run_dir, table_path
+from freshtable.shared_files import read_text, replace_text
 
 SPACES = " \t\n\x0b\x0c\r"
 MIN_CHARS = 40
@@ -26,15 +31,25 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class LineRuns:
-    """Sorted runs of line hashes, on levels that are merged when full."""
+    """Sorted runs of line hashes, on levels that are merged when full.
+
+    The runs lie in ``folder``.  Opened again with the same folder, they go on with
+    all lines of earlier batches, so a new batch need not be held against old texts.
+    """
 
-    def __init__(self, runs_per_level: int = RUNS_PER_LEVEL) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, runs_per_level: int = RUNS_PER_LEVEL) -> None:
+        self.spark = spark
+        self.folder = folder or new_run_dir(spark, "line-runs")
         self.runs_per_level = runs_per_level
-        self.levels: list[list[DataFrame]] = []
+        saved = read_text(spark, f"{self.folder}/levels.json")
+        self.schema, self.levels = json.loads(saved) if saved else ("", [])
+
+    def _run(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
 
     def runs(self) -> list[DataFrame]:
         """All runs, the newest first."""
-        return [run for level in self.levels for run in level]
+        return [self._run(name) for level in self.levels for name in level]
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows of ``lines`` whose key no run holds."""
@@ -42,18 +57,25 @@ class LineRuns:
             lines = lines.join(run.select(*KEY).hint("merge"), KEY, "left_anti")
         return lines
 
-    def add(self, lines: DataFrame, level: int = 0) -> None:
-        """Store ``lines``, whose keys are new, as a run; merge the level if it is full."""
-        run = stored(lines.repartition(*KEY).sortWithinPartitions(*KEY), "line-run")
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(run)
-        if len(self.levels[level]) > self.runs_per_level:
-            merged = self.levels[level][0]
-            for other in self.levels[level][1:]:
-                merged = merged.union(other)
-            self.levels[level] = []
-            self.add(merged, level + 1)
+    def add(self, lines: DataFrame) -> None:
+        """Store ``lines``, whose keys are new, as a run, and merge the levels that are full.
+
+        The list of runs is replaced in one step, so a stop before leaves the runs as they were.
+        """
+        levels = [list(level) for level in self.levels]
+        self.schema = self.schema or ", ".join(f"{name} {kind}" for name, kind in lines.dtypes)
+        for level in range(len(levels) + 1):
+            name = f"run-{uuid.uuid4().hex}"
+            lines.repartition(*KEY).sortWithinPartitions(*KEY).write.parquet(f"{self.folder}/{name}")
+            if level == len(levels):
+                levels.append([])
+            levels[level].append(name)
+            if len(levels[level]) <= self.runs_per_level:
+                break
+            lines = reduce(DataFrame.union, map(self._run, levels[level]))
+            levels[level] = []
+        replace_text(self.spark, f"{self.folder}/levels.json", json.dumps([self.schema, levels]))
+        self.levels = levels
 
 
 def line_key(line: Column) -> Column:
@@ -84,7 +106,7 @@ def repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, min_docs: int
     cuts = [k / batches for k in range(1, batches)]
     bounds = lines.agg(F.percentile_approx("doc_id", cuts).alias("at")).first()["at"] or []
     edges = [None, *sorted(set(bounds)), None]
-    held = LineRuns()
+    held = LineRuns(docs.sparkSession)
     for low, high in reversed(list(zip(edges, edges[1:], strict=False))):
         batch = lines
         if low is not None:
@@ -98,34 +120,42 @@ def repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, min_docs: int
     return lines
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
-                        batches: int = BATCHES) -> DataFrame:
-    """``docs`` without the lines that later documents hold too.
-
-    A line counts when it has ``min_chars`` characters and ``min_docs``
-    documents hold it; only the largest ``doc_id`` keeps it.  Adds ``n_lines``
-    and ``n_dropped``.  A null text counts as one empty line and stays null.
-    Documents with a null id keep all lines and are not counted; rows that
-    repeat an id are one document.
-    """
+def _cut(docs: DataFrame, min_chars: int, min_docs: int, batches: int) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, the ``text`` that is left of it, and the counts."""
     gone = (repeated_lines(docs, min_chars=min_chars, min_docs=min_docs, batches=batches)
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
             .agg(F.collect_set("pos").alias("_gone")))
     # The row travels as one column, so its names clash with none made here.
-    both = (docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
+    both = (docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"),
                         F.xxhash64("text").alias("_hash"))
             .join(gone, ["_id", "_hash"], "left"))
     # The generator keeps the split from being repeated for every line.
-    split = both.select("_row", "_gone", F.explode(F.array(
-        F.split(F.coalesce("_row.text", F.lit("")), "\n"))).alias("_lines"))
+    split = both.select("row", "_gone", F.explode(F.array(
+        F.split(F.coalesce("row.text", F.lit("")), "\n"))).alias("_lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     kept = F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n")
-    names = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
-    return split.select(
-        *(F.when(F.col("_gone").isNull(), F.col("_row.text")).otherwise(kept).alias("text")
-          if name == "text" else F.col(f"_row.`{name}`") for name in names),
-        F.size("_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
+    return split.select("row", F.when(F.col("_gone").isNull(), F.col("row.text")).otherwise(kept).alias("text"),
+                        F.size("_lines").cast("long").alias("n_lines"),
+                        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
+
+
+def _with_text(docs: DataFrame, *but: str) -> list[Column]:
+    """The columns of ``docs`` from ``row``, with the new text, without those named."""
+    return [F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns if name not in but]
+
+
+def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                        batches: int = BATCHES) -> DataFrame:
+    """``docs`` without the lines that later documents hold too.
+
+    A line counts when it has ``min_chars`` characters and ``min_docs``
+    documents hold it; only the largest ``doc_id`` keeps it.  Adds ``n_lines``
+    and ``n_dropped``, in place of columns of those names.  A null text counts as
+    one empty line and stays null.  Documents with a null id keep all lines and
+    are not counted; rows that repeat an id are one document.
+    """
+    return _cut(docs, min_chars, min_docs, batches).select(
+        *_with_text(docs, "n_lines", "n_dropped"), "n_lines", "n_dropped")
 
 
 def document_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,8 +167,8 @@ def document_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents without repeated lines; ``n_chars`` follows the new text."""
-    left = drop_repeated_lines(docs)
+    """The documents without repeated lines; ``n_chars`` follows the new text, other columns stay."""
+    left = _cut(docs, MIN_CHARS, MIN_DOCS, BATCHES).select(*_with_text(docs))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*(F.col(f"`{name}`") for name in docs.columns))
+    return left

@@ -1,12 +1,12 @@
 """Near copies by SimHash, found with an index on the fingerprints' bytes.
 
 Two 64-bit fingerprints that differ in at most four bits differ in at most four
-of their eight bytes, so they share at least four bytes in place.  The index
-lists fingerprints by what they hold at three byte positions; the position sets
-are chosen so that any four shared bytes contain one of them.  Where more bits
-may differ, up to seven, fewer bytes are shared and the lists go by all of those.  Every pair that
-meets in a list has its shared bytes counted, pairs under the guaranteed number
-are dropped, and the rest are verified bit by bit.
+of their eight bytes, so they share at least four bytes in place.  The index has
+a list for every set of four positions and what a fingerprint holds there, so two
+fingerprints meet in a list just when they share as many bytes as guaranteed.
+Pairs that share more meet in several lists and count in the first.  Each pair is
+verified bit by bit.  For other distances the sets have as many positions as
+bytes are then shared.
 """
 
 from __future__ import annotations
@@ -31,27 +31,6 @@ FINGERPRINT_BYTES = 8
 COUNTED_AT_ONCE = 1 << 16
 
 
-def covering_positions(shared: int = FINGERPRINT_BYTES - MAX_BITS) -> list[tuple[int, ...]]:
-    """Sets of byte positions, one inside any ``shared`` positions.
-
-    Below four shared positions these are all sets of that size.  From four on
-    they have three positions, which form a ring of groups; a set is taken when it
-    lies within one group, or has two in a group and one in its successor.
-    """
-    if shared < 4:
-        return list(combinations(range(FINGERPRINT_BYTES), shared))
-    groups = [range(0, 3), range(3, 6), range(6, FINGERPRINT_BYTES)]
-    of = {at: k for k, group in enumerate(groups) for at in group}
-    chosen = []
-    for places in combinations(range(FINGERPRINT_BYTES), 3):
-        held = sorted(of[at] for at in places)
-        inner = held[0] == held[-1]
-        ring = any(held.count(k) == 2 and held.count((k + 1) % 3) == 1 for k in range(3))
-        if inner or ring:
-            chosen.append(places)
-    return chosen
-
-
 def fingerprint_text(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """SimHash of the word shingles, repeats included; 0 for a text without words.
 
@@ -99,7 +78,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     if not 0 <= max_bits < FINGERPRINT_BYTES:
         raise ValueError(f"max_bits must be from 0 to {FINGERPRINT_BYTES - 1}, not {max_bits}")
     needed = FINGERPRINT_BYTES - max_bits
-    places = covering_positions(needed)
+    places = list(combinations(range(FINGERPRINT_BYTES), needed))
     masks = [sum(255 << (8 * at) for at in chosen) for chosen in places]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     lists = F.array(*(F.struct(F.lit(k).alias("list"), F.col("fp").bitwiseAND(F.lit(mask)).alias("bytes"))
@@ -107,14 +86,12 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     index = prints.select("fp", F.inline(lists))
     left, right = index.withColumnRenamed("fp", "a"), index.withColumnRenamed("fp", "b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    same_bytes = sum(((F.shiftrightunsigned(differing, 8 * at).bitwiseAND(F.lit(255)) == 0).cast("int")
-                      for at in range(FINGERPRINT_BYTES)), F.lit(0))
     first = F.lit(len(masks))
     for k in reversed(range(len(masks))):
         first = F.when(differing.bitwiseAND(F.lit(signed[k])) == 0, k).otherwise(first)
     return (left.join(right, (left["list"] == right["list"]) & (left["bytes"] == right["bytes"])
                       & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
-                      & (same_bytes >= needed) & (first == left["list"]))
+                      & (first == left["list"]))
             .select("a", "b"))
 
 

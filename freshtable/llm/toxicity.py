@@ -29,6 +29,7 @@ MIN_FEATURE_DOCS = 3
 MAX_FEATURE_SHARE = 0.5
 DOCS_PER_L1 = 600
 TOXIC_FROM = 0.2
+NEVER = -40.0                    # an intercept that leaves no chance
 
 # Words that mark a toxic document as an insult or as contempt.
 CATEGORY_TERMS = {
@@ -120,6 +121,8 @@ def train_chain(examples: Sequence[np.ndarray], labels: Mapping[str, np.ndarray]
             for k in np.flatnonzero(fold == part):
                 unseen[k] = sigmoid(weights[rows[k][0]] @ rows[k][1])
         weights = fit(np.arange(len(examples)))
+        if not target.any():                     # nothing shows what belongs to the category
+            weights[0] = NEVER
         chain.text_weights.append(np.where(useful, weights[number], 0).astype(np.float32))
         chain.chain_weights.append(weights[size:])
         earlier = np.column_stack([earlier, unseen])
@@ -132,7 +135,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *,
     """Fit the chain on at most ``max_docs`` labelled documents.
 
     A toxic document belongs to each category of ``terms`` of which it holds a
-    word; the last category, ``toxic``, is the label itself.
+    word; the last category, ``toxic``, is the label itself.  Rows without a label
+    teach nothing, and a category without any example has probability 0.
     """
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, "toxic", max_docs)

@@ -54,9 +54,19 @@ def test_lines_shared_by_many_documents(spark):
     assert lines.drop_repeated_lines(_docs(spark, texts).limit(0)).count() == 0
 
 
-def test_line_runs_merge_into_levels(spark):
-    held = lines.LineRuns(runs_per_level=2)
+def test_line_stage_leaves_other_columns_alone(spark):
+    texts = [f"{'a line that many documents share, word for word'}\nown {k}" for k in range(6)]
+    docs = spark.createDataFrame([(k, text, 777, "x", 5) for k, text in enumerate(texts)],
+                                 "doc_id long, text string, n_lines int, n_dropped string, n_chars int")
+    out = lines.without_repeated_lines(spark, docs, "")
+    assert out.dtypes == docs.dtypes
+    assert sorted(map(tuple, out.collect())) == [
+        (k, text if k == 5 else f"own {k}", 777, "x", len(text) if k == 5 else 5) for k, text in enumerate(texts)]
+
+
+def test_line_runs_merge_into_levels(spark, run_dir):
     for step in range(7):
+        held = lines.LineRuns(spark, f"{run_dir}/runs", runs_per_level=2)      # opened again for each batch
         batch = spark.createDataFrame([(k, k, step) for k in range(step, step + 3)],
                                       "key_a long, key_b long, doc_id long")
         new = held.unseen(batch)

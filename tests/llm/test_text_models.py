@@ -67,6 +67,8 @@ def test_toxicity_chain_on_held_out_texts(spark):
         "doc_id", toxicity.toxicity_of(spark, model).alias("t")).collect()}
     assert all((found[k].toxic >= 0.5) == (k % 2 == 0) for k in range(0, 200, 5))
     assert len(found) == 200 + len(ODD)
+    untaught = toxicity.train_toxicity(docs, labels.limit(0))
+    assert docs.select(toxicity.toxicity_of(spark, untaught).alias("t")).where("t.toxic > 0.01").count() == 0
 
 
 def test_language_of_held_out_texts(spark):
