@@ -30,6 +30,7 @@ END_OF_TEXT = 0
 VOCABULARY = "word_bpe_49k.json"
 PACKED_AT_ONCE = 50_000
 NEARLY_FULL = 0.995
+PATIENCE = 20
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECE}, sequence_id long, offset long, settled boolean"
@@ -82,19 +83,28 @@ class Bins:
         self._change(at, (), (item,))
 
     def improve(self) -> None:
-        """Empty bins by moves and exchanges while the free space could hold one."""
-        active = [at for at, held in enumerate(self.members) if held and self.free[at]]
+        """Empty bins by moves and exchanges while the free space could hold one.
+
+        The emptiest bin is tried first.  What is moved out of a bin that can't be
+        emptied stays where it went, which makes others fuller.  The search ends
+        after ``PATIENCE`` such bins in a row.
+        """
+        active = {at for at, held in enumerate(self.members) if held and self.free[at]}
         spare = sum(self.free[at] for at in active)
-        while spare >= self.capacity and len(active) > 1:
-            worst = max(active, key=self.free.__getitem__)
+        tried: set[int] = set()
+        while spare >= self.capacity and len(tried) < PATIENCE and active - tried:
+            worst = max(active - tried, key=lambda at: (self.free[at], at))
             active.remove(worst)
             self._list(worst, False)               # its own room is no target
-            while self.members[worst] and self._step(worst, active):
+            while self.members[worst] and self._step(worst, sorted(active)):
                 pass
             if self.members[worst]:
                 self._list(worst, True)
-                return
-            spare -= self.capacity
+                active.add(worst)
+                tried.add(worst)
+            else:
+                spare -= self.capacity
+                tried.clear()
 
     def _step(self, source: int, others: list[int]) -> bool:
         """Move one piece, or exchange one or two for a smaller one elsewhere."""

@@ -267,6 +267,27 @@ def test_local_search_empties_bins():
     assert sum(map(bool, loose.members)) == 2
 
 
+def test_exchanges_need_fewer_bins_than_best_fit():
+    rng = np.random.default_rng(0)
+    fewer = 0
+    for _ in range(60):
+        sizes = []
+        while len(sizes) < 60:           # pieces cut from whole bins, so that a packing without waste exists
+            left = 100
+            while left >= 40:
+                sizes.append(int(rng.integers(20, min(60, left - 20) + 1)))
+                left -= sizes[-1]
+            sizes.append(left)
+        sizes = np.array(sizes)
+        bins = packing.Bins(sizes, 100)
+        before = sum(map(bool, bins.members))
+        bins.improve()
+        after = [sizes[sorted(held)].sum() for held in bins.members if held]
+        fewer += before - len(after)
+        assert sorted(item for held in bins.members for item in held) == list(range(len(sizes))) and max(after) <= 100
+    assert fewer > 0
+
+
 def test_archives_read_back_after_damage(spark, run_dir):
     rng = random.Random(7)
     pages = [(k, f"http://a/{k}", "".join(rng.choice("abc<é\n") for _ in range(rng.randint(0, 900)))) for k in range(40)]
