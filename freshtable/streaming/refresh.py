@@ -118,11 +118,15 @@ class RunningRefresh:
         self.query.stop()
 
 
-def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame | LandedTopics, checkpoint: str,
-           on_batches: BatchSink, on_messages: Callable[[DataFrame, list, int], None] | None = None,
-           cut_batches: bool = True, trigger: dict | None = None,
-           after_write: Callable[[int], None] | None = None) -> RunningRefresh:
-    """Parse ``messages`` and give ``on_batches`` what closes in each micro-batch."""
+def start_stream(spark: SparkSession, job: JobDefinition, messages: DataFrame | LandedTopics, checkpoint: str,
+                 on_batches: BatchSink, on_messages: Callable[[DataFrame, list, int], None] | None = None,
+                 cut_batches: bool = True, trigger: dict | None = None,
+                 after_write: Callable[[int], None] | None = None, keep_awake: bool = False) -> RunningRefresh:
+    """Parse ``messages`` and give ``on_batches`` what closes in each micro-batch.
+
+    Without ``cut_batches`` it gets all readable records of a micro-batch.  With
+    ``keep_awake`` it is called every now and then on a quiet stream, too.
+    """
     landed = messages if isinstance(messages, LandedTopics) else None
     trigger = {"processingTime": "0 seconds"} if landed else (
         trigger or {"processingTime": f"{job.window_seconds} seconds"})
@@ -137,11 +141,11 @@ def _start(spark: SparkSession, job: JobDefinition, messages: DataFrame | Landed
     windows = None
     if cut_batches:
         windows = OpenWindows(spark, checkpoint + "_windows", job.window_seconds, job.max_count)
-        if not has_end:
-            # a row a second keeps micro-batches coming, so quiet windows end by the clock
-            clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-            stream = stream.unionByName(clock.select(F.lit(False).alias("corrupt")),
-                                        allowMissingColumns=True)
+    if (cut_batches or keep_awake) and not has_end:
+        # a row a second keeps micro-batches coming, so quiet windows end by the clock
+        clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        stream = stream.unionByName(clock.select(F.lit(False).alias("corrupt")),
+                                    allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if landed:
@@ -222,7 +226,7 @@ def start_refresh(spark: SparkSession, job: JobDefinition, messages: DataFrame |
         if fail_after_write is not None and fail_after_write(batch_id):
             raise RuntimeError(f"stopped after writing batch {batch_id}")
 
-    return _start(spark, job, messages, setup.checkpoint(job), on_batches, on_messages,
+    return start_stream(spark, job, messages, setup.checkpoint(job), on_batches, on_messages,
                   cut_batches, trigger, after_write)
 
 
@@ -241,4 +245,4 @@ def start_batch_report(spark: SparkSession, job: JobDefinition, messages: DataFr
             (batch_summary(ready, job.max_count).write.mode("overwrite")
              .parquet(f"{output_path}/closed_in={batch_id}"))
 
-    return _start(spark, job, messages, checkpoint, write, trigger=trigger)
+    return start_stream(spark, job, messages, checkpoint, write, trigger=trigger)

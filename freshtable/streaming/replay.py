@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.plans.definitions import JobDefinition
-from freshtable.plans.estate import PREFIX, USER_GROUP, USER_TABLE
+from freshtable.plans.estate import ORDER_TABLE, PREFIX, USER_GROUP, USER_TABLE
 from freshtable.plans.handlers import ORDER_FIELDS, ORDER_MIRROR, USER_INCOME
 from freshtable.session import new_run_dir
 from freshtable.sources.offsets import current_offsets
 from freshtable.sources.tables import read_table
+from freshtable.streaming.coalesced import start_coalesced_refresh
 from freshtable.streaming.jobs import (order_history_refresh, order_totals_refresh, order_wide_refresh,
                                        user_income_stream)
 from freshtable.streaming.landed import LandedTopics, between_offsets, copy_stream, in_arrival_order
+from freshtable.streaming.open_windows import RECORD
 from freshtable.streaming.refresh import start_batch_report
 
 BEHIND_GROUP = "user_handle.v2"
@@ -97,6 +99,16 @@ def replay_order_totals(spark: SparkSession, tables_dir: str, mirror_start: Data
     return totals.read()
 
 
+def coalesced_key_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refresh of a user or an order in a replay that collects each key's changes first."""
+    refresh, keys = start_coalesced_refresh(
+        spark, _landed(spark, tables_dir), PREFIX, tables_dir, new_run_dir(spark, "coalesced_key_refresh"),
+        {USER_TABLE: "ods_user", ORDER_TABLE: "ods_order"})
+    refresh.awaitTermination()
+    keys.take(spark.createDataFrame([], RECORD), None, "end")
+    return keys.refreshes()
+
+
 def version_catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user changes that version 2 of the user job must still read to reach version 1.
 
