@@ -6,6 +6,8 @@ tables and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,6 +175,29 @@ def batch_lookup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count("_found").alias("found")))
 
 
+def batch_setting_compare(spark: SparkSession, tables_dir: str, windows: Sequence[int] = (1, 10, 60),
+                          sizes: Sequence[int] = (10, 100, 1000)) -> DataFrame:
+    """What each window length (seconds) and batch size would cost in lookups and in waiting.
+
+    ``lookup_keys`` adds up the distinct keys of all batches, and ``avg_wait_s`` is
+    how long a record waits on average until its batch is handed on.
+    """
+    records = readable_records(spark, tables_dir).select("table_name", "kpartition", "koffset", "arrival_ts", "id")
+    found = []
+    for seconds in windows:                      # one sort for all sizes of a window length
+        placed = assign_batches(records, seconds).withColumn("max_records", F.explode(F.array(*map(F.lit, sizes))))
+        since = F.unix_micros("arrival_ts") - F.unix_micros("window_start")
+        batches = (placed.groupBy("table_name", "max_records", "window_start",
+                                  F.floor(F.col("pos") / F.col("max_records")).alias("batch_no"))
+                   .agg(F.count("*").alias("n"), F.size(F.collect_set("id")).alias("keys"),
+                        F.max(since).alias("last"), F.sum(since).alias("since")))
+        fired = F.when(F.col("n") == F.col("max_records"), F.col("last")).otherwise(seconds * 1_000_000)
+        found.append(batches.groupBy("table_name", F.lit(seconds).alias("window_s"), "max_records").agg(
+            F.count("*").alias("batches"), F.sum("keys").alias("lookup_keys"),
+            (F.sum(F.col("n") * fired - F.col("since")) / F.sum("n") / 1e6).alias("avg_wait_s")))
+    return rec.union_by_name(found)
+
+
 # --- monitoring ---------------------------------------------------------------
 
 def hot_changed_keys(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:

@@ -497,3 +497,18 @@ tagged AS (
 SELECT CAST(created_at AS DATE) AS day, tag, count(*) AS orders,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(24,2)) AS total_amount
 FROM tagged GROUP BY ALL"""
+
+BATCH_SETTING_COMPARE = WITH_RECORDS + HANDLED + """,
+settings AS (SELECT * FROM (VALUES (1), (10), (60)) w(window_s), (VALUES (10), (100), (1000)) m(max_records)),
+placed AS (
+  SELECT h.*, s.*, epoch_us(arrival_ts) // (window_s * 1000000) AS win,
+         (row_number() OVER (PARTITION BY table_name, window_s, max_records, epoch_us(arrival_ts) // (window_s * 1000000)
+                             ORDER BY arrival_ts, kpartition, koffset) - 1) // max_records AS batch_no
+  FROM handled h, settings s),
+batches AS (
+  SELECT table_name, window_s, max_records, count(*) AS n, count(DISTINCT id) AS keys, sum(epoch_us(arrival_ts)) AS arrived,
+         CASE WHEN count(*) = max_records THEN max(epoch_us(arrival_ts)) ELSE (win + 1) * window_s * 1000000 END AS fired
+  FROM placed GROUP BY table_name, window_s, max_records, win, batch_no)
+SELECT table_name, window_s, max_records, count(*) AS batches, CAST(sum(keys) AS BIGINT) AS lookup_keys,
+       CAST(sum(n * fired - arrived) AS DOUBLE) / sum(n) / 1e6 AS avg_wait_s
+FROM batches GROUP BY table_name, window_s, max_records"""

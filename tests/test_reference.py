@@ -14,6 +14,7 @@ from freshtable.streaming import jobs as streams
 from freshtable.streaming import replay
 
 JOBS = {
+    "batch_setting_compare": (reports.batch_setting_compare, ref.BATCH_SETTING_COMPARE),
     "indexed_user_lookup": (lookup_jobs.indexed_user_lookup, ref.INDEXED_USER_LOOKUP),
     "order_mirror_as_of": (replay.order_mirror_as_of, ref.ORDER_MIRROR_AS_OF),
     "version_catch_up_stream": (replay.version_catch_up_stream, ref.VERSION_CATCH_UP_STREAM),
