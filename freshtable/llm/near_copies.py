@@ -89,7 +89,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     first = F.lit(len(masks))
     for k in reversed(range(len(masks))):
         first = F.when(differing.bitwiseAND(F.lit(signed[k])) == 0, k).otherwise(first)
-    return (left.join(right, (left["list"] == right["list"]) & (left["bytes"] == right["bytes"])
+    # Spark takes the index for as small as the fingerprints' file, and would send all of it to every task.
+    return (left.join(right.hint("merge"), (left["list"] == right["list"]) & (left["bytes"] == right["bytes"])
                       & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
                       & (first == left["list"]))
             .select("a", "b"))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from freshtable.llm import decontamination, lines, near_copies, packing, passages, warc
@@ -153,6 +154,13 @@ def test_all_close_fingerprints_are_linked_for_any_distance(spark):
             near_copies.linked_fingerprints(frame, most)
 
 
+def test_fingerprint_index_is_not_broadcast(spark, run_dir):
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(run_dir)
+    links = near_copies.linked_fingerprints(spark.read.parquet(run_dir))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_items_found_in_documents(spark):
     rng = random.Random(4)
     items = [" ".join(f"t{rng.randint(0, 5000)}" for _ in range(size)) for size in (15, 30, 60, 3)]
