@@ -175,3 +175,12 @@ def test_text_scores(spark, run_dir):
     assert empty.count() == 0
     untaught = language_model.score_texts(docs.where("held_out"), path).collect()
     assert {(row.n_known, row.train_tokens, row.base_score) for row in untaught} == {(0, 0, 0.0)}
+
+
+def test_every_token_trains_the_attention(spark):
+    tokens = 400
+    texts = spark.createDataFrame([(list(range(tokens)),)], "ids array<int>")
+    counts = language_model.count_tokens(texts, tokens + 1)
+    before, after = attention.first_weights()["gate"], language_model.train_attention(texts, counts)["gate"]
+    # a token's gate moves when what follows it is trained on, and the last number stands for a text's start
+    assert (after[counts.slot[:tokens]] != before[counts.slot[:tokens]]).any(1).all()
