@@ -13,7 +13,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshtable.operators.ordering import positions_in_groups
 from freshtable.operators.records import ORDER
 from freshtable.plans.definitions import Handler, JobDefinition
 from freshtable.schemas import TABLE_SCHEMAS
@@ -43,8 +42,10 @@ def coalesce_changes(records: DataFrame, pending: DataFrame, clock: int | None,
     """
     quiet = quiet_seconds * 1_000_000
     at = F.unix_micros("arrival_ts")
-    placed = positions_in_groups(records.where("id IS NOT NULL").select("id", *ORDER).distinct()
-                                 .withColumn("_span", F.floor(at / quiet)), ["id", "_span"], ORDER)
+    # one shuffle gathers a key's span, drops copies in it and numbers its records
+    placed = (records.where("id IS NOT NULL").select("id", *ORDER, F.floor(at / quiet).alias("_span"))
+              .repartition("id", "_span").distinct()
+              .withColumn("pos", F.row_number().over(Window.partitionBy("id", "_span").orderBy(*ORDER)) - 1))
     placed = materialize(placed)
     waiting = pending.where("changes > 0").select("id", F.lit(-1 << 62).alias("_span"), "changes", "first", "last")
     spans = placed.groupBy("id", "_span").agg(F.count("*").alias("changes"), F.min(at).alias("first"),
