@@ -31,18 +31,21 @@ def find_poison(records: DataFrame, batch: list[str], check: Callable[[DataFrame
     """
     place, keys = F.col("pos") % max_count, [*batch, PART]
     sizes = records.groupBy(*batch).agg(F.count("*").alias("_all"))
-    suspects = records.join(sizes, batch).withColumn("_size", F.col("_all"))
-    tried, poison = [], []
-    for level in range((max_count - 1).bit_length() + 1):
+    # whole batches are tried first, and only the records of those that fail are handled again
+    failed = materialize(records.join(check(records, batch).join(sizes, batch), batch))
+    tried = [failed.select(*batch).distinct().withColumn("calls", F.lit(1).cast("long"))]
+    poison = [failed.where("_all = 1").select(*records.columns, "error")]
+    suspects = failed.where("_all > 1").drop("error")
+    for level in range(1, (max_count - 1).bit_length() + 1):
+        if suspects.isEmpty():
+            break
         # each level cuts a batch into twice as many parts, whose sizes differ by one at most
         suspects = materialize(suspects.withColumn(PART, F.floor(place * 2 ** level / F.col("_all")).cast("int")))
         parts = suspects.groupBy(*keys).agg(F.count("*").alias("_size"))
         tried.append(parts.groupBy(*batch).agg(F.count("*").alias("calls")))
-        failed = materialize(suspects.drop("_size").join(check(suspects, keys), keys).join(parts, keys))
+        failed = materialize(suspects.join(check(suspects, keys), keys).join(parts, keys))
         poison.append(failed.where("_size = 1").select(*records.columns, "error"))
-        suspects = failed.where("_size > 1").drop("error")
-        if suspects.isEmpty():
-            break
+        suspects = failed.where("_size > 1").drop("error", "_size")
     calls = reduce(DataFrame.union, tried).groupBy(*batch).agg(F.sum("calls").alias("calls"))
     found = reduce(DataFrame.union, poison)
     return (found.join(calls, batch),
