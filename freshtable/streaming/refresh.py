@@ -149,7 +149,8 @@ def start_stream(spark: SparkSession, job: JobDefinition, messages: DataFrame |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if landed:
-            batch = parse(landed.read(batch))
+            # what arrived together lies in few files, so it is spread before it is parsed
+            batch = parse(landed.read(batch).repartition("kpartition", "koffset"))
         batch.persist()
         try:
             # tables are a handful, so this is a few rows

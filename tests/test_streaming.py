@@ -9,7 +9,8 @@ from freshtable.plans.definitions import JobDefinition
 from freshtable.plans.handlers import ORDER_MIRROR, USER_INCOME
 from freshtable.schemas import CHANGE_MESSAGE
 from freshtable.shared_files import exists
-from freshtable.streaming.refresh import start_batch_report
+from freshtable.streaming.landed import in_arrival_order
+from freshtable.streaming.refresh import start_batch_report, start_stream
 from freshtable.streaming.sources import read_change_files
 
 PREFIX = "ods.v1.prod.crm"
@@ -244,3 +245,22 @@ def test_a_failing_job_leaves_the_other_running(spark, run_dir):
             failed.append(error)
     assert len(failed) == 1
     assert sum(seen) == 2
+
+
+def test_landed_messages_of_one_file_are_parsed_by_many_tasks(spark, run_dir):
+    """Messages made up for the test, all in one file."""
+    (spark.range(400).select(
+        F.lit(f"{PREFIX}.t_user").alias("topic"), F.lit(0).alias("kpartition"), F.col("id").alias("koffset"),
+        F.format_string('{"id": %d}', "id").alias("value"), F.timestamp_seconds(F.col("id") + 1_770_000_000).alias("arrival_ts"))
+     .coalesce(1).write.parquet(f"{run_dir}/messages"))
+    found = []
+
+    def on_messages(batch, tally, batch_id):
+        found.append([tuple(row) for row in batch.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()])
+
+    job = JobDefinition(name="spread", topic_prefix=PREFIX, handlers=(USER_INCOME,)).validate()
+    start_stream(spark, job, in_arrival_order(spark.read.parquet(f"{run_dir}/messages")), f"{run_dir}/checkpoint",
+                 lambda *_: None, on_messages, cut_batches=False).awaitTermination()
+    assert len(found) == 3 and all(len(parts) > 1 for parts in found)
+    assert sum(part[1] for parts in found for part in parts) == 400
+    assert sum(part[2] for parts in found for part in parts) == sum(range(400))
