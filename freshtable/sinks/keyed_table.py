@@ -32,6 +32,7 @@ WRITTEN_IN = "_written_in"
 MERGED_RUNS = 8                  # as many runs of one level become one run of the next
 REMEMBERED = 100                 # names of the last upserts, so that none is done twice
 FOLDED_SHARE = 4                 # runs stay below the table's size divided by this
+SLICE_BYTES = 8 << 20            # what a task folds of a bucket
 
 
 class KeyedTable:
@@ -242,25 +243,28 @@ class KeyedTable:
     def _fold(self, current: dict, schema: StructType, rows: DataFrame, size: int) -> dict:
         """Write new versions of the buckets that ``rows`` and all runs touch, in one shuffle.
 
-        The rows leave the shuffle grouped by bucket, so each task writes whole
-        buckets and no second exchange is needed.
+        Large buckets are dealt out in slices by key, a file each, so a table of
+        few buckets is folded by many tasks.
         """
         changed = self._latest(schema, [*self._run_rows(current), rows]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             buckets, kept = current["buckets"], current["writes"]
             needed = self._needed(current["bytes"] + size)
             if needed > 2 * buckets:
-                buckets, old, kept, tasks = needed, self._scan(current), {}, needed
+                buckets, old, kept, touched = needed, self._scan(current), {}, range(needed)
             else:
                 # one number per bucket at most
                 touched = {str(r[0]) for r in changed.select(
                     self._bucket_of(schema.names, buckets).alias(BUCKET)).distinct().collect()}
-                old, tasks = self._scan(current, touched), max(1, len(touched))
+                old = self._scan(current, touched)
+            slices = -(-(current["bytes"] + size) // (buckets * SLICE_BYTES)) or 1
+            part = F.pmod(F.xxhash64(F.lit("slice"), *self.keys, "_loose"), F.lit(slices))
             both = (old.withColumn("_changed", F.lit(False)).union(changed.withColumn("_changed", F.lit(True)))
                     .withColumn(BUCKET, self._bucket_of(schema.names, buckets))
                     .withColumn("_loose", F.when(~all_present(self.keys), F.xxhash64(*schema.names)))
-                    .repartition(tasks, BUCKET))
-            replaced = F.max("_changed").over(Window.partitionBy(BUCKET, *self.keys, "_loose"))
+                    .withColumn("_slice", (F.col(BUCKET) * slices + part).cast("int"))
+                    .repartition(max(1, len(touched)) * slices, BUCKET, "_slice"))
+            replaced = F.max("_changed").over(Window.partitionBy(BUCKET, "_slice", *self.keys, "_loose"))
             merged = (both.withColumn("_replaced", replaced & F.col("_loose").isNull())
                       .where("_changed OR NOT _replaced").select(*schema.names, BUCKET))
             writes, _ = self._write_buckets(merged)

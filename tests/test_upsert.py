@@ -110,6 +110,18 @@ def test_buckets_grow_with_the_table(spark, run_dir):
     assert rows[1000] == "new1000" and rows[999] == "old999"
 
 
+def test_many_tasks_fold_one_bucket(spark, run_dir, monkeypatch):
+    monkeypatch.setattr("freshtable.sinks.keyed_table.SLICE_BYTES", 4096, raising=False)
+    table = KeyedTable(spark, run_dir, ["id"])
+    table.create(_numbers(spark, 0, 4000, "old"))
+    loose = _numbers(spark, 0, 2, "loose").withColumn("id", F.lit(None).cast("long"))
+    table.upsert_latest(_numbers(spark, 2000, 6000, "new").union(loose))
+    assert table.buckets == 1 and table.runs == 0
+    assert table.read().select(F.input_file_name()).distinct().count() > 2
+    want = [(n, f"old{n}" if n < 2000 else f"new{n}") for n in range(6000)] + [(None, "loose0"), (None, "loose1")]
+    assert Counter((r["id"], r["text"]) for r in table.read().collect()) == Counter(want)
+
+
 def test_a_stop_before_the_switch_leaves_the_old_table(spark, run_dir, monkeypatch):
     table = KeyedTable(spark, run_dir, ["id"])
     table.create(_numbers(spark, 0, 10, "old"))
