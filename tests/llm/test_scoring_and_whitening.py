@@ -184,3 +184,17 @@ def test_every_token_trains_the_attention(spark):
     before, after = attention.first_weights()["gate"], language_model.train_attention(texts, counts)["gate"]
     # a token's gate moves when what follows it is trained on, and the last number stands for a text's start
     assert (after[counts.slot[:tokens]] != before[counts.slot[:tokens]]).any(1).all()
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 5000])
+def test_places_of_hashes_are_those_of_a_search(count):
+    rng = np.random.default_rng(count)
+    low, high = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    keys = np.unique(rng.integers(low, high, count))
+    wanted = np.concatenate([keys, keys + 1, rng.integers(low, high, 1000), [low, 0, high]])
+    places = language_model.HashPlaces(keys)
+    at, found = places.find(wanted)
+    assert found.tolist() == np.isin(wanted, keys).tolist()
+    assert (keys[at[found]] == wanted[found]).all()
+    # however many keys there are, only a few share a beginning
+    assert count < 5 * len(places.start)
